@@ -267,11 +267,11 @@ def failing_rows(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
     if check.kind == DUPLICATE_COUNT:
         not_null = reduce(operator.and_, [F.col(c).isNotNull() for c in cols])
         repeated = df.where(not_null).groupBy(*cols).count().where(F.col("count") > 1).select(*cols)
-        return df.join(repeated, list(cols), "left_semi")
+        return df.join(repeated, list(cols), "left_semi").select(*df.columns)
     if check.kind == REFERENCE:
         tgt_ds, tgt_col = check.references
         target = tables[tgt_ds].select(F.col(tgt_col).alias(cols[0])).where(F.col(cols[0]).isNotNull())
-        return df.where(F.col(cols[0]).isNotNull()).join(target, cols[0], "left_anti")
+        return df.where(F.col(cols[0]).isNotNull()).join(target, cols[0], "left_anti").select(*df.columns)
     raise ValueError(f"check kind {check.kind!r} has no failing rows")
 
 
@@ -282,4 +282,5 @@ def passing_rows(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
     col = check.columns[0]
     tgt_ds, tgt_col = check.references
     target = tables[tgt_ds].select(F.col(tgt_col).alias(col)).where(F.col(col).isNotNull())
-    return tables[check.dataset].where(F.col(col).isNotNull()).join(target, col, "left_semi")
+    df = tables[check.dataset]
+    return df.where(F.col(col).isNotNull()).join(target, col, "left_semi").select(*df.columns)

@@ -30,3 +30,21 @@ def parse_date_auto(text: Column) -> Column:
 def format_snapshot_time(ts: Column) -> Column:
     """A timestamp as text to whole seconds (fractions dropped, not rounded)."""
     return F.date_format(ts, SNAPSHOT_TIME_FORMAT)
+
+
+# Reference SQL (DuckDB dialect): order dates of landed orders files.
+PARSE_DATE_AUTO_SQL = """
+WITH f AS (
+    SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS parts
+    FROM landed_files WHERE file_name LIKE '%/orders.csv' AND line_no > 1
+)
+SELECT file_name, line_no, parts[4] AS raw_text,
+       coalesce(
+           CASE WHEN regexp_full_match(parts[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(parts[4], '%Y-%m-%d') AS DATE) END,
+           CASE WHEN regexp_full_match(parts[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                THEN CAST(try_strptime(parts[4], '%m/%d/%Y') AS DATE) END,
+           CASE WHEN regexp_full_match(parts[4], '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                THEN CAST(try_strptime(parts[4], '%Y/%m/%d') AS DATE) END) AS order_date
+FROM f WHERE len(parts) >= 4
+"""

@@ -184,7 +184,7 @@ def run_quality_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     """
     wh = wh or CAT.Warehouse.isolated(spark, "quality_scan")
     frames = _suite_tables(spark, tables_dir)
-    results = S.run_checks(frames, S.RETAIL_SUITE, as_of).drop("position")
+    results = S.run_checks(frames, S.RETAIL_SUITE, as_of)
     wh.append(results, CAT.QUALITY, "scan_results")
     scanned = (wh.table(CAT.QUALITY, "scan_results")
                .where(F.col("scanned_at") == F.lit(as_of).cast("timestamp_ntz")))
@@ -205,7 +205,7 @@ def write_failed_samples(spark: SparkSession, frames, failing: set[str], as_of:
 
 def quality_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     scanned = run_quality_scan(spark, tables_dir)
-    return scanned.select(*S.SCAN_RESULT_COLUMNS)
+    return scanned.orderBy("position").select(*S.SCAN_RESULT_COLUMNS)
 
 
 def check_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:

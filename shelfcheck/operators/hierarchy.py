@@ -63,3 +63,22 @@ def management_chain(staffs: DataFrame, id_col: str = "staff_id", parent_col: st
         F.when(cycle, F.lit(None)).otherwise(F.col("target")).cast("long").alias("top_id"),
         (cycle | (F.col("status") == BROKEN)).alias("broken"),
     )
+
+
+# Reference SQL (DuckDB dialect): the same walk as a recursive query.
+STAFF_MANAGEMENT_CHAIN_SQL = """
+WITH RECURSIVE walk AS (
+    SELECT staff_id AS start, staff_id AS cur, manager_id AS mgr, 0 AS levels, [staff_id] AS path FROM bike_staffs
+    UNION ALL
+    SELECT w.start, s.staff_id, s.manager_id, w.levels + 1, list_append(w.path, s.staff_id)
+    FROM walk w JOIN bike_staffs s ON s.staff_id = w.mgr
+    WHERE NOT list_contains(w.path, s.staff_id)
+), last AS (
+    SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY levels DESC) = 1
+)
+SELECT start AS staff_id,
+       CAST(CASE WHEN mgr IS NOT NULL AND list_contains(path, mgr) THEN NULL ELSE levels END AS INTEGER) AS levels,
+       CASE WHEN mgr IS NOT NULL AND list_contains(path, mgr) THEN NULL ELSE cur END AS top_id,
+       mgr IS NOT NULL AS broken
+FROM last
+"""

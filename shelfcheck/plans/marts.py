@@ -137,3 +137,70 @@ def approx_distinct_customers_by_store(orders: DataFrame, relative_sd: float = 0
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("approx_customers"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each mart returns, used to
+# test the DataFrame plans above on small tables.
+
+PRODUCT_POPULARITY_SQL = """
+SELECT p.product_id, p.product_name, p.category_id, p.brand_id,
+       CAST(sum(oi.quantity) AS BIGINT) AS total_quantity_sold,
+       sum(oi.list_price * oi.quantity) AS total_sales
+FROM bike_order_items oi JOIN bike_products p ON oi.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.category_id, p.brand_id
+ORDER BY total_sales DESC NULLS LAST, product_id
+"""
+
+SALES_SUMMARY_SQL = """
+WITH order_data AS (
+    SELECT o.store_id, o.order_id,
+           sum(oi.list_price * oi.quantity) AS order_total,
+           count(DISTINCT o.customer_id) AS order_customers
+    FROM bike_orders o LEFT JOIN bike_order_items oi ON o.order_id = oi.order_id
+    GROUP BY o.store_id, o.order_id
+)
+SELECT store_id,
+       sum(order_total) AS total_sales,
+       CAST(sum(order_total) AS DOUBLE) / NULLIF(count(order_total), 0) AS average_order_value,
+       count(order_id) AS total_orders,
+       CAST(sum(order_customers) AS BIGINT) AS total_customers
+FROM order_data
+GROUP BY store_id
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH popularity AS (
+    SELECT p.product_id, p.product_name, sum(oi.list_price * oi.quantity) AS total_sales
+    FROM bike_order_items oi JOIN bike_products p ON oi.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name
+)
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, product_id) AS INTEGER) AS rank,
+       product_id, product_name, total_sales
+FROM popularity WHERE total_sales IS NOT NULL
+ORDER BY rank LIMIT 10
+"""
+
+STORE_CUSTOMER_REACH_SQL = """
+SELECT o.store_id,
+       count(DISTINCT o.order_id) AS orders,
+       count(DISTINCT o.customer_id) AS customers,
+       sum(oi.list_price * oi.quantity) AS revenue
+FROM bike_orders o LEFT JOIN bike_order_items oi ON o.order_id = oi.order_id
+GROUP BY o.store_id
+"""
+
+LINE_AMOUNT_SQL = """
+SELECT order_id, order_item_id, quantity, list_price, list_price * quantity AS line_amount
+FROM bike_order_items
+"""
+
+PRODUCT_SALES_LINES_SQL = """
+SELECT oi.order_id, oi.order_item_id, oi.product_id, oi.quantity, oi.list_price,
+       p.product_name, p.brand_id, p.category_id
+FROM bike_order_items oi JOIN bike_products p ON oi.product_id = p.product_id
+"""
+
+ORDERS_WITH_LINES_SQL = """
+SELECT o.order_id, o.store_id, o.customer_id, oi.order_item_id, oi.product_id, oi.quantity, oi.list_price
+FROM bike_orders o LEFT JOIN bike_order_items oi ON o.order_id = oi.order_id
+"""

@@ -215,3 +215,108 @@ def check_name_restore(slugs: DataFrame, asset: str = "quality_scan") -> DataFra
     distinct = slugs.where(F.col("check_slug").isNotNull()).select("check_slug").distinct()
     name, table = restore_check_name(F.col("check_slug"), asset)
     return distinct.select("check_slug", name.alias("restored_name"), table.alias("table_name"))
+
+
+# Reference SQL (DuckDB dialect) over the landed page tables.
+
+_CHECK_RECORDS = """
+WITH pages AS (
+    SELECT * FROM dq_check_pages QUALIFY row_number() OVER (PARTITION BY export_id, page ORDER BY fetched_at) = 1
+), recs AS (SELECT workspace, export_id, fetched_at, unnest(content) AS r FROM pages)
+"""
+
+_DATASET_RECORDS = """
+WITH pages AS (
+    SELECT * FROM dq_dataset_pages QUALIFY row_number() OVER (PARTITION BY export_id, page ORDER BY fetched_at) = 1
+), recs AS (SELECT workspace, export_id, fetched_at, unnest(content) AS r FROM pages)
+"""
+
+DATASET_SOURCE_FIELDS_SQL = _DATASET_RECORDS + """
+SELECT export_id, r.id AS id, r.name AS name, r.datasource.name AS datasource_name,
+       r.datasource.type AS datasource_type FROM recs
+"""
+
+CHECK_FIRST_DATASET_SQL = _CHECK_RECORDS + """
+SELECT export_id, r.id AS id, r.datasets[1].id AS dataset_id, r.datasets[1].name AS dataset_name,
+       r.datasets[1].cloudUrl AS dataset_url FROM recs
+"""
+
+CHECK_OWNER_FIELDS_SQL = _CHECK_RECORDS + """
+SELECT export_id, r.id AS id,
+       CASE WHEN r.owner IS NULL THEN '' ELSE coalesce(r.owner.firstName, '') || ' ' || coalesce(r.owner.lastName, '') END
+           AS check_owner,
+       coalesce(r.owner.email, '') AS owner_email FROM recs
+"""
+
+CHECK_RESULT_VALUE_SQL = _CHECK_RECORDS + """
+SELECT export_id, r.id AS id,
+       CASE WHEN json_valid(r.lastCheckResultValue) AND json_type(r.lastCheckResultValue) = 'OBJECT'
+                 AND list_contains(json_keys(r.lastCheckResultValue), 'value')
+                THEN json_extract_string(r.lastCheckResultValue, '$.value')
+            WHEN json_valid(r.lastCheckResultValue) AND json_type(r.lastCheckResultValue) = 'OBJECT'
+                 AND list_contains(json_keys(r.lastCheckResultValue), 'valueLabel')
+                THEN json_extract_string(r.lastCheckResultValue, '$.valueLabel')
+            ELSE r.lastCheckResultValue END AS result_value
+FROM recs
+"""
+
+EXPORT_SNAPSHOT_TIMES_SQL = """
+SELECT workspace, export_id, 'datasets' AS source, strftime(min(fetched_at), '%Y-%m-%d %H:%M:%S') AS record_created,
+       CAST(count(DISTINCT page) AS INTEGER) AS pages
+FROM dq_dataset_pages GROUP BY workspace, export_id
+UNION ALL
+SELECT workspace, export_id, 'checks', strftime(min(fetched_at), '%Y-%m-%d %H:%M:%S'),
+       CAST(count(DISTINCT page) AS INTEGER)
+FROM dq_check_pages GROUP BY workspace, export_id
+"""
+
+DATASET_HEALTH_BY_EXPORT_SQL = _CHECK_RECORDS + """
+SELECT export_id, r.datasets[1].name AS dataset_name, count(*) AS checks,
+       count(*) FILTER (WHERE r.evaluationStatus = 'pass') AS passed,
+       count(*) FILTER (WHERE r.evaluationStatus = 'fail') AS failed,
+       count(*) FILTER (WHERE r.evaluationStatus = 'warn') AS warned,
+       count(*) FILTER (WHERE r.evaluationStatus = 'notEvaluated') AS not_evaluated
+FROM recs GROUP BY export_id, r.datasets[1].name
+"""
+
+DATASET_LINKS_EXPORT_SQL = """
+WITH pages AS (
+    SELECT * FROM dq_dataset_pages QUALIFY row_number() OVER (PARTITION BY export_id, page ORDER BY fetched_at) = 1
+), exports AS (
+    SELECT workspace, export_id, min(fetched_at) AS first_fetched FROM dq_dataset_pages GROUP BY workspace, export_id
+), latest AS (
+    SELECT workspace, arg_max(export_id, first_fetched) AS export_id FROM exports GROUP BY workspace
+), recs AS (
+    SELECT p.workspace, unnest(p.content) AS r FROM pages p JOIN latest l ON p.export_id = l.export_id
+)
+SELECT workspace, r.name AS table_name, r.datasource.name AS datasource, r.cloudUrl AS cloud_url
+FROM recs
+WHERE r.name IN ('bike_brands', 'bike_categories', 'bike_customers', 'bike_order_items', 'bike_orders',
+                 'bike_products', 'bike_staffs', 'bike_stocks', 'bike_stores')
+  AND r.datasource.name IN ('retail_raw')
+"""
+
+DATASETS_REPORT_SQL = _DATASET_RECORDS + """
+, snap AS (
+    SELECT export_id, strftime(min(fetched_at), '%Y-%m-%d %H:%M:%S') AS record_created
+    FROM dq_dataset_pages GROUP BY export_id
+)
+SELECT left(s.record_created, 500) AS record_created, left(r.id, 500) AS id, left(r.name, 500) AS name,
+       left(r.label, 500) AS label, left(r.cloudUrl, 500) AS cloudUrl,
+       CAST(r.healthStatus AS VARCHAR) AS healthStatus, CAST(r.checks AS VARCHAR) AS checks,
+       CAST(r.incidents AS VARCHAR) AS incidents, left(r.lastUpdated, 500) AS lastUpdated,
+       left(CAST(to_json(r.tags) AS VARCHAR), 500) AS tags, left(r.datasource.type, 500) AS datasource_type
+FROM recs JOIN snap s USING (export_id)
+"""
+
+CHECK_STATUS_HISTORY_SQL = _CHECK_RECORDS + """
+, snap AS (SELECT export_id, min(fetched_at) AS first_fetched FROM dq_check_pages GROUP BY export_id)
+, hist AS (
+    SELECT workspace, r.id AS check_id, s.first_fetched, r.evaluationStatus AS status,
+           lag(r.evaluationStatus) OVER w AS previous_status, row_number() OVER w AS n
+    FROM recs JOIN snap s USING (export_id)
+    WINDOW w AS (PARTITION BY workspace, r.id ORDER BY s.first_fetched, export_id)
+)
+SELECT workspace, check_id, strftime(first_fetched, '%Y-%m-%d %H:%M:%S') AS record_created, previous_status, status
+FROM hist WHERE n = 1 OR status IS DISTINCT FROM previous_status
+"""

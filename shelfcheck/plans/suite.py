@@ -131,3 +131,52 @@ def failed_row_sample(tables: Mapping[str, DataFrame], check: Check, as_of: dt.d
 def sampled_checks(checks: Sequence[Check] = RETAIL_SUITE) -> list[Check]:
     """Checks that have failing rows to sample (not row counts or minima)."""
     return [c for c in checks if c.kind not in (C.ROW_COUNT, C.MIN)]
+
+
+# Reference SQL (DuckDB dialect): the suite's 14 results at scan time
+# 2024-07-01 00:00:00, in suite order.
+QUALITY_SCAN_SQL = """
+WITH v AS (
+    SELECT 1 AS pos, 'bike_brands' AS dataset, 'brands has rows' AS check_name, CAST(count(*) AS DOUBLE) AS value, '>' AS op, 3 AS weight FROM bike_brands
+    UNION ALL SELECT 2, 'bike_brands', 'brand id present', count(*) - count(brand_id), '=', 1 FROM bike_brands
+    UNION ALL SELECT 3, 'bike_brands', 'brand name unique', count(*), '=', 1 FROM (
+        SELECT brand_name FROM bike_brands WHERE brand_name IS NOT NULL GROUP BY brand_name HAVING count(*) > 1)
+    UNION ALL SELECT 4, 'bike_stores', 'stores has rows', count(*), '>', 3 FROM bike_stores
+    UNION ALL SELECT 5, 'bike_stores', 'store id present', count(*) - count(store_id), '=', 2 FROM bike_stores
+    UNION ALL SELECT 6, 'bike_stores', 'store email valid',
+        count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(email,
+            '[a-zA-ZÀ-ÿĀ-ſƀ-ȳ0-9.\\-_%+]+@[a-zA-ZÀ-ÿĀ-ſƀ-ȳ0-9.\\-_%]+\\.[A-Za-z]{2,4}')), '=', 1 FROM bike_stores
+    UNION ALL SELECT 7, 'bike_stores', 'store phone valid',
+        count(*) FILTER (WHERE phone IS NOT NULL AND NOT regexp_full_match(phone,
+            '((\\+[0-9]{1,2}\\s)?\\(?[0-9]{3}\\)?[\\s.-])?[0-9]{3}[\\s.-][0-9]{4}')), '=', 1 FROM bike_stores
+    UNION ALL SELECT 8, 'bike_stocks', 'stock row count', count(*), '>', 3 FROM bike_stocks
+    UNION ALL SELECT 9, 'bike_stocks', 'stock store known', count(*), '=', 2 FROM bike_stocks s
+        WHERE s.store_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bike_stores t WHERE t.store_id = s.store_id)
+    UNION ALL SELECT 10, 'bike_stocks', 'stock product known', count(*), '=', 2 FROM bike_stocks s
+        WHERE s.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bike_products p WHERE p.product_id = s.product_id)
+    UNION ALL SELECT 11, 'bike_stocks', 'stock never negative', min(quantity), '>=', 2 FROM bike_stocks
+    UNION ALL SELECT 12, 'bike_products', 'product row count', count(*), '>', 3 FROM bike_products
+    UNION ALL SELECT 13, 'bike_customers', 'customer phone present', count(*) - count(phone), '=', 1 FROM bike_customers
+    UNION ALL SELECT 14, 'bike_orders', 'shipped ahead of required', count(*), '=', 3 FROM bike_orders
+        WHERE shipped_date < required_date
+)
+SELECT dataset, check_name, value,
+       CASE WHEN value IS NULL THEN 'not_evaluated'
+            WHEN op = '>' AND value > 0 THEN 'pass'
+            WHEN op = '>=' AND value >= 0 THEN 'pass'
+            WHEN op = '=' AND value = 0 THEN 'pass'
+            ELSE 'fail' END AS outcome,
+       CAST(weight AS INTEGER) AS weight,
+       TIMESTAMP '2024-07-01 00:00:00' AS scanned_at
+FROM v ORDER BY pos
+"""
+
+SCAN_SUMMARY_SQL = f"""
+WITH scan AS ({QUALITY_SCAN_SQL})
+SELECT CAST(count(*) AS INTEGER) AS checks,
+       CAST(count(*) FILTER (WHERE outcome = 'pass') AS INTEGER) AS passed,
+       CAST(count(*) FILTER (WHERE outcome = 'fail') AS INTEGER) AS failed,
+       CAST(count(*) FILTER (WHERE outcome = 'not_evaluated') AS INTEGER) AS not_evaluated,
+       count(*) > 0 AND count(*) FILTER (WHERE outcome = 'pass') = count(*) AS all_passed
+FROM scan
+"""

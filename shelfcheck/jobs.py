@@ -409,3 +409,49 @@ def latest_asset_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_outcomes_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RL.scan_outcomes_from_logs(read_table(spark, tables_dir, "run_log"))
 
+
+
+# Streams ------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None):
+    from shelfcheck.streaming.common import read_stream
+    path = table_path(tables_dir, name)
+    return read_stream(spark, path, spark.read.parquet(path).schema, max_files)
+
+
+def staging_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcheck.streaming import sensor
+    from shelfcheck.streaming.common import run_available
+    wh = CAT.Warehouse.isolated(spark, "staging_sensor")
+    events = sensor.staging_materializations(_stream_of(spark, tables_dir, "run_log"))
+    run_available(events, sensor.request_handler(wh), f"{wh.root}/checkpoints/sensor")
+    return wh.table(CAT.QUALITY, sensor.REQUESTS)
+
+
+def check_outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcheck.streaming import outcomes
+    from shelfcheck.streaming.common import run_available
+    wh = CAT.Warehouse.isolated(spark, "check_outcome_stream")
+    run_available(_stream_of(spark, tables_dir, "run_log"), outcomes.fact_handler(wh),
+                  f"{wh.root}/checkpoints/outcomes")
+    return outcomes.current_outcomes(wh)
+
+
+def product_popularity_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcheck.streaming import incremental
+    from shelfcheck.streaming.common import run_available
+    wh = CAT.Warehouse.isolated(spark, "product_popularity_incremental")
+    products = read_table(spark, tables_dir, "bike_products")
+    handler = incremental.upsert_handler(wh, products, f"{wh.root}/popularity_versions")
+    run_available(_stream_of(spark, tables_dir, "bike_order_items"), handler, f"{wh.root}/checkpoints/popularity")
+    return wh.table(CAT.PROD, incremental.LIVE_MART)
+
+
+def landed_files_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcheck.streaming import landing
+    from shelfcheck.streaming.common import run_available
+    wh = CAT.Warehouse.isolated(spark, "landed_files_stream_load")
+    run_available(_stream_of(spark, tables_dir, "landed_files"), landing.buffer_handler(wh),
+                  f"{wh.root}/checkpoints/landing")
+    landing.commit_ready(wh, None)
+    return landing.load_report(wh)

@@ -33,11 +33,10 @@ def file_report(landed: DataFrame, datasets: list[str]) -> DataFrame:
     lines = L.landed_lines(landed)
     files = lines.groupBy("file_name", "drop_folder", "dataset").agg(
         F.count_if(F.col("line_no") > 1).alias("data_rows"))
-    verdicts = None
+    verdicts = landed.sparkSession.createDataFrame([], "file_name string, file_ok boolean")
     for d in datasets:
         rows = L.typed_rows(lines.where(F.col("dataset") == d), RETAIL_SCHEMAS[table_of(d)], L.LOAD)
-        v = L.file_verdicts(rows).select("file_name", "file_ok")
-        verdicts = v if verdicts is None else verdicts.unionAll(v)
+        verdicts = verdicts.unionAll(L.file_verdicts(rows).select("file_name", "file_ok"))
     known = F.col("dataset").isin(datasets)
     return (files.join(verdicts, "file_name", "left")
             .withColumn("file_ok", known & F.coalesce(F.col("file_ok"), F.lit(True))))

@@ -49,7 +49,17 @@ class Warehouse:
         return f"{_quote(self.database(namespace))}.{_quote(table)}"
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(namespace))
+        return self.spark.catalog.tableExists(f"{_quote(self.database(namespace))}.{_quote(table)}")
+
+    def _written(self, df: DataFrame, namespace: str, table: str) -> None:
+        """Drop cached file listings of a table just written.
+
+        A write issued from another session (such as a streaming batch's)
+        leaves this session's listing stale, so both are refreshed.
+        """
+        target = self.name(namespace, table)
+        for session in {id(self.spark): self.spark, id(df.sparkSession): df.sparkSession}.values():
+            session.catalog.refreshTable(target)
 
     def table(self, namespace: str, table: str) -> DataFrame:
         return self.spark.table(self.name(namespace, table))
@@ -86,6 +96,7 @@ class Warehouse:
         """Fully rebuild a table from a query result (reruns replace, never append)."""
         self.ensure(namespace)
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(namespace, table))
+        self._written(df, namespace, table)
 
     def replace_view(self, df_sql: str, namespace: str, view: str) -> None:
         """A view over a query; it reads the current tables each time."""
@@ -98,6 +109,7 @@ class Warehouse:
         target = self.name(namespace, table)
         if not self.exists(namespace, table):
             df.write.format("parquet").saveAsTable(target)
+            self._written(df, namespace, table)
             return
         by_lower = {c.lower(): c for c in df.columns}
         aligned = df.select(*[
@@ -106,6 +118,7 @@ class Warehouse:
             for f in self.table(namespace, table).schema.fields
         ])
         aligned.write.insertInto(target)
+        self._written(df, namespace, table)
 
     def add_columns(self, namespace: str, table: str, names: list[str], dtype: str = "string") -> None:
         if names:

@@ -194,12 +194,14 @@ def run_quality_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 
 def write_failed_samples(spark: SparkSession, frames, failing: set[str], as_of: dt.datetime, root: str) -> DataFrame:
-    samples = []
-    for check in S.sampled_checks():
-        if check.name in failing:
-            slug = spark.range(1).select(check_slug(S.SCAN_ASSET, F.lit(check.name), F.lit(check.dataset))
-                                         .alias("s")).first().s
-            samples.append((check.dataset, slug, S.failed_row_sample(frames, check, as_of)))
+    """Write the samples of the failing checks into folders named by check slug."""
+    checks = [c for c in S.sampled_checks() if c.name in failing]
+    if not checks:
+        return spark.createDataFrame([], "dataset string, check_slug string, rows_written bigint, columns int")
+    named = spark.createDataFrame([(c.dataset, c.name) for c in checks], "dataset string, name string")
+    slugs = {(r.dataset, r.name): r.slug for r in named.select(
+        "dataset", "name", check_slug(S.SCAN_ASSET, F.col("name"), F.col("dataset")).alias("slug")).collect()}
+    samples = [(c.dataset, slugs[(c.dataset, c.name)], S.failed_row_sample(frames, c, as_of)) for c in checks]
     return write_samples(spark, root, samples)
 
 

@@ -196,8 +196,8 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
                         F.col("_rows").alias("rows"), F.lit(None).cast("double").alias("value"))))
         if not facts:
             continue
-        fact_frames.append(grouped.select(F.explode(F.filter(
-            F.array(*[f.cast(fact_type) for f in facts]), lambda x: x.isNotNull())).alias("f")).select("f.*"))
+        fact_frames.append(grouped.select(F.explode(F.array(*[f.cast(fact_type) for f in facts])).alias("f"))
+                           .where(F.col("f").isNotNull()).select("f.*"))
     all_facts = reduce(DataFrame.unionAll, fact_frames)
 
     per_key = all_facts.groupBy("pos", "key").agg(
@@ -220,7 +220,8 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     meta = spark.createDataFrame(
         [(i, c.dataset, c.name, c.kind, c.column, _combine(c)) for i, c in enumerate(checks)],
         "position int, dataset string, check_name string, check_type string, column_name string, how string")
-    joined = meta.join(per_check.withColumnRenamed("pos", "position"), "position", "left")
+    # per_check holds at most one row per check, so broadcasting it is bounded.
+    joined = meta.join(F.broadcast(per_check.withColumnRenamed("pos", "position")), "position", "left")
     kind = F.col("check_type")
     value = (F.when(kind == DUPLICATE_COUNT, F.coalesce(F.col("dup_values"), F.lit(0)))
              .when(kind == REFERENCE, F.coalesce(F.col("orphans"), F.lit(0)))

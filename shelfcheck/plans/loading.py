@@ -8,6 +8,9 @@ drops so a rerun appends nothing twice.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,21 +28,24 @@ def table_of(dataset: str) -> str:
     return f"bike_{dataset}"
 
 
-def file_report(landed: DataFrame, datasets: list[str]) -> DataFrame:
-    """Per landed file: drop, dataset, data rows and whether the file converts.
+def file_report(lines: DataFrame, datasets: list[str]) -> DataFrame:
+    """Per landed file: drop, dataset, data rows and whether every row converts.
 
-    A file whose dataset has no typed table cannot convert.
+    ``lines`` are landed lines with their raw fields (``_f``). Each data line
+    is checked against its own dataset's schema in one expression, so all
+    files are judged in a single pass. A file whose dataset has no typed
+    table cannot convert.
     """
-    lines = L.landed_lines(landed)
-    files = lines.groupBy("file_name", "drop_folder", "dataset").agg(
-        F.count_if(F.col("line_no") > 1).alias("data_rows"))
-    verdicts = landed.sparkSession.createDataFrame([], "file_name string, file_ok boolean")
+    width = max([len(RETAIL_SCHEMAS[table_of(d)].fields) for d in datasets] or [0])
+    row_ok = F.lit(False)
     for d in datasets:
-        rows = L.typed_rows(lines.where(F.col("dataset") == d), RETAIL_SCHEMAS[table_of(d)], L.LOAD)
-        verdicts = verdicts.unionAll(L.file_verdicts(rows).select("file_name", "file_ok"))
-    known = F.col("dataset").isin(datasets)
-    return (files.join(verdicts, "file_name", "left")
-            .withColumn("file_ok", known & F.coalesce(F.col("file_ok"), F.lit(True))))
+        _, ok = L.field_values(RETAIL_SCHEMAS[table_of(d)])
+        row_ok = F.when(F.col("dataset") == d, ok).otherwise(row_ok)
+    data = F.col("line_no") > 1
+    files = L.with_texts(lines, width, L.LOAD).groupBy("file_name", "drop_folder", "dataset").agg(
+        F.count_if(data).alias("data_rows"),
+        F.coalesce(F.bool_and(F.when(data, row_ok)), F.lit(True)).alias("file_ok"))
+    return files.withColumn("file_ok", F.col("dataset").isin(datasets) & F.col("file_ok"))
 
 
 def drop_status(files: DataFrame) -> DataFrame:
@@ -59,25 +65,38 @@ def loaded_drops(wh: Warehouse) -> DataFrame | None:
 def raw_csv_load(wh: Warehouse, landed: DataFrame, datasets: list[str] | None = None) -> DataFrame:
     """Load every landed drop into typed tables; report each file.
 
-    Typed tables are created first where absent. Drops already recorded in
-    the manifest are skipped, so reruns and restarts append nothing twice.
-    The per-file report is checkpointed (one row per file), then each
-    dataset's rows of new loaded drops are converted and appended.
+    Typed tables are created first where absent. One pass judges every file
+    (the report, one row per file, is written beside the staged lines). Data lines of drops to
+    load are staged once, partitioned by dataset; each typed table then
+    appends only its own partition, and the appends run concurrently.
+    Drops recorded in the manifest are skipped, so reruns and restarts
+    append nothing twice.
     """
+    lines = L.with_fields(L.landed_lines(landed))
     if datasets is None:
-        datasets = sorted(r.dataset for r in L.landed_lines(landed).select("dataset").distinct().collect()
+        datasets = sorted(r.dataset for r in lines.select("dataset").distinct().collect()
                           if table_of(r.dataset) in RETAIL_SCHEMAS)
     wh.create_typed_tables([table_of(d) for d in datasets])
-    report = drop_status(file_report(landed, datasets)).checkpoint()
+    staged = f"{wh.root}/_landed_staging/{uuid.uuid4().hex}"
+    drop_status(file_report(lines, datasets)).write.parquet(f"{staged}/report")
+    report = wh.spark.read.parquet(f"{staged}/report")
     done = loaded_drops(wh)
     pending = report if done is None else report.join(done, "drop_folder", "left_anti")
     to_load = pending.where(F.col("status") == LOADED).select("file_name")
-    lines = L.landed_lines(landed)
-    for d in datasets:
+    to_stage = (lines.where(F.col("line_no") > 1).join(to_load, "file_name", "left_semi")
+                .select("file_name", "line_no", "_f", "dataset"))
+    to_stage.write.partitionBy("dataset").parquet(f"{staged}/lines")
+    staged_schema = to_stage.schema
+
+    def append(d: str) -> None:
         schema = RETAIL_SCHEMAS[table_of(d)]
-        rows = L.typed_rows(lines.where(F.col("dataset") == d), schema, L.LOAD)
-        good = rows.join(to_load, "file_name", "left_semi").select(*schema.fieldNames())
-        wh.append(good, RAW, table_of(d))
+        values, _ = L.field_values(schema)
+        part = wh.spark.read.schema(staged_schema).parquet(f"{staged}/lines").where(F.col("dataset") == d)
+        rows = L.with_texts(part, len(schema.fields), L.LOAD).select(*values)
+        wh.append(rows, RAW, table_of(d))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(datasets)))) as pool:
+        list(pool.map(append, datasets))
     wh.append(pending.select("drop_folder", "file_name", "dataset", "data_rows", "status",
                              F.current_timestamp().alias("recorded_at")), RAW, LOAD_MANIFEST)
     return report.select("file_name", "dataset", "data_rows", "status")

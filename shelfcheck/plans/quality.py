@@ -73,7 +73,7 @@ def min_checks(targets=MIN_TARGETS) -> list[Check]:
 def check_row_count(frames: Mapping[str, DataFrame], tables: Sequence[str] = RETAIL_TABLES) -> DataFrame:
     """Rows per table and whether the table is non-empty."""
     res = C.evaluate(frames, row_count_checks(tables))
-    return res.orderBy("position").select(
+    return res.select(
         "dataset", F.col("value").cast("bigint").alias("row_count"),
         _outcome_of(F.col("value"), ">", 0).alias("outcome"))
 
@@ -81,7 +81,7 @@ def check_row_count(frames: Mapping[str, DataFrame], tables: Sequence[str] = RET
 def check_missing_count(frames: Mapping[str, DataFrame], tables: Sequence[str] = RETAIL_TABLES) -> DataFrame:
     """Null count of every column of every table; pass only at zero."""
     res = C.evaluate(frames, missing_count_checks(frames, tables))
-    return res.orderBy("position").select(
+    return res.select(
         "dataset", "column_name", F.col("value").cast("bigint").alias("missing"),
         _outcome_of(F.col("value")).alias("outcome"))
 
@@ -90,7 +90,7 @@ def check_duplicate_count(frames: Mapping[str, DataFrame], targets=DUPLICATE_TAR
     """Value combinations (no null part) held by more than one row, and those rows."""
     checks = [Check(t, f"{t} {','.join(cols)} unique", C.DUPLICATE_COUNT, tuple(cols)) for t, cols in targets]
     res = C.evaluate(frames, checks)
-    return res.orderBy("position").select(
+    return res.select(
         "dataset", F.col("column_name").alias("columns"),
         F.col("value").cast("bigint").alias("duplicate_values"),
         F.col("detail").alias("duplicate_rows"),
@@ -122,7 +122,7 @@ def check_invalid_phone(frames: Mapping[str, DataFrame]) -> DataFrame:
 def check_min(frames: Mapping[str, DataFrame], targets=MIN_TARGETS) -> DataFrame:
     """Least non-null value of each target column; pass at or above zero."""
     res = C.with_outcomes(C.evaluate(frames, min_checks(targets)), min_checks(targets))
-    return res.orderBy("position").select(
+    return res.select(
         "dataset", "column_name", F.col("value").alias("min_value"), "outcome")
 
 
@@ -135,7 +135,7 @@ def check_reference(frames: Mapping[str, DataFrame], pairs=REFERENCE_PAIRS) -> D
     target = F.lit(None).cast("string")
     for i, (_, (t, tc)) in enumerate(pairs):
         target = F.when(F.col("position") == i, F.lit(f"{t}.{tc}")).otherwise(target)
-    return res.orderBy("position").select(
+    return res.select(
         source.alias("source"), target.alias("target"),
         F.col("value").cast("bigint").alias("missing_refs"),
         _outcome_of(F.col("value")).alias("outcome"))
@@ -146,7 +146,7 @@ def check_thresholds(frames: Mapping[str, DataFrame], tables: Sequence[str] = RE
     """Row-count, missing-count and minimum metrics turned into outcomes."""
     checks = row_count_checks(tables) + missing_count_checks(frames, tables) + min_checks(min_targets)
     res = C.with_outcomes(C.evaluate(frames, checks), checks)
-    return res.orderBy("position").select(
+    return res.select(
         "check_type", "dataset",
         F.when(F.col("check_type") == C.ROW_COUNT, F.lit(None)).otherwise(F.col("column_name"))
         .cast("string").alias("column_name"),

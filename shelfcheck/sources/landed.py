@@ -95,27 +95,45 @@ def convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, text.isNull() | value.isNotNull()
 
 
-def typed_rows(lines: DataFrame, schema: T.StructType, nulls: str = LOAD,
-               strict: Sequence[str] | None = None, max_fields: Column | None = None) -> DataFrame:
-    """Data lines (line_no > 1) as typed rows with a ``row_ok`` flag.
+def with_texts(lines: DataFrame, width: int, nulls: str = LOAD) -> DataFrame:
+    """Add ``_t0.._t{width-1}``: each raw field's text (null per the null rule).
+
+    Each field's text is projected once, so conversions that look at it
+    several times reference a column instead of repeating its expression.
+    """
+    texts = [field_text(F.get(F.col("_f"), i), nulls).alias(f"_t{i}") for i in range(width)]
+    return lines.select("*", *texts)
+
+
+def field_values(schema: T.StructType, strict: Sequence[str] | None = None,
+                 max_fields: Column | None = None) -> tuple[list[Column], Column]:
+    """Typed values from the texts ``_t{i}`` by position, and a row-ok flag.
 
-    Columns are filled by position and short rows padded with nulls. A row
-    is not ok when it has more than ``max_fields`` fields (default: the
-    schema's width) or when a non-null value of a ``strict`` column (default:
-    all) does not convert.
+    Short rows are padded with nulls. A row is not ok when it has more than
+    ``max_fields`` fields (default: the schema's width) or when a non-null
+    value of a ``strict`` column (default: all) does not convert.
     """
-    data = lines.where(F.col("line_no") > 1).withColumn("_f", split_fields(F.col("text")))
     strict = schema.fieldNames() if strict is None else strict
     limit = F.lit(len(schema.fields)) if max_fields is None else max_fields
-    values, oks = [], [F.size("_f") <= limit]
+    values, row_ok = [], F.size(F.col("_f")) <= limit
     for i, fld in enumerate(schema.fields):
-        value, ok = convert(field_text(F.get(F.col("_f"), i), nulls), fld.dataType)
+        value, ok = convert(F.col(f"_t{i}"), fld.dataType)
         values.append(value.cast(fld.dataType).alias(fld.name))
         if fld.name in strict:
-            oks.append(ok)
-    row_ok = oks[0]
-    for ok in oks[1:]:
-        row_ok = row_ok & ok
+            row_ok = row_ok & ok
+    return values, row_ok
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines with their raw fields as ``_f``."""
+    return lines.withColumn("_f", split_fields(F.col("text")))
+
+
+def typed_rows(lines: DataFrame, schema: T.StructType, nulls: str = LOAD,
+               strict: Sequence[str] | None = None, max_fields: Column | None = None) -> DataFrame:
+    """Data lines (line_no > 1) as typed rows with a ``row_ok`` flag (see :func:`field_values`)."""
+    data = with_texts(with_fields(lines.where(F.col("line_no") > 1)), len(schema.fields), nulls)
+    values, row_ok = field_values(schema, strict, max_fields)
     keep = [c for c in ("file_name", "drop_folder", "dataset", "line_no", "landed_at") if c in lines.columns]
     return data.select(*keep, *values, row_ok.alias("row_ok"))
 

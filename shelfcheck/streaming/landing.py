@@ -36,11 +36,15 @@ def buffer_handler(wh: Warehouse, settle: dt.timedelta = DEFAULT_SETTLE):
     return handle
 
 
+BUFFER_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp_ntz, epoch bigint"
+
+
 def buffered(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(f"{wh.root}/{wh.database(RAW)}.db/{BUFFER}").drop("epoch")
+    path = f"{wh.root}/{wh.database(RAW)}.db/{BUFFER}"
+    return wh.spark.read.schema(BUFFER_SCHEMA).parquet(path).drop("epoch")
 
 
-def commit_ready(wh: Warehouse, settle: dt.timedelta | None) -> DataFrame:
+def commit_ready(wh: Warehouse, settle: dt.timedelta | None) -> DataFrame | None:
     """Load buffered drops that are complete; ``settle=None`` treats all as complete."""
     lines = buffered(wh)
     if settle is not None:
@@ -48,6 +52,10 @@ def commit_ready(wh: Warehouse, settle: dt.timedelta | None) -> DataFrame:
         cutoff = (horizon - settle) if horizon is not None else dt.datetime.min
         ready = (landed_lines(lines).groupBy("drop_folder").agg(F.max("landed_at").alias("last_line"))
                  .where(F.col("last_line") < F.lit(cutoff).cast("timestamp_ntz")).select("drop_folder"))
+        if wh.exists(RAW, LOAD_MANIFEST):
+            ready = ready.join(wh.table(RAW, LOAD_MANIFEST).select("drop_folder"), "drop_folder", "left_anti")
+        if ready.limit(1).count() == 0:
+            return None
         lines = landed_lines(lines).join(ready, "drop_folder", "left_semi").select(
             "file_name", "line_no", F.col("text").alias("line"), "landed_at")
     return raw_csv_load(wh, lines)

@@ -124,9 +124,6 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("detail", T.LongType()),
 ])
 
-_FACT = "struct<pos:int,kind:string,key:{key},rows:bigint,value:double>"
-
-
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Metric values of all checks: one row per check, in the given order.
 
@@ -165,9 +162,14 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     ref_types |= {tables[c.references[0]].schema[c.references[1]].dataType.simpleString() for c in checks
                   if c.kind == REFERENCE}
     key_type = ref_types.pop() if len(ref_types) == 1 else "string"
-    fact_type = _FACT.format(key=key_type)
 
     datasets = list(dict.fromkeys([c.dataset for c in checks] + [c.references[0] for c in checks if c.references]))
+    def fact(pos: int, kind: str, key, rows, value) -> Column:
+        return F.struct(F.lit(pos).cast("int").alias("pos"), F.lit(kind).alias("kind"),
+                        key.cast(key_type).alias("key"), rows.cast("bigint").alias("rows"),
+                        value.cast("double").alias("value"))
+
+    none = F.lit(None)
     fact_frames = []
     for d in datasets:
         grouped, key_cols = _profile(tables[d], key_sets.get(d, []), simple.get(d, []))
@@ -175,28 +177,21 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
         whole = F.col("_gid") == _gid(key_cols, ())
         for i, check in enumerate(checks):
             if check.dataset == d and check.kind not in (DUPLICATE_COUNT, REFERENCE):
-                facts.append(F.when(whole, F.struct(
-                    F.lit(i).alias("pos"), F.lit("metric").alias("kind"),
-                    F.lit(None).cast(key_type).alias("key"), F.lit(None).cast("bigint").alias("rows"),
-                    F.col(f"_m{i}").cast("double").alias("value"))))
+                facts.append(F.when(whole, fact(i, "metric", none, none, F.col(f"_m{i}"))))
             if check.dataset == d and check.kind == DUPLICATE_COUNT:
                 at = (F.col("_gid") == _gid(key_cols, check.columns)) & (F.col("_rows") > 1)
                 for c in check.columns:
                     at = at & F.col(c).isNotNull()
-                facts.append(F.when(at, F.struct(
-                    F.lit(i).alias("pos"), F.lit("dup").alias("kind"), F.lit(None).cast(key_type).alias("key"),
-                    F.col("_rows").alias("rows"), F.lit(None).cast("double").alias("value"))))
+                facts.append(F.when(at, fact(i, "dup", none, F.col("_rows"), none)))
             if check.kind == REFERENCE:
                 for role, (ds, col) in (("src", (check.dataset, check.columns[0])), ("tgt", check.references)):
                     if ds != d:
                         continue
                     at = (F.col("_gid") == _gid(key_cols, (col,))) & F.col(col).isNotNull()
-                    facts.append(F.when(at, F.struct(
-                        F.lit(i).alias("pos"), F.lit(role).alias("kind"), F.col(col).cast(key_type).alias("key"),
-                        F.col("_rows").alias("rows"), F.lit(None).cast("double").alias("value"))))
+                    facts.append(F.when(at, fact(i, role, F.col(col), F.col("_rows"), none)))
         if not facts:
             continue
-        fact_frames.append(grouped.select(F.explode(F.array(*[f.cast(fact_type) for f in facts])).alias("f"))
+        fact_frames.append(grouped.select(F.explode(F.array(*facts)).alias("f"))
                            .where(F.col("f").isNotNull()).select("f.*"))
     all_facts = reduce(DataFrame.unionAll, fact_frames)
 

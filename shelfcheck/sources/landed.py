@@ -88,8 +88,7 @@ def convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DateType):
         value = parse_date_auto(text)
     elif isinstance(dtype, T.BooleanType):
-        low = F.lower(text)
-        value = F.when(low.isin("1", "true"), F.lit(True)).when(low.isin("0", "false"), F.lit(False))
+        value = F.when(text == "1", F.lit(True)).when(text == "0", F.lit(False))
     else:
         value = text.try_cast(dtype)
     return value, text.isNull() | value.isNotNull()

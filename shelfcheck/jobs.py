@@ -211,9 +211,10 @@ def quality_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scanned = S.quality_scan(_suite_tables(spark, tables_dir), DEFAULT_AS_OF)
-    return S.attach_attributes(scanned.select("dataset", "check_name", "weight")).select(
-        "dataset", "check_name", "pipeline_stage", "data_quality_dimension", "data_domain", "weight")
+    scanned = S.run_checks(_suite_tables(spark, tables_dir), S.RETAIL_SUITE, DEFAULT_AS_OF)
+    return (S.attach_attributes(scanned.select("position", "dataset", "check_name", "weight"))
+            .orderBy("position")
+            .select("dataset", "check_name", "pipeline_stage", "data_quality_dimension", "data_domain", "weight"))
 
 
 def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfcheck.functions.formats import FORMATS, matches_format
 
@@ -115,15 +114,6 @@ def _profile(df: DataFrame, key_sets: list[tuple[str, ...]], simple: list[tuple[
     return df.agg(*aggs).withColumn("_gid", F.lit(0)), key_cols
 
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("check_type", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("detail", T.LongType()),
-])
-
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Metric values of all checks: one row per check, in the given order.
 

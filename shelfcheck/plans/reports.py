@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.dates import format_snapshot_time
-from shelfcheck.functions.records import first_element_fields, json_value_or_label, owner_display
+from shelfcheck.functions.records import first_element_fields, json_value_or_label, owner_display, struct_field
 from shelfcheck.functions.slugs import check_slug, restore_check_name
 from shelfcheck.functions.text import REPORT_CELL_LENGTH, stringify_truncate
 from shelfcheck.sources import pages as P
@@ -46,15 +46,15 @@ def datasets_report(pages: DataFrame, n: int = REPORT_CELL_LENGTH) -> DataFrame:
     recs = with_record_created(P.records(pages), pages)
     flat = recs.select(
         "record_created", "id", "name", "label", "cloudUrl", "healthStatus", "checks", "incidents",
-        "lastUpdated", "tags", F.col("datasource").getField("type").alias("datasource_type"))
+        "lastUpdated", "tags", struct_field(F.col("datasource"), "type").alias("datasource_type"))
     return stringify_truncate(flat, n)
 
 
 def dataset_source_fields(pages: DataFrame) -> DataFrame:
     return P.records(pages).select(
         "export_id", "id", "name",
-        F.col("datasource").getField("name").alias("datasource_name"),
-        F.col("datasource").getField("type").alias("datasource_type"))
+        struct_field(F.col("datasource"), "name").alias("datasource_name"),
+        struct_field(F.col("datasource"), "type").alias("datasource_type"))
 
 
 def check_first_dataset(recs: DataFrame) -> DataFrame:

@@ -93,3 +93,29 @@ def test_report_append_equals_all_exports(spark, wh, sf001):
     want = reports.datasets_report(pages)
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_snapshots_with_different_attributes_grow_the_table(spark, wh):
+    from shelfcheck.sources.sinks import append_snapshot
+    first = spark.createDataFrame([("2024-05-01 00:00:00", "c1", "core")], "record_created string, check_id string, TEAM string")
+    second = spark.createDataFrame([("2024-05-02 00:00:00", "c1", 3)], "record_created string, check_id string, WEIGHT int")
+    append_snapshot(wh, CAT.REPORT, "r", first)
+    cols = append_snapshot(wh, CAT.REPORT, "r", second)
+    assert cols == ["record_created", "check_id", "TEAM", "WEIGHT"]
+    rows = sorted(tuple(r) for r in wh.table(CAT.REPORT, "r").collect())
+    assert rows == [("2024-05-01 00:00:00", "c1", "core", None), ("2024-05-02 00:00:00", "c1", None, "3")]
+
+
+def test_view_reads_back_the_same_rows(spark, wh, sf001):
+    wh.register(CAT.RAW, "bike_orders", f"{sf001}/bike_orders.parquet")
+    wh.replace_view(f"SELECT * FROM {wh.name(CAT.RAW, 'bike_orders')} WHERE store_id = 1", CAT.STAGING, "v_store1")
+    want = spark.read.parquet(f"{sf001}/bike_orders.parquet").where("store_id = 1")
+    assert wh.table(CAT.STAGING, "v_store1").count() == want.count()
+
+
+def test_failed_rows_value(spark, sf001):
+    from shelfcheck.plans.quality import failed_rows_value
+    items = spark.read.parquet(f"{sf001}/bike_order_items.parquet")
+    row = failed_rows_value(items).first()
+    assert row.value == items.where("quantity <= 0").count()
+    assert row.outcome == ("pass" if row.value == 0 else "fail")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,12 @@ SELECT file_name, line_no, parts[4] AS raw_text,
                 THEN CAST(try_strptime(parts[4], '%Y/%m/%d') AS DATE) END) AS order_date
 FROM f WHERE len(parts) >= 4
 """
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal holding exactly the given wall-clock time.
+
+    Built from text so that neither the machine's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

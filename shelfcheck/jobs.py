@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcheck.functions.dates import ntz_literal
 from shelfcheck.functions.slugs import check_slug
 from shelfcheck.operators.hierarchy import management_chain
 from shelfcheck.plans import export as X
@@ -187,7 +188,7 @@ def run_quality_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     results = S.run_checks(frames, S.RETAIL_SUITE, as_of)
     wh.append(results, CAT.QUALITY, "scan_results")
     scanned = (wh.table(CAT.QUALITY, "scan_results")
-               .where(F.col("scanned_at") == F.lit(as_of).cast("timestamp_ntz")))
+               .where(F.col("scanned_at") == ntz_literal(as_of)))
     failing = {r.check_name for r in scanned.where(F.col("outcome") == "fail").select("check_name").collect()}
     write_failed_samples(spark, frames, failing, as_of, sample_root or f"{wh.root}/samples")
     return scanned

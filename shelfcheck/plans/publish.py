@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcheck.functions.dates import ntz_literal
 from shelfcheck.operators import checks as C
 from shelfcheck.operators.checks import Check
 from shelfcheck.plans.marts import product_popularity, sales_summary
@@ -53,9 +54,9 @@ def staging_gate(wh: Warehouse, as_of: dt.datetime) -> tuple[bool, int]:
     try:
         staged = {t: wh.table(STAGING, t) for t in STAGED}
         results = C.with_outcomes(C.evaluate(staged, checks), checks).withColumn(
-            "scanned_at", F.lit(as_of).cast("timestamp_ntz"))
+            "scanned_at", ntz_literal(as_of))
         wh.append(results.drop("position"), QUALITY, GATE_RESULTS)
-        rows = (wh.table(QUALITY, GATE_RESULTS).where(F.col("scanned_at") == F.lit(as_of).cast("timestamp_ntz"))
+        rows = (wh.table(QUALITY, GATE_RESULTS).where(F.col("scanned_at") == ntz_literal(as_of))
                 .select("outcome").collect())
         failed = sum(1 for r in rows if r.outcome != C.PASS) + max(0, len(checks) - len(rows))
     except Exception:

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcheck.functions.dates import ntz_literal
 from shelfcheck.functions.formats import EMAIL_FORMAT, PHONE_FORMAT, email_valid, invalid_count, phone_valid
 from shelfcheck.operators import checks as C
 from shelfcheck.operators.checks import Check
@@ -227,7 +228,7 @@ def check_freshness(frames: Mapping[str, DataFrame], as_of: dt.datetime = dt.dat
                     max_age: dt.timedelta = dt.timedelta(days=1), targets=FRESHNESS_TARGETS) -> DataFrame:
     """Age of the newest value of each time column against a maximum age."""
     limit = int(max_age.total_seconds())
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz_literal(as_of)
     parts = []
     for dataset, column in targets:
         newest = frames[dataset].agg(F.max(F.col(column)).cast("timestamp_ntz").alias("newest"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcheck.functions.dates import ntz_literal
 from shelfcheck.operators import checks as C
 from shelfcheck.operators.checks import Check
 
@@ -67,7 +68,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], as_of:
         weight = F.when(F.col("position") == i, F.lit(check.weight)).otherwise(weight)
     results = C.with_outcomes(C.evaluate(tables, checks), checks)
     return results.withColumn("weight", weight).withColumn(
-        "scanned_at", F.lit(as_of).cast("timestamp_ntz"))
+        "scanned_at", ntz_literal(as_of))
 
 
 def quality_scan(tables: Mapping[str, DataFrame], as_of: dt.datetime,
@@ -109,7 +110,7 @@ def scan_summary(results: DataFrame) -> DataFrame:
 def stamp(rows: DataFrame, check_name: str, as_of: dt.datetime) -> DataFrame:
     """Failed rows followed by ``failed_check`` and ``created_at``."""
     return rows.select("*", F.lit(check_name).alias("failed_check"),
-                       F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+                       ntz_literal(as_of).alias("created_at"))
 
 
 def failed_row_sample(tables: Mapping[str, DataFrame], check: Check, as_of: dt.datetime,

@@ -459,3 +459,13 @@ def landed_files_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                   f"{wh.root}/checkpoints/landing")
     landing.commit_ready(wh, None)
     return landing.load_report(wh)
+
+
+# Added operational reports -----------------------------------------------------
+
+def landed_file_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LD.landed_file_latency(read_table(spark, tables_dir, "landed_files"))
+
+
+def orders_shipped_before_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.orders_shipped_before_ordered(read_table(spark, tables_dir, "bike_orders"))

@@ -152,3 +152,37 @@ def landed_drop_quality_scan(landed: DataFrame) -> DataFrame:
     outcome = (F.when(F.col("value").isNull(), F.lit(NOT_EVALUATED))
                .when(F.col("value") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
     return out.withColumn("outcome", outcome)
+
+
+def landed_file_latency(landed: DataFrame, allowed: int = 24) -> DataFrame:
+    """Per landed file: its drop date, when it landed, and how late.
+
+    ``hours_late`` is the time from the start of the drop folder's date to
+    the file's first line landing, in whole hours (truncated); a file is
+    late when that exceeds ``allowed`` hours. Files whose folder has no date
+    get nulls.
+    """
+    lines = L.landed_lines(landed)
+    per_file = lines.groupBy("file_name", "drop_folder", "dataset").agg(F.min("landed_at").alias("landed_at"))
+    drop_date = F.try_to_date(F.regexp_extract("drop_folder", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/\z", 1), "yyyy-MM-dd")
+    hours = F.timestamp_diff("HOUR", drop_date.cast("timestamp_ntz"), F.col("landed_at"))
+    return per_file.select(
+        "file_name", "dataset", drop_date.alias("drop_date"), "landed_at",
+        hours.cast("bigint").alias("hours_late"), (hours > allowed).alias("late"))
+
+
+# Reference SQL (DuckDB dialect) for the file latency report.
+LANDED_FILE_LATENCY_SQL = """
+WITH f AS (
+    SELECT file_name, min(landed_at) AS landed_at FROM landed_files GROUP BY file_name
+), d AS (
+    SELECT file_name, regexp_extract(file_name, '([^/]+)\\.csv$', 1) AS dataset,
+           try_strptime(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1), '%Y-%m-%d')::DATE AS drop_date,
+           landed_at
+    FROM f
+)
+SELECT file_name, dataset, drop_date, landed_at,
+       CAST(trunc((epoch_us(landed_at) - epoch_us(CAST(drop_date AS TIMESTAMP))) / 3600000000.0) AS BIGINT) AS hours_late,
+       trunc((epoch_us(landed_at) - epoch_us(CAST(drop_date AS TIMESTAMP))) / 3600000000.0) > 24 AS late
+FROM d
+"""

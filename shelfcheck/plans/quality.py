@@ -517,3 +517,19 @@ FROM bike_orders WHERE shipped_date > required_date
 CUSTOMERS_WITHOUT_CONTACT_SQL = """
 SELECT * FROM bike_customers WHERE phone IS NULL AND email IS NULL
 """
+
+
+def orders_shipped_before_ordered(orders: DataFrame) -> DataFrame:
+    """Orders whose shipped_date precedes their order_date, with the gap in days.
+
+    A consistency check on order dates: such rows cannot be right, and a
+    null on either side drops the row.
+    """
+    return orders.where(F.col("shipped_date") < F.col("order_date")).withColumn(
+        "days_early", F.datediff("order_date", "shipped_date").cast("int"))
+
+
+ORDERS_SHIPPED_BEFORE_ORDERED_SQL = """
+SELECT *, CAST(order_date - shipped_date AS INTEGER) AS days_early
+FROM bike_orders WHERE shipped_date < order_date
+"""

@@ -9,7 +9,7 @@ import pytest
 from shelfcheck import jobs
 from shelfcheck.functions.dates import PARSE_DATE_AUTO_SQL
 from shelfcheck.operators.hierarchy import STAFF_MANAGEMENT_CHAIN_SQL
-from shelfcheck.plans import marts, quality, reports, runlog, suite
+from shelfcheck.plans import loading, marts, quality, reports, runlog, suite
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -55,6 +55,8 @@ CASES = {
     "check_status_history": (jobs.check_status_history, reports.CHECK_STATUS_HISTORY_SQL),
     "staff_management_chain": (jobs.staff_management_chain, STAFF_MANAGEMENT_CHAIN_SQL),
     "parse_date_auto": (jobs.parse_date_auto, PARSE_DATE_AUTO_SQL),
+    "landed_file_latency": (jobs.landed_file_latency, loading.LANDED_FILE_LATENCY_SQL),
+    "orders_shipped_before_ordered": (jobs.orders_shipped_before_ordered, quality.ORDERS_SHIPPED_BEFORE_ORDERED_SQL),
 }
 
 ORDERED = {"product_popularity", "top_products_by_revenue", "quality_scan"}

@@ -79,22 +79,25 @@ GROUP BY asset_key
 
 SCAN_OUTCOMES_FROM_LOGS_SQL = """
 WITH runs AS (SELECT DISTINCT run_id FROM run_log WHERE asset_key = 'quality_scan'),
-names AS (SELECT unnest(['brands has rows', 'brand id present', 'brand name unique', 'stores has rows',
-                         'store id present', 'store email valid', 'store phone valid', 'stock row count',
-                         'stock store known', 'stock product known', 'stock never negative',
-                         'product row count', 'customer phone present', 'shipped ahead of required']) AS check_name),
+expected AS (
+    SELECT run_id, unnest(['brands has rows', 'brand id present', 'brand name unique', 'stores has rows',
+                           'store id present', 'store email valid', 'store phone valid', 'stock row count',
+                           'stock store known', 'stock product known', 'stock never negative',
+                           'product row count', 'customer phone present', 'shipped ahead of required']) AS check_name
+    FROM runs
+),
 lines AS (
     SELECT run_id,
            lower(regexp_extract(message, '(?is)^\\s*(.*?) \\[(passed|failed|not evaluated)\\]\\s*$', 1)) AS name_key,
            lower(regexp_extract(message, '(?is)^\\s*(.*?) \\[(passed|failed|not evaluated)\\]\\s*$', 2)) AS verdict
     FROM run_log WHERE event_type = 'LOG' AND asset_key = 'quality_scan'
 )
-SELECT r.run_id, n.check_name,
+SELECT e.run_id, e.check_name,
        CASE WHEN bool_or(l.verdict = 'failed') THEN 'fail'
             WHEN bool_or(l.verdict = 'passed') THEN 'pass'
             ELSE 'not_evaluated' END AS outcome
-FROM runs r CROSS JOIN names n
-LEFT JOIN lines l ON l.run_id = r.run_id AND l.name_key = lower(n.check_name)
+FROM expected e
+LEFT JOIN lines l ON l.run_id = e.run_id AND l.name_key = lower(e.check_name)
     AND l.verdict IN ('passed', 'failed', 'not evaluated')
-GROUP BY r.run_id, n.check_name
+GROUP BY e.run_id, e.check_name
 """

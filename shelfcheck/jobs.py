@@ -446,9 +446,10 @@ def product_popularity_incremental(spark: SparkSession, tables_dir: str) -> Data
     from shelfcheck.streaming.common import run_available
     wh = CAT.Warehouse.isolated(spark, "product_popularity_incremental")
     products = read_table(spark, tables_dir, "bike_products")
-    handler = incremental.upsert_handler(wh, products, f"{wh.root}/popularity_versions")
+    mart = f"{wh.root}/{wh.database(CAT.PROD)}.db/product_popularity_live"
+    handler = incremental.upsert_handler(spark, products, mart)
     run_available(_stream_of(spark, tables_dir, "bike_order_items"), handler, f"{wh.root}/checkpoints/popularity")
-    return wh.table(CAT.PROD, incremental.LIVE_MART)
+    return incremental.read_mart(spark, mart)
 
 
 def landed_files_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,32 @@
 """The product popularity mart kept current while order lines stream in.
 
-Each micro-batch is reduced to per-product deltas (units, revenue), joined
-to the static catalogue, and merged into the current mart: totals of touched
-products are updated and new products inserted. Each merge is written as a
-new version folder named after the batch id and the mart table is pointed
-at it, so a batch replayed after a failure finds its version already in
-place and changes nothing; readers always see one complete version.
+The mart is stored partitioned into hash buckets of product_id. Each
+micro-batch is reduced to per-product deltas (units, revenue), joined to the
+static catalogue, and merged into the buckets it touches only: those
+buckets are read, updated (new products inserted), and written back with
+dynamic partition overwrite, so a batch costs in proportion to the products
+it touches, not to the whole mart.
+
+Every rewritten row carries the id of the batch that wrote it. A batch
+replayed after a failure skips buckets already stamped with its id (or a
+later one), so no line is counted twice, including after a stop in the
+middle of a commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.amounts import line_amount
 from shelfcheck.plans.marts import PRODUCT_POPULARITY_COLUMNS
-from shelfcheck.sources.catalog import PROD, Warehouse
+from shelfcheck.session import shared_root
 
-LIVE_MART = "product_popularity_live"
+DEFAULT_BUCKETS = 64
+MART_SCHEMA = (
+    "product_id bigint, product_name string, category_id bigint, brand_id bigint, "
+    "total_quantity_sold bigint, total_sales decimal(38,2), applied_batch bigint, bucket int"
+)
 
 
 def _add(a, b):
@@ -25,6 +34,10 @@ def _add(a, b):
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
+def bucket_of(product_id, buckets: int):
+    return F.pmod(F.xxhash64(product_id), F.lit(buckets)).cast("int")
+
+
 def batch_deltas(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per catalogue product touched by the batch: its units and revenue."""
     totals = lines.groupBy("product_id").agg(
@@ -35,7 +48,7 @@ def batch_deltas(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def merge(current: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Upsert deltas into the current mart by product_id."""
+    """Upsert deltas into current mart rows by product_id."""
     if current is None:
         return deltas.select("product_id", "product_name", "category_id", "brand_id",
                              F.col("d_quantity").alias("total_quantity_sold"),
@@ -54,28 +67,32 @@ def merge(current: DataFrame | None, deltas: DataFrame) -> DataFrame:
     )
 
 
-def upsert_handler(wh: Warehouse, products: DataFrame, versions_root: str):
-    """foreachBatch handler writing one mart version per batch id."""
-    wh.ensure(PROD)
-    table = wh.name(PROD, LIVE_MART)
+def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The mart's current rows (one per product)."""
+    return spark.read.schema(MART_SCHEMA).parquet(mart_path).select(*PRODUCT_POPULARITY_COLUMNS)
 
-    def location() -> str | None:
-        if not wh.exists(PROD, LIVE_MART):
-            return None
-        rows = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-        return rows[0].data_type if rows else None
+
+def upsert_handler(spark: SparkSession, products: DataFrame, mart_path: str, buckets: int = DEFAULT_BUCKETS):
+    """foreachBatch handler upserting each batch into the bucketed mart."""
+    shared_root(spark)
+    spark.createDataFrame([], MART_SCHEMA).write.mode("ignore").partitionBy("bucket").parquet(mart_path)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        target = f"{versions_root.rstrip('/')}/v{epoch:012d}"
-        current_location = location()
-        if current_location and current_location.rstrip("/").endswith(target.rsplit("/", 1)[1]):
+        session = batch.sparkSession
+        deltas = batch_deltas(batch, products).withColumn("bucket", bucket_of(F.col("product_id"), buckets))
+        touched = sorted(r.bucket for r in deltas.select("bucket").distinct().collect())
+        if not touched:
+            return
+        stored = session.read.schema(MART_SCHEMA).parquet(mart_path).where(F.col("bucket").isin(touched))
+        done = {r.bucket for r in stored.where(F.col("applied_batch") >= epoch).select("bucket").distinct().collect()}
+        touched = [b for b in touched if b not in done]
+        if not touched:
             return
-        current = wh.table(PROD, LIVE_MART) if current_location else None
-        merged = merge(current, batch_deltas(batch, products)).select(*PRODUCT_POPULARITY_COLUMNS)
-        merged.write.mode("overwrite").parquet(target)
-        if current_location is None:
-            wh.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{target}'")
-        else:
-            wh.spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-            wh.spark.catalog.refreshTable(table)
+        current = stored.where(F.col("bucket").isin(touched)).drop("applied_batch", "bucket")
+        merged = (merge(current, deltas.where(F.col("bucket").isin(touched)).drop("bucket"))
+                  .withColumn("applied_batch", F.lit(epoch).cast("bigint"))
+                  .withColumn("bucket", bucket_of(F.col("product_id"), buckets))
+                  .checkpoint())
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(mart_path))
     return handle

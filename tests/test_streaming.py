@@ -70,12 +70,15 @@ def test_incremental_popularity_equals_batch_mart(spark, sf001, tmp_path, wh):
     inbox = tmp_path / "inbox"
     schema = spark.read.parquet(f"{sf001}/bike_order_items.parquet").schema
     products = spark.read.parquet(f"{sf001}/bike_products.parquet")
-    handler = incremental.upsert_handler(wh, products, str(tmp_path / "versions"))
+    mart = str(tmp_path / "mart")
+    handler = incremental.upsert_handler(spark, products, mart, buckets=4)
     checkpoint = str(tmp_path / "ck")
     for upto in (2, 4):
         _stage(files, inbox, upto)
         run_available(read_stream(spark, str(inbox), schema, 1), handler, checkpoint)
-    got = wh.table("prod", incremental.LIVE_MART)
+    # Replaying an applied batch (as after a failure) must not count its lines again.
+    handler(spark.read.parquet(str(files[3])), 3)
+    got = incremental.read_mart(spark, mart)
     expected = marts.product_popularity(spark.read.parquet(f"{sf001}/bike_order_items.parquet"), products)
     assert got.count() == got.select("product_id").distinct().count()
     assert_same_rows(spark_rows(got), spark_rows(expected))

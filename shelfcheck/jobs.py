@@ -389,7 +389,7 @@ def check_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = CAT.Warehouse.isolated(spark, "report_append")
     X.export_datasets(wh, read_table(spark, tables_dir, "dq_dataset_pages"))
-    return wh.table(CAT.REPORT, X.DATASETS_REPORT)
+    return X.report_rows(wh, X.DATASETS_REPORT)
 
 
 def report_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:

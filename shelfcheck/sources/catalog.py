@@ -120,6 +120,35 @@ class Warehouse:
         aligned.write.insertInto(target)
         self._written(df, namespace, table)
 
+    def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition: str) -> None:
+        """Write ``df`` into a table partitioned by ``partition``, replacing only its partitions.
+
+        Rewriting the same partitions again (a retried or restarted write)
+        leaves the table as one write would; other partitions are untouched.
+        Columns are matched by name, ignoring case; missing ones are null.
+        """
+        self.ensure(namespace)
+        target = self.name(namespace, table)
+        if not self.exists(namespace, table):
+            df.write.format("parquet").partitionBy(partition).saveAsTable(target)
+            self._written(df, namespace, table)
+            return
+        by_lower = {c.lower(): c for c in df.columns}
+        aligned = df.select(*[
+            F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) if f.name.lower() in by_lower
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in self.table(namespace, table).schema.fields
+        ])
+        conf = aligned.sparkSession.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(key, "static")
+        conf.set(key, "dynamic")
+        try:
+            aligned.write.insertInto(target, overwrite=True)
+        finally:
+            conf.set(key, previous)
+        self._written(df, namespace, table)
+
     def add_columns(self, namespace: str, table: str, names: list[str], dtype: str = "string") -> None:
         if names:
             cols = ", ".join(f"{_quote(n)} {dtype}" for n in names)

@@ -70,26 +70,30 @@ def test_report_columns_grow_with_new_attribute_keys(spark, wh, sf001):
     first_two = [r.export_id for r in pages.groupBy("export_id").agg(F.min("fetched_at").alias("t"))
                  .orderBy("t").limit(2).collect()]
     manifest, growth = export.export_checks(wh, pages.where(F.col("export_id").isin(first_two)))
-    cols_before = wh.columns(CAT.REPORT, export.CHECKS_REPORT)
+    cols_before = export.report_rows(wh, export.CHECKS_REPORT).columns
     rows_before = wh.table(CAT.REPORT, export.CHECKS_REPORT).count()
     manifest, growth = export.export_checks(wh, pages)
-    cols_after = wh.columns(CAT.REPORT, export.CHECKS_REPORT)
+    cols_after = export.report_rows(wh, export.CHECKS_REPORT).columns
     assert cols_after[: len(cols_before)] == cols_before
     assert {"TEAM", "SLA_HOURS"} <= set(cols_after)
     assert [c for c, _, _ in growth] == cols_after
-    table = wh.table(CAT.REPORT, export.CHECKS_REPORT)
+    assert manifest.count() == pages.select("export_id").distinct().count()
+    table = export.report_rows(wh, export.CHECKS_REPORT)
     assert table.count() == reports.checks_report(pages).count()
     assert table.where(F.col("TEAM").isNotNull()).count() > 0
     assert rows_before > 0
-    # A rerun appends nothing.
+    # A rerun appends nothing; an export written again replaces its own rows.
     export.export_checks(wh, pages)
     assert wh.table(CAT.REPORT, export.CHECKS_REPORT).count() == table.count()
+    again = export.flatten_checks_for(pages.where(F.col("export_id") == first_two[0]))
+    wh.overwrite_partitions(again, CAT.REPORT, export.CHECKS_REPORT, "export_id")
+    assert wh.table(CAT.REPORT, export.CHECKS_REPORT).count() == table.count()
 
 
 def test_report_append_equals_all_exports(spark, wh, sf001):
     pages = spark.read.parquet(f"{sf001}/dq_dataset_pages.parquet")
     export.export_datasets(wh, pages)
-    got = wh.table(CAT.REPORT, export.DATASETS_REPORT)
+    got = export.report_rows(wh, export.DATASETS_REPORT)
     want = reports.datasets_report(pages)
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

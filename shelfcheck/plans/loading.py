@@ -74,8 +74,7 @@ def raw_csv_load(wh: Warehouse, landed: DataFrame, datasets: list[str] | None =
     """
     lines = L.with_fields(L.landed_lines(landed))
     if datasets is None:
-        datasets = sorted(r.dataset for r in lines.select("dataset").distinct().collect()
-                          if table_of(r.dataset) in RETAIL_SCHEMAS)
+        datasets = sorted(t[len("bike_"):] for t in RETAIL_SCHEMAS)
     wh.create_typed_tables([table_of(d) for d in datasets])
     staged = f"{wh.root}/_landed_staging/{uuid.uuid4().hex}"
     drop_status(file_report(lines, datasets)).write.parquet(f"{staged}/report")
@@ -83,6 +82,8 @@ def raw_csv_load(wh: Warehouse, landed: DataFrame, datasets: list[str] | None =
     done = loaded_drops(wh)
     pending = report if done is None else report.join(done, "drop_folder", "left_anti")
     to_load = pending.where(F.col("status") == LOADED).select("file_name")
+    present = {r.dataset for r in report.where(F.col("status") == LOADED).select("dataset").distinct().collect()}
+    datasets = [d for d in datasets if d in present]
     to_stage = (lines.where(F.col("line_no") > 1).join(to_load, "file_name", "left_semi")
                 .select("file_name", "line_no", "_f", "dataset"))
     to_stage.write.partitionBy("dataset").parquet(f"{staged}/lines")
@@ -95,7 +96,7 @@ def raw_csv_load(wh: Warehouse, landed: DataFrame, datasets: list[str] | None =
         rows = L.with_texts(part, len(schema.fields), L.LOAD).select(*values)
         wh.append(rows, RAW, table_of(d))
 
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(datasets)))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(datasets) or 1))) as pool:
         list(pool.map(append, datasets))
     wh.append(pending.select("drop_folder", "file_name", "dataset", "data_rows", "status",
                              F.current_timestamp().alias("recorded_at")), RAW, LOAD_MANIFEST)

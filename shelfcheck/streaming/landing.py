@@ -1,13 +1,15 @@
 """Loading landed CSV lines into the typed tables as they arrive.
 
-Each micro-batch of lines is written to a landing buffer, partitioned by
-batch id (a replayed batch overwrites its own partition, so no line is
-buffered twice). A drop is committed once it is complete: no line of it
-has arrived for ``settle`` of event time (landed_at) while later lines
-kept arriving, or the input has ended. Committing runs the batch loader
-over the buffered lines of complete drops; its manifest skips drops
-already loaded, so a restart appends nothing twice. A late file holds back
-only its own drop.
+Each micro-batch of lines is written to a landing buffer, and the latest
+landed_at of each drop it touches to a small progress table; both are
+partitioned by batch id, so a replayed batch overwrites its own partition
+and nothing is buffered twice. A drop is committed once it is complete: no
+line of it has arrived for ``settle`` of event time (landed_at) while later
+lines kept arriving, or the input has ended. Deciding readiness reads only
+the progress table (one row per drop per batch), not the buffered lines.
+Committing runs the batch loader over the buffered lines of complete drops;
+its manifest skips drops already loaded, so a restart appends nothing twice.
+A late file holds back only its own drop.
 """
 
 from __future__ import annotations
@@ -22,38 +24,56 @@ from shelfcheck.sources.catalog import RAW, Warehouse
 from shelfcheck.sources.landed import landed_lines
 
 BUFFER = "landed_line_buffer"
+PROGRESS = "landed_drop_progress"
 DEFAULT_SETTLE = dt.timedelta(days=7)
+BUFFER_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp_ntz, epoch bigint"
+PROGRESS_SCHEMA = "drop_folder string, last_line timestamp_ntz, epoch bigint"
+
+
+def _path(wh: Warehouse, name: str) -> str:
+    return f"{wh.root}/{wh.database(RAW)}.db/{name}"
+
+
+def _write_epoch(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").format("parquet").save(path))
 
 
 def buffer_handler(wh: Warehouse, settle: dt.timedelta = DEFAULT_SETTLE):
     def handle(batch: DataFrame, epoch: int) -> None:
         wh.ensure(RAW)
-        rows = batch.select("file_name", "line_no", "line", "landed_at", F.lit(epoch).cast("bigint").alias("epoch"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").format("parquet")
-         .save(f"{wh.root}/{wh.database(RAW)}.db/{BUFFER}"))
+        tag = F.lit(epoch).cast("bigint").alias("epoch")
+        rows = batch.select("file_name", "line_no", "line", "landed_at", tag)
+        _write_epoch(rows, _path(wh, BUFFER))
+        progress = (landed_lines(batch).groupBy("drop_folder").agg(F.max("landed_at").alias("last_line"))
+                    .select("drop_folder", "last_line", tag))
+        _write_epoch(progress, _path(wh, PROGRESS))
         commit_ready(wh, settle)
     return handle
 
 
-BUFFER_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp_ntz, epoch bigint"
+def buffered(wh: Warehouse) -> DataFrame:
+    return wh.spark.read.schema(BUFFER_SCHEMA).parquet(_path(wh, BUFFER)).drop("epoch")
 
 
-def buffered(wh: Warehouse) -> DataFrame:
-    path = f"{wh.root}/{wh.database(RAW)}.db/{BUFFER}"
-    return wh.spark.read.schema(BUFFER_SCHEMA).parquet(path).drop("epoch")
+def ready_drops(wh: Warehouse, settle: dt.timedelta) -> DataFrame:
+    """Drops without new lines for ``settle`` before the latest line seen, not yet loaded."""
+    progress = (wh.spark.read.schema(PROGRESS_SCHEMA).parquet(_path(wh, PROGRESS))
+                .groupBy("drop_folder").agg(F.max("last_line").alias("last_line")))
+    horizon = progress.agg(F.max("last_line").alias("h")).first().h
+    if horizon is None:
+        return progress.select("drop_folder").limit(0)
+    ready = progress.where(F.col("last_line") < F.lit(horizon - settle).cast("timestamp_ntz")).select("drop_folder")
+    if wh.exists(RAW, LOAD_MANIFEST):
+        ready = ready.join(wh.table(RAW, LOAD_MANIFEST).select("drop_folder"), "drop_folder", "left_anti")
+    return ready
 
 
 def commit_ready(wh: Warehouse, settle: dt.timedelta | None) -> DataFrame | None:
     """Load buffered drops that are complete; ``settle=None`` treats all as complete."""
     lines = buffered(wh)
     if settle is not None:
-        horizon = lines.agg(F.max("landed_at").alias("h")).first().h
-        cutoff = (horizon - settle) if horizon is not None else dt.datetime.min
-        ready = (landed_lines(lines).groupBy("drop_folder").agg(F.max("landed_at").alias("last_line"))
-                 .where(F.col("last_line") < F.lit(cutoff).cast("timestamp_ntz")).select("drop_folder"))
-        if wh.exists(RAW, LOAD_MANIFEST):
-            ready = ready.join(wh.table(RAW, LOAD_MANIFEST).select("drop_folder"), "drop_folder", "left_anti")
+        ready = ready_drops(wh, settle)
         if ready.limit(1).count() == 0:
             return None
         lines = landed_lines(lines).join(ready, "drop_folder", "left_semi").select(

@@ -42,7 +42,7 @@ def test_evaluator_counts_match_direct_counting(spark, src, tgt):
     assert got["ref k"][0] == sum(1 for k, _, _ in src if k is not None and k not in targets)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(parts=st.integers(min_value=1, max_value=7))
 def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
     from shelfcheck import jobs

@@ -80,19 +80,23 @@ def threshold_outcome(value: Column, op: str, bound: float) -> Column:
     return F.when(value.isNull(), F.lit(NOT_EVALUATED)).when(holds, F.lit(PASS)).otherwise(F.lit(FAIL))
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _simple_metric(check: Check) -> tuple[Column, str] | None:
     """Per-row aggregate for checks read off the whole table, with how to combine it."""
-    col = F.col(check.columns[0]) if check.columns else None
     if check.kind == ROW_COUNT:
-        return F.count(F.lit(1)), "sum"
+        return F.expr("count(1)"), "sum"
     if check.kind == MISSING_COUNT:
-        return F.count_if(col.isNull()), "sum"
+        return F.expr(f"count_if({_q(check.columns[0])} IS NULL)"), "sum"
     if check.kind == INVALID_COUNT:
+        col = F.col(check.columns[0])
         return F.count_if(col.isNotNull() & ~matches_format(col, FORMATS[check.format])), "sum"
     if check.kind == MIN:
-        return F.min(col).cast("double"), "min"
+        return F.expr(f"CAST(min({_q(check.columns[0])}) AS DOUBLE)"), "min"
     if check.kind == FAILED_ROWS:
-        return F.count_if(F.expr(check.condition)), "sum"
+        return F.expr(f"count_if({check.condition})"), "sum"
     return None
 
 
@@ -102,24 +106,40 @@ def _gid(all_cols: Sequence[str], grouped: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in grouped)
 
 
-def _profile(df: DataFrame, key_sets: list[tuple[str, ...]], simple: list[tuple[str, Column, str]]):
+def _profile(df: DataFrame, key_sets: list[tuple[str, ...]], simple: list[tuple[str, Column]]):
     """One aggregate of a dataset: the whole table plus one grouping per key set."""
     key_cols: list[str] = []
     for ks in key_sets:
         key_cols.extend(c for c in ks if c not in key_cols)
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [c.alias(a) for a, c, _ in simple]
+    aggs = [F.expr("count(1) AS _rows")] + [c.alias(a) for a, c in simple]
     if key_cols:
         sets = [[]] + [list(ks) for ks in key_sets]
-        return df.groupingSets(sets, *key_cols).agg(F.grouping_id().alias("_gid"), *aggs), key_cols
-    return df.agg(*aggs).withColumn("_gid", F.lit(0)), key_cols
+        return df.groupingSets(sets, *key_cols).agg(F.expr("grouping_id() AS _gid"), *aggs), key_cols
+    return df.agg(*aggs).selectExpr("*", "0 AS _gid"), key_cols
+
+
+def _fact(pos: int, kind: str, key: str, rows: str, value: str, key_type: str) -> str:
+    return (f"named_struct('pos', {pos}, 'kind', '{kind}', 'key', CAST({key} AS {key_type}), "
+            f"'rows', CAST({rows} AS BIGINT), 'value', CAST({value} AS DOUBLE))")
+
+
+_VALUE = (f"CASE WHEN check_type = '{DUPLICATE_COUNT}' THEN coalesce(dup_values, 0) "
+          f"WHEN check_type = '{REFERENCE}' THEN coalesce(orphans, 0) "
+          "WHEN how = 'sum' THEN coalesce(metric, 0) ELSE metric END")
+_OUTCOME = (f"CASE WHEN value IS NULL THEN '{NOT_EVALUATED}' "
+            "WHEN (op = '>' AND value > bound) OR (op = '>=' AND value >= bound) "
+            "OR (op = '<' AND value < bound) OR (op = '<=' AND value <= bound) "
+            "OR (op = '=' AND value = bound) OR (op = '!=' AND value != bound) "
+            f"THEN '{PASS}' ELSE '{FAIL}' END")
 
 
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Metric values of all checks: one row per check, in the given order.
+    """Values and outcomes of all checks: one row per check.
 
     Columns: ``position`` (index in ``checks``), dataset, check_name,
-    check_type, column_name, value (double) and detail (the duplicate-row
-    count for duplicate checks, else null).
+    check_type, column_name, value (double), detail (the duplicate-row count
+    for duplicate checks, else null), rule, outcome, weight and target (the
+    referenced ``table.column`` of reference checks).
 
     Each dataset is scanned once. Its single aggregate is turned, by one
     projection, into fact rows: metric values, one row per repeated key
@@ -128,7 +148,8 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     key is found in its target; then per check, the value.
     """
     key_sets: dict[str, list[tuple[str, ...]]] = {}
-    simple: dict[str, list[tuple[str, Column, str]]] = {}
+    simple: dict[str, list[tuple[str, Column]]] = {}
+    how: dict[int, str] = {}
 
     def need(dataset: str, cols: tuple[str, ...]) -> None:
         sets = key_sets.setdefault(dataset, [])
@@ -138,7 +159,8 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     for i, check in enumerate(checks):
         metric = _simple_metric(check)
         if metric is not None:
-            simple.setdefault(check.dataset, []).append((f"_m{i}", metric[0], metric[1]))
+            simple.setdefault(check.dataset, []).append((f"_m{i}", metric[0]))
+            how[i] = metric[1]
         elif check.kind == DUPLICATE_COUNT:
             need(check.dataset, check.columns)
         elif check.kind == REFERENCE:
@@ -154,83 +176,60 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     key_type = ref_types.pop() if len(ref_types) == 1 else "string"
 
     datasets = list(dict.fromkeys([c.dataset for c in checks] + [c.references[0] for c in checks if c.references]))
-    def fact(pos: int, kind: str, key, rows, value) -> Column:
-        return F.struct(F.lit(pos).cast("int").alias("pos"), F.lit(kind).alias("kind"),
-                        key.cast(key_type).alias("key"), rows.cast("bigint").alias("rows"),
-                        value.cast("double").alias("value"))
-
-    none = F.lit(None)
     fact_frames = []
     for d in datasets:
         grouped, key_cols = _profile(tables[d], key_sets.get(d, []), simple.get(d, []))
         facts = []
-        whole = F.col("_gid") == _gid(key_cols, ())
         for i, check in enumerate(checks):
             if check.dataset == d and check.kind not in (DUPLICATE_COUNT, REFERENCE):
-                facts.append(F.when(whole, fact(i, "metric", none, none, F.col(f"_m{i}"))))
+                at = f"_gid = {_gid(key_cols, ())}"
+                facts.append(f"CASE WHEN {at} THEN {_fact(i, 'metric', 'NULL', 'NULL', f'_m{i}', key_type)} END")
             if check.dataset == d and check.kind == DUPLICATE_COUNT:
-                at = (F.col("_gid") == _gid(key_cols, check.columns)) & (F.col("_rows") > 1)
-                for c in check.columns:
-                    at = at & F.col(c).isNotNull()
-                facts.append(F.when(at, fact(i, "dup", none, F.col("_rows"), none)))
+                at = " AND ".join([f"_gid = {_gid(key_cols, check.columns)}", "_rows > 1"]
+                                  + [f"{_q(c)} IS NOT NULL" for c in check.columns])
+                facts.append(f"CASE WHEN {at} THEN {_fact(i, 'dup', 'NULL', '_rows', 'NULL', key_type)} END")
             if check.kind == REFERENCE:
                 for role, (ds, col) in (("src", (check.dataset, check.columns[0])), ("tgt", check.references)):
-                    if ds != d:
-                        continue
-                    at = (F.col("_gid") == _gid(key_cols, (col,))) & F.col(col).isNotNull()
-                    facts.append(F.when(at, fact(i, role, F.col(col), F.col("_rows"), none)))
-        if not facts:
-            continue
-        fact_frames.append(grouped.select(F.explode(F.array(*facts)).alias("f"))
-                           .where(F.col("f").isNotNull()).select("f.*"))
+                    if ds == d:
+                        at = f"_gid = {_gid(key_cols, (col,))} AND {_q(col)} IS NOT NULL"
+                        facts.append(f"CASE WHEN {at} THEN {_fact(i, role, _q(col), '_rows', 'NULL', key_type)} END")
+        if facts:
+            fact_frames.append(grouped.selectExpr(f"explode(array({', '.join(facts)})) AS f")
+                               .where("f IS NOT NULL").select("f.*"))
     all_facts = reduce(DataFrame.unionAll, fact_frames)
 
     per_key = all_facts.groupBy("pos", "key").agg(
-        F.max(F.when(F.col("kind") == "metric", F.col("value"))).alias("metric"),
-        F.count_if(F.col("kind") == "dup").alias("dup_values"),
-        F.sum(F.when(F.col("kind") == "dup", F.col("rows"))).alias("dup_rows"),
-        F.sum(F.when(F.col("kind") == "src", F.col("rows"))).alias("src_rows"),
-        F.bool_or(F.col("kind") == "tgt").alias("found"),
+        F.expr("max(CASE WHEN kind = 'metric' THEN value END) AS metric"),
+        F.expr("count_if(kind = 'dup') AS dup_values"),
+        F.expr("sum(CASE WHEN kind = 'dup' THEN rows END) AS dup_rows"),
+        F.expr("sum(CASE WHEN kind = 'src' THEN rows END) AS src_rows"),
+        F.expr("bool_or(kind = 'tgt') AS found"),
     )
     per_check = per_key.groupBy("pos").agg(
-        F.max("metric").alias("metric"),
-        F.sum("dup_values").alias("dup_values"),
-        F.sum("dup_rows").alias("dup_rows"),
-        F.sum(F.when(~F.col("found"), F.col("src_rows"))).alias("orphans"),
-    )
+        F.expr("max(metric) AS metric"), F.expr("sum(dup_values) AS dup_values"),
+        F.expr("sum(dup_rows) AS dup_rows"), F.expr("sum(CASE WHEN NOT found THEN src_rows END) AS orphans"),
+    ).withColumnRenamed("pos", "position")
 
     # The checks as a small literal table, so every check gets a row even
     # when no fact reached it (an empty table, no repeated value, no orphan).
     spark = next(iter(tables.values())).sparkSession
     meta = spark.createDataFrame(
-        [(i, c.dataset, c.name, c.kind, c.column, _combine(c)) for i, c in enumerate(checks)],
-        "position int, dataset string, check_name string, check_type string, column_name string, how string")
+        [(i, c.dataset, c.name, c.kind, c.column, how.get(i, "sum"), c.op, float(c.bound), c.rule, c.weight,
+          ".".join(c.references) if c.references else None) for i, c in enumerate(checks)],
+        "position int, dataset string, check_name string, check_type string, column_name string, how string, "
+        "op string, bound double, rule string, weight int, target string")
     # per_check holds at most one row per check, so broadcasting it is bounded.
-    joined = meta.join(F.broadcast(per_check.withColumnRenamed("pos", "position")), "position", "left")
-    kind = F.col("check_type")
-    value = (F.when(kind == DUPLICATE_COUNT, F.coalesce(F.col("dup_values"), F.lit(0)))
-             .when(kind == REFERENCE, F.coalesce(F.col("orphans"), F.lit(0)))
-             .when(F.col("how") == "sum", F.coalesce(F.col("metric"), F.lit(0)))
-             .otherwise(F.col("metric")))
-    detail = F.when(kind == DUPLICATE_COUNT, F.coalesce(F.col("dup_rows"), F.lit(0)))
-    return joined.select("position", "dataset", "check_name", "check_type", "column_name",
-                         value.cast("double").alias("value"), detail.cast("bigint").alias("detail"))
-
-
-def _combine(check: Check) -> str:
-    metric = _simple_metric(check)
-    return metric[1] if metric is not None else "sum"
-
-
-def with_outcomes(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add ``rule`` and ``outcome`` to :func:`evaluate` rows by position."""
-    rule = F.lit(None).cast("string")
-    outcome = F.lit(None).cast("string")
-    for i, check in enumerate(checks):
-        at = F.col("position") == i
-        rule = F.when(at, F.lit(check.rule)).otherwise(rule)
-        outcome = F.when(at, threshold_outcome(F.col("value"), check.op, check.bound)).otherwise(outcome)
-    return results.withColumn("rule", rule).withColumn("outcome", outcome)
+    joined = meta.join(F.broadcast(per_check), "position", "left")
+    return joined.selectExpr(
+        "position", "dataset", "check_name", "check_type", "column_name", f"CAST({_VALUE} AS DOUBLE) AS value",
+        f"CAST(CASE WHEN check_type = '{DUPLICATE_COUNT}' THEN coalesce(dup_rows, 0) END AS BIGINT) AS detail",
+        "op", "bound", "rule", "weight", "target",
+    ).selectExpr("*", f"{_OUTCOME} AS outcome").drop("op", "bound")
+
+
+def with_outcomes(results: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
+    """Results of :func:`evaluate` (which already carry ``rule`` and ``outcome``)."""
+    return results
 
 
 def failing_rows(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:

@@ -131,15 +131,9 @@ def check_reference(frames: Mapping[str, DataFrame], pairs=REFERENCE_PAIRS) -> D
     """Rows whose non-null key equals no target value, per reference pair."""
     checks = [Check(s, f"{s}.{sc} -> {t}.{tc}", C.REFERENCE, (sc,), references=(t, tc))
               for (s, sc), (t, tc) in pairs]
-    res = C.evaluate(frames, checks)
-    source = F.concat_ws(".", F.col("dataset"), F.col("column_name"))
-    target = F.lit(None).cast("string")
-    for i, (_, (t, tc)) in enumerate(pairs):
-        target = F.when(F.col("position") == i, F.lit(f"{t}.{tc}")).otherwise(target)
-    return res.select(
-        source.alias("source"), target.alias("target"),
-        F.col("value").cast("bigint").alias("missing_refs"),
-        _outcome_of(F.col("value")).alias("outcome"))
+    return C.evaluate(frames, checks).selectExpr(
+        "concat_ws('.', dataset, column_name) AS source", "target",
+        "CAST(value AS BIGINT) AS missing_refs", "outcome")
 
 
 def check_thresholds(frames: Mapping[str, DataFrame], tables: Sequence[str] = RETAIL_TABLES,
@@ -179,12 +173,13 @@ def stock_known_stores(stocks: DataFrame, stores: DataFrame) -> DataFrame:
     return C.passing_rows({"bike_stocks": stocks, "bike_stores": stores}, check)
 
 
-# User-written failed-rows queries over the orders: every returned row is a failure.
+# User-written failed-rows queries over the orders: every returned row is a
+# failure. Datasets are referenced as {name} and bound when the query runs.
 FAILED_ROWS_QUERIES = (
     ("shipped ahead of required",
-     "SELECT order_id AS failed_orders FROM bike_orders WHERE shipped_date < required_date"),
+     "SELECT order_id AS failed_orders FROM {bike_orders} WHERE shipped_date < required_date"),
     ("shipped late",
-     "SELECT order_id AS failed_orders FROM bike_orders WHERE shipped_date > required_date"),
+     "SELECT order_id AS failed_orders FROM {bike_orders} WHERE shipped_date > required_date"),
 )
 
 
@@ -203,10 +198,8 @@ def check_failed_rows_query(spark: SparkSession, frames: Mapping[str, DataFrame]
 
 
 def _run_query(spark: SparkSession, frames: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Run user SQL with each dataset bound under its own name."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run user SQL with each ``{dataset}`` bound to its DataFrame (no views are left behind)."""
+    return spark.sql(sql, **frames)
 
 
 def check_failed_rows_condition(df: DataFrame, condition: str = "quantity <= 0") -> DataFrame:

@@ -61,14 +61,9 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], as_of:
     """All checks evaluated together: one row per check, in suite order.
 
     Columns: position, dataset, check_name, check_type, column_name, value,
-    detail, rule, outcome, weight, scanned_at.
+    detail, rule, weight, target, outcome, scanned_at.
     """
-    weight = F.lit(None).cast("int")
-    for i, check in enumerate(checks):
-        weight = F.when(F.col("position") == i, F.lit(check.weight)).otherwise(weight)
-    results = C.with_outcomes(C.evaluate(tables, checks), checks)
-    return results.withColumn("weight", weight).withColumn(
-        "scanned_at", ntz_literal(as_of))
+    return C.evaluate(tables, checks).withColumn("scanned_at", ntz_literal(as_of))
 
 
 def quality_scan(tables: Mapping[str, DataFrame], as_of: dt.datetime,

@@ -93,6 +93,6 @@ def upsert_handler(spark: SparkSession, products: DataFrame, mart_path: str, buc
                   .withColumn("applied_batch", F.lit(epoch).cast("bigint"))
                   .withColumn("bucket", bucket_of(F.col("product_id"), buckets))
                   .checkpoint())
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(mart_path))
     return handle

@@ -10,11 +10,11 @@ checkpoint folder, so repeated runs never see each other's output.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcheck.functions.dates import ntz_literal
 from shelfcheck.functions.slugs import check_slug
 from shelfcheck.operators.hierarchy import management_chain
 from shelfcheck.plans import export as X
@@ -179,16 +179,17 @@ def run_quality_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
                      wh: CAT.Warehouse | None = None, sample_root: str | None = None) -> DataFrame:
     """Scan, record the results, and write samples of the failing checks.
 
-    The scan's 14 result rows are written to ``quality.scan_results``; only
+    The scan's 14 result rows are written to ``quality.scan_results`` with a
+    fresh ``scan_id``; only
     the names of failing checks reach the driver, to pick which samples to
     write. Returns the recorded results of this scan.
     """
     wh = wh or CAT.Warehouse.isolated(spark, "quality_scan")
     frames = _suite_tables(spark, tables_dir)
-    results = S.run_checks(frames, S.RETAIL_SUITE, as_of)
+    scan_id = uuid.uuid4().hex
+    results = S.run_checks(frames, S.RETAIL_SUITE, as_of).withColumn("scan_id", F.lit(scan_id))
     wh.append(results, CAT.QUALITY, "scan_results")
-    scanned = (wh.table(CAT.QUALITY, "scan_results")
-               .where(F.col("scanned_at") == ntz_literal(as_of)))
+    scanned = wh.table(CAT.QUALITY, "scan_results").where(F.col("scan_id") == scan_id)
     failing = {r.check_name for r in scanned.where(F.col("outcome") == "fail").select("check_name").collect()}
     write_failed_samples(spark, frames, failing, as_of, sample_root or f"{wh.root}/samples")
     return scanned

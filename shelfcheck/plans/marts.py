@@ -190,7 +190,8 @@ GROUP BY o.store_id
 """
 
 LINE_AMOUNT_SQL = """
-SELECT order_id, order_item_id, quantity, list_price, list_price * quantity AS line_amount
+SELECT order_id, order_item_id, quantity, list_price,
+       CAST(list_price * quantity AS DECIMAL(29, 2)) AS line_amount
 FROM bike_order_items
 """
 

@@ -43,38 +43,46 @@ def _retail(spark: SparkSession, tables_dir: str, names=RETAIL_TABLES) -> dict[s
 # Marts and joins ------------------------------------------------------------
 
 def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and revenue per catalogue product, highest revenue first."""
     t = _retail(spark, tables_dir, ("bike_order_items", "bike_products"))
     return M.product_popularity(t["bike_order_items"], t["bike_products"])
 
 
 def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, mean order value, and order and customer counts per store."""
     t = _retail(spark, tables_dir, ("bike_orders", "bike_order_items"))
     return M.sales_summary(t["bike_orders"], t["bike_order_items"])
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k products with the highest revenue, ranked 1..k."""
     return M.top_products_by_revenue(product_popularity(spark, tables_dir), k)
 
 
 def store_customer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: exact distinct orders and customers, and revenue."""
     t = _retail(spark, tables_dir, ("bike_orders", "bike_order_items"))
     return M.store_customer_reach(t["bike_orders"], t["bike_order_items"])
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: order rows and an estimate (1% standard error) of distinct customers."""
     return M.approx_distinct_customers_by_store(read_table(spark, tables_dir, "bike_orders"))
 
 
 def line_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order line with its amount, unit price times quantity."""
     return M.line_amounts(read_table(spark, tables_dir, "bike_order_items"))
 
 
 def product_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines joined to their catalogue products."""
     t = _retail(spark, tables_dir, ("bike_order_items", "bike_products"))
     return M.product_sales_lines(t["bike_order_items"], t["bike_products"])
 
 
 def orders_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders joined to their lines, keeping orders without lines."""
     t = _retail(spark, tables_dir, ("bike_orders", "bike_order_items"))
     return M.orders_with_lines(t["bike_orders"], t["bike_order_items"])
 
@@ -82,90 +90,111 @@ def orders_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Checks -----------------------------------------------------------------------
 
 def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per typed retail table; an empty table fails."""
     return Q.check_row_count(_retail(spark, tables_dir))
 
 
 def check_missing_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count of every column of every typed retail table."""
     return Q.check_missing_count(_retail(spark, tables_dir))
 
 
 def check_duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated values of the key columns of each retail table."""
     return Q.check_duplicate_count(_retail(spark, tables_dir))
 
 
 def check_invalid_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null emails off the suite's email format, per contact table."""
     return Q.check_invalid_email(_retail(spark, tables_dir, Q.CONTACT_TABLES))
 
 
 def check_invalid_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null phone numbers off the suite's phone format, per contact table."""
     return Q.check_invalid_phone(_retail(spark, tables_dir, Q.CONTACT_TABLES))
 
 
 def check_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum of quantity and price columns against a lower bound of zero."""
     return Q.check_min(_retail(spark, tables_dir, ("bike_stocks", "bike_order_items", "bike_products")))
 
 
 def check_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose key is missing from the referenced table, per reference."""
     return Q.check_reference(_retail(spark, tables_dir))
 
 
 def check_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-count, missing-count and minimum metrics turned into outcomes."""
     return Q.check_thresholds(_retail(spark, tables_dir))
 
 
 def check_row_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows split into those whose product is known and those whose is not."""
     return Q.check_row_split(_retail(spark, tables_dir, ("bike_stocks", "bike_products")))
 
 
 def check_failed_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders returned by the failed-row queries, tagged with the check."""
     return Q.check_failed_rows_query(spark, _retail(spark, tables_dir, ("bike_orders",)))
 
 
 def check_failed_rows_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with a quantity of zero or less."""
     return Q.check_failed_rows_condition(read_table(spark, tables_dir, "bike_order_items"))
 
 
 def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the newest order date and run-log time against one day."""
     frames = {"bike_orders": read_table(spark, tables_dir, "bike_orders"),
               "run_log": read_table(spark, tables_dir, "run_log")}
     return Q.check_freshness(frames)
 
 
 def customers_metric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All counts and validity metrics of the customers table in one pass."""
     return Q.customers_metric_profile(read_table(spark, tables_dir, "bike_customers"))
 
 
 def brand_name_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand names held by more than one row."""
     return Q.brand_name_frequency(read_table(spark, tables_dir, "bike_brands"))
 
 
 def orders_shipped_after_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders shipped after their required date, with the delay."""
     return Q.orders_shipped_after_required(read_table(spark, tables_dir, "bike_orders"))
 
 
 def customers_without_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with neither phone nor email."""
     return Q.customers_without_contact(read_table(spark, tables_dir, "bike_customers"))
 
 
 def email_format_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer email flagged valid or not."""
     return Q.email_format_flags(read_table(spark, tables_dir, "bike_customers"))
 
 
 def phone_format_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer phone number flagged valid or not."""
     return Q.phone_format_flags(read_table(spark, tables_dir, "bike_customers"))
 
 
 def stock_orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows whose product is missing from the catalogue."""
     t = _retail(spark, tables_dir, ("bike_stocks", "bike_products"))
     return Q.stock_orphan_products(t["bike_stocks"], t["bike_products"])
 
 
 def stock_known_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows whose store exists, each once."""
     t = _retail(spark, tables_dir, ("bike_stocks", "bike_stores"))
     return Q.stock_known_stores(t["bike_stocks"], t["bike_stores"])
 
 
 def staff_management_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every staff member: levels to the top manager, the top, and broken chains."""
     return management_chain(read_table(spark, tables_dir, "bike_staffs"))
 
 
@@ -208,11 +237,13 @@ def write_failed_samples(spark: SparkSession, frames, failing: set[str], as_of:
 
 
 def quality_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 14-check retail suite: one result row per check; failing checks' samples are written."""
     scanned = run_quality_scan(spark, tables_dir)
     return scanned.orderBy("position").select(*S.SCAN_RESULT_COLUMNS)
 
 
 def check_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared attributes of each suite check."""
     scanned = S.run_checks(_suite_tables(spark, tables_dir), S.RETAIL_SUITE, DEFAULT_AS_OF)
     return (S.attach_attributes(scanned.select("position", "dataset", "check_name", "weight"))
             .orderBy("position")
@@ -220,10 +251,12 @@ def check_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts of the retail suite and whether every check passed."""
     return S.scan_summary(S.quality_scan(_suite_tables(spark, tables_dir), DEFAULT_AS_OF))
 
 
 def failed_row_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 100 customers failing the phone check, stamped with check and time."""
     frames = _suite_tables(spark, tables_dir)
     check = next(c for c in S.RETAIL_SUITE if c.name == "customer phone present")
     return S.failed_row_sample(frames, check, DEFAULT_AS_OF)
@@ -241,6 +274,7 @@ def failed_rows_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_url_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each suite result with its dataset's URL from the latest metadata export."""
     results = S.quality_scan(_suite_tables(spark, tables_dir), DEFAULT_AS_OF)
     return R.check_url_lookup(results, read_table(spark, tables_dir, "dq_dataset_pages"))
 
@@ -257,6 +291,7 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales summary rebuilt twice into staging; the table's contents afterwards."""
     wh = CAT.Warehouse.isolated(spark, "materialize_table")
     t = _retail(spark, tables_dir, ("bike_orders", "bike_order_items"))
     for _ in range(2):
@@ -265,11 +300,13 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both marts rebuilt into staging; rows written per table."""
     wh = CAT.Warehouse.isolated(spark, "staging_marts_build")
     return PB.staging_marts_build(wh, _retail(spark, tables_dir))
 
 
 def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged marts audited; one shared verdict for both."""
     wh = CAT.Warehouse.isolated(spark, "staging_gate")
     PB.staging_marts_build(wh, _retail(spark, tables_dir))
     passed, failed = PB.staging_gate(wh, DEFAULT_AS_OF)
@@ -277,6 +314,7 @@ def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage, audit, and publish both marts only on a pass; per production table."""
     wh = CAT.Warehouse.isolated(spark, "publish_marts")
     return PB.publish_marts(wh, _retail(spark, tables_dir), DEFAULT_AS_OF)
 
@@ -284,22 +322,26 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Landed CSV drops ---------------------------------------------------------------
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed customers files read as the quality scan reads them."""
     rows, _ = L.csv_scan_inferred(read_table(spark, tables_dir, "landed_files"), LD.SCAN_CUSTOMERS_SCHEMA)
     return rows
 
 
 def csv_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed orders files appended by position; rows of the files that converted."""
     wh = CAT.Warehouse.isolated(spark, "csv_bulk_load")
     rows, _ = LD.csv_bulk_load(wh, read_table(spark, tables_dir, "landed_files"))
     return rows
 
 
 def raw_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed drop loaded into the typed tables, whole or not at all; per file."""
     wh = CAT.Warehouse.isolated(spark, "raw_csv_load")
     return LD.raw_csv_load(wh, read_table(spark, tables_dir, "landed_files"))
 
 
 def parse_date_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order dates of landed orders lines parsed from any accepted format."""
     from shelfcheck.functions.dates import parse_date_auto as parse
     lines = L.landed_lines(L.files_of(read_table(spark, tables_dir, "landed_files"), "orders"))
     fields = L.split_fields(F.col("text"))
@@ -309,6 +351,7 @@ def parse_date_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_drop_quality_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and order suite checks on each landed drop before loading."""
     return LD.landed_drop_quality_scan(read_table(spark, tables_dir, "landed_files"))
 
 
@@ -319,87 +362,107 @@ def _check_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_pages_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per check record per metadata export."""
     return _check_records(spark, tables_dir)
 
 
 def dataset_pages_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per dataset record per metadata export."""
     return P.records(read_table(spark, tables_dir, "dq_dataset_pages"))
 
 
 def dataset_source_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasource name and type of every dataset record."""
     return R.dataset_source_fields(read_table(spark, tables_dir, "dq_dataset_pages"))
 
 
 def check_first_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, name and URL of each check record's first dataset."""
     return R.check_first_dataset(_check_records(spark, tables_dir))
 
 
 def check_result_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each check record's last result value unwrapped to text."""
     return R.check_result_value(_check_records(spark, tables_dir))
 
 
 def check_owner_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner display name and email of each check record."""
     return R.check_owner_fields(_check_records(spark, tables_dir))
 
 
 def attributes_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each check record's attributes spread into one column per key."""
     return R.attributes_to_columns(_check_records(spark, tables_dir))
 
 
 def stringify_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check record fields, nested ones included, as text cut to 500 characters."""
     return R.stringify_check_fields(_check_records(spark, tables_dir))
 
 
 def datasets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset records of every export as an all-text report."""
     return R.datasets_report(read_table(spark, tables_dir, "dq_dataset_pages"))
 
 
 def checks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check records of every export as an all-text report with attribute columns."""
     return R.checks_report(read_table(spark, tables_dir, "dq_check_pages"))
 
 
 def export_snapshot_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot time and page count of every metadata export."""
     return R.export_snapshot_times(read_table(spark, tables_dir, "dq_dataset_pages"),
                                    read_table(spark, tables_dir, "dq_check_pages"))
 
 
 def dataset_health_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export and dataset: checks counted by status."""
     return R.dataset_health_by_export(_check_records(spark, tables_dir))
 
 
 def dataset_links_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs of the retail datasets from each workspace's latest export."""
     return R.dataset_links_export(read_table(spark, tables_dir, "dq_dataset_pages"))
 
 
 def check_name_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample-folder identifiers of the checks of each workspace's latest export."""
     return R.check_name_slugs(read_table(spark, tables_dir, "dq_check_pages"))
 
 
 def check_name_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check name and table recovered from each check identifier."""
     return R.check_name_restore(check_name_slug(spark, tables_dir))
 
 
 def check_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each check's status changes across exports."""
     return H.check_status_history(read_table(spark, tables_dir, "dq_check_pages"))
 
 
 def check_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check result values unusual against the check's own history."""
     return H.check_value_anomalies(read_table(spark, tables_dir, "dq_check_pages"))
 
 
 def report_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset-report snapshots appended export by export; the table afterwards."""
     wh = CAT.Warehouse.isolated(spark, "report_append")
     X.export_datasets(wh, read_table(spark, tables_dir, "dq_dataset_pages"))
     return X.report_rows(wh, X.DATASETS_REPORT)
 
 
 def report_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the checks report table as they grew, with first appearance."""
     wh = CAT.Warehouse.isolated(spark, "report_schema_evolution")
     _, growth = X.export_checks(wh, read_table(spark, tables_dir, "dq_check_pages"))
     return spark.createDataFrame(growth, "column_name string, ordinal int, first_record_created string")
 
 
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export appended to both report tables; one row per report and export."""
     wh = CAT.Warehouse.isolated(spark, "report_export")
     return X.report_export(wh, read_table(spark, tables_dir, "dq_dataset_pages"),
                            read_table(spark, tables_dir, "dq_check_pages"))
@@ -408,10 +471,12 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Run log -------------------------------------------------------------------------
 
 def latest_asset_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's latest materialization in storage order."""
     return RL.latest_asset_event(read_table(spark, tables_dir, "run_log"))
 
 
 def scan_outcomes_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each suite check's outcome per scan run, recovered from log lines."""
     return RL.scan_outcomes_from_logs(read_table(spark, tables_dir, "run_log"))
 
 
@@ -425,6 +490,7 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str, max_files: int |
 
 
 def staging_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One production run request per staging materialization, read as a stream."""
     from shelfcheck.streaming import sensor
     from shelfcheck.streaming.common import run_available
     wh = CAT.Warehouse.isolated(spark, "staging_sensor")
@@ -434,6 +500,7 @@ def staging_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-run suite check outcomes maintained from the run log read as a stream."""
     from shelfcheck.streaming import outcomes
     from shelfcheck.streaming.common import run_available
     wh = CAT.Warehouse.isolated(spark, "check_outcome_stream")
@@ -443,6 +510,7 @@ def check_outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_popularity_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The popularity mart upserted while order lines stream in."""
     from shelfcheck.streaming import incremental
     from shelfcheck.streaming.common import run_available
     wh = CAT.Warehouse.isolated(spark, "product_popularity_incremental")
@@ -454,6 +522,7 @@ def product_popularity_incremental(spark: SparkSession, tables_dir: str) -> Data
 
 
 def landed_files_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines loaded into typed tables as they stream in; per file."""
     from shelfcheck.streaming import landing
     from shelfcheck.streaming.common import run_available
     wh = CAT.Warehouse.isolated(spark, "landed_files_stream_load")
@@ -466,8 +535,10 @@ def landed_files_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Added operational reports -----------------------------------------------------
 
 def landed_file_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: its drop date, when it landed, and whether it was late."""
     return LD.landed_file_latency(read_table(spark, tables_dir, "landed_files"))
 
 
 def orders_shipped_before_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose shipped date precedes their order date."""
     return Q.orders_shipped_before_ordered(read_table(spark, tables_dir, "bike_orders"))

@@ -5,9 +5,10 @@ Design notes for large inputs:
 * Order lines are aggregated per order or per product *before* they meet
   another table. Partial aggregation runs map-side, so a hot product or a
   busy store never sends all of its lines to one task.
-* An order row present k times meets its lines k times in the reference
-  semantics; joining raw order rows to per-order line totals reproduces that
-  exactly (each row carries the total once), so no line-level join is needed.
+* In the sales summary an order row present k times meets its lines k
+  times, as a row-level left join would have it; joining raw order rows to
+  per-order line totals reproduces that exactly (each row carries the total
+  once), so no line-level join is needed.
 * Joins are left to adaptive execution: a side is broadcast only when its
   measured size is under the broadcast threshold.
 """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcheck.session import new_run_folder
-from shelfcheck.tables import RETAIL_SCHEMAS
+from shelfcheck.tables import LOOKUP_SCHEMAS, RETAIL_SCHEMAS
 
 RAW, STAGING, PROD, QUALITY, REPORT = "raw", "staging", "prod", "quality", "report"
 
@@ -74,10 +74,11 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({cols}) USING parquet")
 
     def create_typed_tables(self, names=None) -> list[str]:
-        """The typed retail tables in ``raw``, created where absent."""
+        """Typed tables in ``raw`` (retail or lookup), created where absent."""
+        schemas = {**RETAIL_SCHEMAS, **LOOKUP_SCHEMAS}
         names = list(RETAIL_SCHEMAS) if names is None else list(names)
         for t in names:
-            self.create(RAW, t, RETAIL_SCHEMAS[t])
+            self.create(RAW, t, schemas[t])
         return names
 
     def register(self, namespace: str, table: str, path: str) -> None:

@@ -84,6 +84,20 @@ RETAIL_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Lookup tables the warehouse can hold beside the retail tables; no landed
+# drop fills them.
+LOOKUP_SCHEMAS: dict[str, T.StructType] = {
+    "retail_country_codes": T.StructType([
+        T.StructField("id", T.IntegerType()),
+        T.StructField("iso", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("nicename", T.StringType()),
+        T.StructField("iso3", T.StringType()),
+        T.StructField("numcode", T.IntegerType()),
+        T.StructField("phonecode", T.IntegerType()),
+    ]),
+}
+
 # The eight typed tables that the warehouse holds after loading.
 RETAIL_TABLES = (
     "bike_brands", "bike_stores", "bike_staffs", "bike_products",

@@ -123,3 +123,12 @@ def test_failed_rows_value(spark, sf001):
     row = failed_rows_value(items).first()
     assert row.value == items.where("quantity <= 0").count()
     assert row.outcome == ("pass" if row.value == 0 else "fail")
+
+
+def test_typed_tables_are_created_once(spark, wh):
+    wh.create_typed_tables()
+    wh.create_typed_tables(["retail_country_codes"])
+    assert wh.table(CAT.RAW, "bike_orders").columns[:2] == ["order_id", "customer_id"]
+    assert wh.table(CAT.RAW, "retail_country_codes").count() == 0
+    wh.create_typed_tables()
+    assert wh.table(CAT.RAW, "bike_orders").count() == 0

@@ -123,36 +123,51 @@ SCAN_CUSTOMERS_SCHEMA = T.StructType(
     + [T.StructField(f.name, T.StringType()) for f in RETAIL_SCHEMAS["bike_customers"].fields[1:]])
 
 # The suite checks a drop can be scanned for before loading: check name,
-# dataset, id column, and the per-row failure condition.
+# dataset, schema, id column, and the per-row failure condition.
 DROP_CHECKS = (
-    ("customer phone present", "customers", SCAN_CUSTOMERS_SCHEMA, "customer_id", "phone IS NULL"),
-    ("shipped ahead of required", "orders", SCAN_ORDERS_SCHEMA, "order_id", "shipped_date < required_date"),
+    ("customer phone present", "customers", SCAN_CUSTOMERS_SCHEMA, "customer_id",
+     lambda v: v["phone"].isNull()),
+    ("shipped ahead of required", "orders", SCAN_ORDERS_SCHEMA, "order_id",
+     lambda v: v["shipped_date"] < v["required_date"]),
 )
 
 
-def landed_drop_quality_scan(landed: DataFrame) -> DataFrame:
+def landed_drop_quality_scan(landed: DataFrame, checks=DROP_CHECKS) -> DataFrame:
     """Per drop and check: failing-row count and outcome, before loading.
 
-    A check whose file is absent or unreadable is not evaluated.
+    Files are read as the quality scan reads them. One pass over the landed
+    lines aggregates, per file, the header width, the widest data row,
+    whether a non-null id fails to convert, and each check's failing rows.
+    A file is unreadable when a row is wider than its header or an id does
+    not convert; a check whose file is absent or unreadable is not evaluated.
     """
-    lines = L.landed_lines(landed)
-    drops = lines.select("drop_folder").distinct()
-    parts = []
-    for name, dataset, schema, id_col, condition in DROP_CHECKS:
-        good, verdicts = L.scan_read(landed, dataset, schema, id_col)
-        files = (lines.where(F.col("dataset") == dataset).select("drop_folder", "file_name").distinct()
-                 .join(verdicts.select("file_name", "file_ok"), "file_name", "left")
-                 .withColumn("file_ok", F.coalesce("file_ok", F.lit(True))))
-        counts = good.groupBy("file_name").agg(F.count_if(F.expr(condition)).alias("failing"))
-        per_drop = files.join(counts, "file_name", "left").select(
-            "drop_folder",
-            F.when(F.col("file_ok"), F.coalesce("failing", F.lit(0))).cast("bigint").alias("value"))
-        parts.append(drops.join(per_drop, "drop_folder", "left").select(
-            "drop_folder", F.lit(name).alias("check_name"), "value"))
-    out = parts[0].unionAll(parts[1])
+    width = max(len(schema.fields) for _, _, schema, _, _ in checks)
+    lines = L.with_texts(L.with_fields(L.landed_lines(landed)), width, L.SCAN)
+    data = F.col("line_no") > 1
+    aggs = [F.max(F.when(F.col("line_no") == 1, F.size("_f"))).alias("header_fields"),
+            F.max(F.when(data, F.size("_f"))).alias("widest")]
+    for k, (_, dataset, schema, id_col, condition) in enumerate(checks):
+        values, _ = L.field_values(schema)
+        by_name = dict(zip(schema.fieldNames(), values))
+        _, id_ok = L.convert(F.col(f"_t{schema.fieldNames().index(id_col)}"), schema[id_col].dataType)
+        mine = data & (F.col("dataset") == dataset)
+        aggs += [F.count_if(mine & condition(by_name)).alias(f"failing_{k}"),
+                 F.bool_or(mine & ~id_ok).alias(f"bad_id_{k}")]
+    files = lines.groupBy("drop_folder", "dataset").agg(*aggs)
+    # Every file row fans out to one row per check, carrying a value only for
+    # its own dataset; grouping by drop and check then gives each drop every
+    # check, with null where the drop has no readable file for it.
+    per_check = []
+    for k, (name, dataset, schema, _, _) in enumerate(checks):
+        readable = (F.coalesce(F.col("widest") <= F.coalesce("header_fields", F.lit(len(schema.fields))), F.lit(True))
+                    & ~F.coalesce(F.col(f"bad_id_{k}"), F.lit(False)))
+        value = F.when((F.col("dataset") == dataset) & readable, F.col(f"failing_{k}")).cast("bigint")
+        per_check.append(F.struct(F.lit(name).alias("check_name"), value.alias("value")))
     outcome = (F.when(F.col("value").isNull(), F.lit(NOT_EVALUATED))
                .when(F.col("value") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
-    return out.withColumn("outcome", outcome)
+    return (files.select("drop_folder", F.explode(F.array(*per_check)).alias("c"))
+            .groupBy("drop_folder", "c.check_name").agg(F.max("c.value").alias("value"))
+            .select("drop_folder", "check_name", "value", outcome.alias("outcome")))
 
 
 def landed_file_latency(landed: DataFrame, allowed: int = 24) -> DataFrame:

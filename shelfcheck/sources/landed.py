@@ -137,12 +137,6 @@ def typed_rows(lines: DataFrame, schema: T.StructType, nulls: str = LOAD,
     return data.select(*keep, *values, row_ok.alias("row_ok"))
 
 
-def header_widths(lines: DataFrame) -> DataFrame:
-    """Number of header fields per file (one row per file)."""
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name", F.size(split_fields(F.col("text"))).alias("header_fields"))
-
-
 def file_verdicts(rows: DataFrame) -> DataFrame:
     """Per file: data rows and whether every row converted."""
     return rows.groupBy("file_name").agg(
@@ -159,14 +153,24 @@ def scan_read(landed: DataFrame, dataset: str, schema: T.StructType, id_column:
 
     Null spellings are the scan's; a file is unreadable when a row has more
     fields than its header or a non-null ``id_column`` that is not an
-    integer. Returns (rows of readable files, per-file verdicts).
+    integer. One aggregation per file judges it (header width, widest row,
+    id failures); the rows of readable files are then selected by file
+    name. Returns (rows of readable files, per-file verdicts).
     """
-    lines = landed_lines(files_of(landed, dataset))
-    widths = header_widths(lines)
-    rows = typed_rows(lines.join(widths, "file_name", "left"), schema, SCAN, strict=[id_column],
-                      max_fields=F.coalesce(F.col("header_fields"), F.lit(len(schema.fields))))
-    verdicts = file_verdicts(rows)
-    good = rows.join(verdicts.where("file_ok").select("file_name"), "file_name", "left_semi")
+    lines = with_texts(with_fields(landed_lines(files_of(landed, dataset))), len(schema.fields), SCAN)
+    data = F.col("line_no") > 1
+    _, id_ok = convert(F.col(f"_t{schema.fieldNames().index(id_column)}"), schema[id_column].dataType)
+    verdicts = lines.groupBy("file_name").agg(
+        F.count_if(data).alias("data_rows"),
+        F.max(F.when(F.col("line_no") == 1, F.size("_f"))).alias("header_fields"),
+        F.max(F.when(data, F.size("_f"))).alias("widest"),
+        F.bool_or(data & ~id_ok).alias("bad_id"),
+    ).withColumn("file_ok", F.coalesce(F.col("widest") <= F.coalesce("header_fields", F.lit(len(schema.fields))),
+                                       F.lit(True)) & ~F.coalesce(F.col("bad_id"), F.lit(False)))
+    values, _ = field_values(schema)
+    readable = verdicts.where("file_ok").select("file_name")
+    good = lines.where(data).join(readable, "file_name", "left_semi").select(
+        "file_name", "drop_folder", "dataset", "line_no", "landed_at", *values)
     return good, verdicts
 
 

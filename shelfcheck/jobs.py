@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.slugs import check_slug
@@ -209,17 +209,20 @@ def run_quality_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     """Scan, record the results, and write samples of the failing checks.
 
     The scan's 14 result rows are written to ``quality.scan_results`` with a
-    fresh ``scan_id``; only
-    the names of failing checks reach the driver, to pick which samples to
-    write. Returns the recorded results of this scan.
+    fresh ``scan_id``. The names of failing checks are observed during that
+    write (they alone reach the driver) to pick which samples to write.
+    Returns the recorded results of this scan.
     """
     wh = wh or CAT.Warehouse.isolated(spark, "quality_scan")
     frames = _suite_tables(spark, tables_dir)
     scan_id = uuid.uuid4().hex
-    results = S.run_checks(frames, S.RETAIL_SUITE, as_of).withColumn("scan_id", F.lit(scan_id))
+    failed = Observation(f"failed_checks_{scan_id}")
+    results = (S.run_checks(frames, S.RETAIL_SUITE, as_of).withColumn("scan_id", F.lit(scan_id))
+               .observe(failed, F.collect_set(F.when(F.col("outcome") == "fail", F.col("check_name")))
+                        .alias("names")))
     wh.append(results, CAT.QUALITY, "scan_results")
     scanned = wh.table(CAT.QUALITY, "scan_results").where(F.col("scan_id") == scan_id)
-    failing = {r.check_name for r in scanned.where(F.col("outcome") == "fail").select("check_name").collect()}
+    failing = set(failed.get["names"])
     write_failed_samples(spark, frames, failing, as_of, sample_root or f"{wh.root}/samples")
     return scanned
 

@@ -82,3 +82,15 @@ def test_incremental_popularity_equals_batch_mart(spark, sf001, tmp_path, wh):
     expected = marts.product_popularity(spark.read.parquet(f"{sf001}/bike_order_items.parquet"), products)
     assert got.count() == got.select("product_id").distinct().count()
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_outcome_stream_survives_restart(spark, sf001, tmp_path, wh):
+    files = split_table(f"{sf001}/run_log.parquet", tmp_path, 6)
+    inbox = tmp_path / "inbox"
+    schema = spark.read.parquet(f"{sf001}/run_log.parquet").schema
+    checkpoint = str(tmp_path / "ck")
+    for upto in (2, 6):
+        _stage(files, inbox, upto)
+        run_available(read_stream(spark, str(inbox), schema, 1), outcomes.fact_handler(wh), checkpoint)
+    expected = runlog.scan_outcomes_from_logs(spark.read.parquet(f"{sf001}/run_log.parquet"))
+    assert_same_rows(spark_rows(outcomes.current_outcomes(wh)), spark_rows(expected))

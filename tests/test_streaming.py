@@ -94,3 +94,23 @@ def test_outcome_stream_survives_restart(spark, sf001, tmp_path, wh):
         run_available(read_stream(spark, str(inbox), schema, 1), outcomes.fact_handler(wh), checkpoint)
     expected = runlog.scan_outcomes_from_logs(spark.read.parquet(f"{sf001}/run_log.parquet"))
     assert_same_rows(spark_rows(outcomes.current_outcomes(wh)), spark_rows(expected))
+
+
+def test_landed_stream_across_restart_equals_batch_load(spark, sf001, tmp_path, wh):
+    from shelfcheck.plans.loading import raw_csv_load
+    from shelfcheck.sources.catalog import RAW
+    from shelfcheck.streaming import landing
+
+    files = split_table(f"{sf001}/landed_files.parquet", tmp_path, 4)
+    inbox = tmp_path / "inbox"
+    schema = spark.read.parquet(f"{sf001}/landed_files.parquet").schema
+    checkpoint = str(tmp_path / "ck")
+    for upto in (2, 4):
+        _stage(files, inbox, upto)
+        run_available(read_stream(spark, str(inbox), schema, 1), landing.buffer_handler(wh), checkpoint)
+    landing.commit_ready(wh, None)
+    batch_wh = Warehouse(spark, str(tmp_path / "batch"), suffix=wh.suffix + "b")
+    expected = raw_csv_load(batch_wh, spark.read.parquet(f"{sf001}/landed_files.parquet"))
+    assert_same_rows(spark_rows(landing.load_report(wh)), spark_rows(expected))
+    for table in ("bike_orders", "bike_customers", "bike_order_items"):
+        assert_same_rows(spark_rows(wh.table(RAW, table)), spark_rows(batch_wh.table(RAW, table)))

@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck.llm import repeats
+from shelfcheck.llm import counts, exact, packing, repeats, simhash
 from shelfcheck.tables import read_table
 
 
+def vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left in each document once passages of 50 words that an earlier document holds are removed."""
     found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), window=50)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document: 3-word shingles, 3 differing bits at most."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, max_bits=3)
+    return found.select("doc_id", "fingerprint", "component_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), vocabulary(), capacity=1024, end_id=2)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays for each text, and the size of its group."""
+    return exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than 512 tokens."""
+    return counts.token_counts(read_table(spark, tables_dir, "documents"), vocabulary(), limit=512)

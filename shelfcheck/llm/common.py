@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.session import new_run_folder
@@ -37,3 +37,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
 def ordinal(column: str = "doc_id"):
     """The id that orders documents; a null id comes last."""
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))
+
+
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    The optimiser moves plain projections into the expressions that use them;
+    inside a lambda they would be computed again for every element. What a
+    generator returns stays as it is.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

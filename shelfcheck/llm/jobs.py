@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcheck.llm import counts, exact, packing, repeats, simhash
+from shelfcheck.llm import counts, decontaminate, exact, language, lines, packing, repeats, simhash, toxicity, webpages
 from shelfcheck.tables import read_table
 
 
@@ -40,3 +41,42 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is longer than 512 tokens."""
     return counts.token_counts(read_table(spark, tables_dir, "documents"), vocabulary(), limit=512)
+
+
+def _share(parts: int):
+    """The part of its corpus that a document's id falls in, of ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from the four fifths that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    network = language.fit(docs.where(_share(5) != 0).select("text", "lang"))
+    return language.identify(docs, network).select("doc_id", (_share(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labelled documents outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(_share(3) != 1).select("doc_id", "toxic")
+    field = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    return toxicity.score_toxicity(docs, field).select(
+        "doc_id", (_share(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return webpages.main_text(read_table(spark, tables_dir, "pages"))
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of each document without runs of lines that an earlier document holds."""
+    found = lines.remove_repeated_lines(read_table(spark, tables_dir, "documents"), min_lines=2)
+    return found.select("row.doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items whose passages each document holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.label_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("row.doc_id", (F.size("items") > 0).alias("contaminated"), "items")

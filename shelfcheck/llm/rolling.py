@@ -52,13 +52,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
-    up, down = powers.get(len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return (sums[ends] - sums[starts]) * down[starts]
-
-
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of the words of a byte array."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
@@ -67,14 +60,22 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def byte_runs(data: np.ndarray, starts: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the byte runs that begin at ``starts``, for each array of ends."""
+    up, down = _POWERS[0].get(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
+    before, divide = sums[starts], down[starts]
+    return [mix((sums[e] - before) * divide + (e - starts).astype(np.uint64)) for e in ends]
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word of a text."""
     data = np.frombuffer(text, dtype=np.uint8)
     starts, ends = word_bounds(data)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    h = _runs(_BYTE[data], starts, ends, _POWERS[0])
-    return mix(h + (ends - starts).astype(np.uint64))
+    return byte_runs(data, starts, [ends])[0]
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -82,5 +83,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    starts = np.arange(n)
-    return mix(_runs(words, starts, starts + size, _POWERS[1]))
+    up, down = _POWERS[1].get(len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n])

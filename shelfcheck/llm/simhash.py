@@ -68,37 +68,36 @@ def posting_masks(max_bits: int) -> list[int]:
     return masks
 
 
-def _tree(fps: np.ndarray, docs: np.ndarray, max_bits: int):
-    """Links that connect what is connected in one posting list, one per document at most."""
-    left = np.arange(len(fps))
+def _tree(left: np.ndarray, max_bits: int):
+    """Links that connect what is connected in one posting list, one per fingerprint at most."""
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            differing = fps[left] ^ fps[at]
+            differing = left ^ at
             shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
             near = shared >= 8 - max_bits
             near[near] = np.bitwise_count(differing[near]) <= max_bits
             for other in left[near]:
-                yield docs[at], docs[other]
+                yield at, other
             queue.extend(left[near])
             left = left[~near]
 
 
 def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between documents whose distinct fingerprints differ in ``max_bits`` bits or fewer.
+    """Links (a, b) between fingerprints that differ in ``max_bits`` bits or fewer.
 
-    ``fps`` has one row per fingerprint: fp and doc. Each posting list gives a
-    spanning forest of its links, never all pairs.
+    ``fps`` has one row per fingerprint, fp. Each posting list gives a spanning
+    forest of its links, never all pairs.
     """
     keys = [F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(m - 2**64 if m >> 63 else m))
             for i, m in enumerate(posting_masks(max_bits))]
-    postings = fps.select(F.explode(F.array(*keys)).alias("key"), "fp", "doc")
+    postings = fps.select(F.explode(F.array(*keys)).alias("key"), "fp")
 
     def linked(batches):
         rest = None
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in ("key", "fp", "doc")])
+            rows = np.stack([batch.column(c).to_numpy() for c in ("key", "fp")])
             rows = rows if rest is None else np.concatenate([rest, rows], axis=1)
             if not rows.shape[1]:
                 continue
@@ -110,11 +109,11 @@ def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
 
     def found(rows, cuts):
         links = [link for i in np.flatnonzero(np.diff(cuts) > 1)
-                 for link in _tree(rows[1, cuts[i]:cuts[i + 1]].view(np.uint64), rows[2, cuts[i]:cuts[i + 1]], max_bits)]
+                 for link in _tree(rows[1, cuts[i]:cuts[i + 1]].view(np.uint64), max_bits)]
         a, b = zip(*links) if links else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(np.array(c, dtype=np.uint64).view(np.int64)) for c in (a, b)], names=["a", "b"])
 
-    return (postings.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long").distinct())
+    return postings.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
@@ -128,8 +127,20 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
     """
     every = staged(fingerprints(docs, width), "fingerprints")
     distinct = staged(every.groupBy("fp").agg(F.min("doc").alias("first")), "distinct")
-    roots = components(near_links(distinct.select("fp", F.col("first").alias("doc")), max_bits))
-    groups = distinct.join(roots, F.col("first") == F.col("node"), "left").select(
-        "fp", F.coalesce("root", "first").alias("component_id"))
+    roots = components(near_links(distinct.select("fp"), max_bits))
+    linked = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    groups = linked.join(linked.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fp", "component_id")
     return every.join(groups, "fp").select(
         "doc_id", "doc", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_firsts(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs`` that are the first of their near-duplicate group.
+
+    Groups are those of ``near_duplicates``. Of rows without an id, or with
+    the same one, all stay if that id is its group's first.
+    """
+    groups = near_duplicates(docs, width, max_bits)
+    later = groups.where("doc != component_id").select(F.col("doc").alias("later")).distinct()
+    return docs.join(later, ordinal() == F.col("later"), "left_anti")

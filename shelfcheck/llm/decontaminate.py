@@ -68,13 +68,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, share:
     return compared.where(passage).groupBy("doc", "tag").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def label_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with the benchmark items found in it (``items``, empty if none).
+def label_leaks(docs: DataFrame, benchmark: DataFrame, columns: str = "*", **limits) -> DataFrame:
+    """The rows of ``docs`` as ``row``, with the benchmark items found in them (``items``, empty if none).
+
+    ``columns`` names what ``row`` carries; leave out the text if it isn't needed.
 
     See ``find_leaks`` for what counts. Rows are matched by id and text, so
     null or repeated ids do no harm; a null text holds no item.
     """
-    rows = docs.select(F.struct("*").alias("row"), ordinal().alias("doc"), F.crc32("text").alias("tag"))
+    rows = docs.select(F.struct(columns).alias("row"), ordinal().alias("doc"), F.crc32("text").alias("tag"))
     leaks = find_leaks(docs, benchmark, **limits)
     none = F.array().cast(leaks.schema["items"].dataType)
     return rows.join(leaks, ["doc", "tag"], "left").select("row", F.coalesce("items", none).alias("items"))

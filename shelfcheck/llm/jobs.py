@@ -77,6 +77,6 @@ def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items whose passages each document holds."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = decontaminate.label_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    found = decontaminate.label_leaks(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), columns="doc_id")
     return found.select("row.doc_id", (F.size("items") > 0).alias("contaminated"), "items")

@@ -131,7 +131,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     yield h, np.full(len(h), doc), (zlib.crc32(text) << 31) + starts
         yield from _emit("h doc place", found())
 
-    windows = staged(docs.mapInArrow(extended, "h long, doc long, place long"), "windows")
+    windows = docs.mapInArrow(extended, "h long, doc long, place long")  # read twice: cheaper than keeping it
     firsts = (windows.groupBy("h").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first < last").select("h", "first"))
     return (windows.join(firsts, "h").where("first < doc")

@@ -21,7 +21,7 @@ from shelfcheck.llm.rolling import byte_runs
 
 #: Word beginnings, in bytes, whose hashes are features beside the whole word.
 BEGINNINGS = (4, 5, 7)
-BUCKETS = 1 << 17
+BUCKETS = 1 << 20
 #: Tokens that are judged together; chains are cut at these lengths.
 CHAIN = 64
 

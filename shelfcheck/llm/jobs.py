@@ -58,8 +58,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from labelled documents outside the held-out third."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(_share(3) != 1).select("doc_id", "toxic")
-    field = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    drawn = toxicity.draw(read_table(spark, tables_dir, "labels").where(_share(3) != 1), sample=3000)
+    field = toxicity.fit(docs.join(F.broadcast(drawn), "doc_id").select("text", "toxic"), sample=3000)
     return toxicity.score_toxicity(docs, field).select(
         "doc_id", (_share(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 

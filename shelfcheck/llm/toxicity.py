@@ -84,6 +84,26 @@ def chances(odds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.n
     return both / (1 + both), left, right
 
 
+def without_copies(documents: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[int]:
+    """Numbers of the documents that are no near copy of an earlier one.
+
+    Copies would make any of their rare words look typical. They are told by
+    the smallest hashes of their long words, three at a time.
+    """
+    seen, kept = set(), []
+    factors = np.arange(1, 24, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for i, (starts, ends, features) in enumerate(documents):
+        long = np.unique(features[ends - starts >= 8, 0]).astype(np.uint64) + np.uint64(1)
+        if len(long):
+            least = (long[:, None] * factors).min(axis=0)
+            bands = {(j, *least[j:j + 3].tolist()) for j in range(0, len(least), 3)}
+            if bands & seen:
+                continue
+            seen |= bands
+        kept.append(i)
+    return kept
+
+
 def label_tokens(documents: list[np.ndarray], toxic: np.ndarray, support: float = 0.01, odds: float = 20, least: int = 6) -> list[np.ndarray]:
     """Mark the tokens of toxic documents that hardly occur in clean ones.
 
@@ -103,7 +123,9 @@ def label_tokens(documents: list[np.ndarray], toxic: np.ndarray, support: float
 
 def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, batch: int = 256, rate: float = 0.3) -> Field:
     """Fit the field on documents marked toxic or not, by AdaGrad on the likelihood of the labelled tokens."""
-    documents = [tokenize(t)[2] for t in texts]
+    tokenized = [tokenize(t) for t in texts]
+    own = without_copies(tokenized)
+    documents, toxic = [tokenized[i][2] for i in own], toxic[own]
     labels = label_tokens(documents, toxic)
     chains, marks = [], []
     for features, own in zip(documents, labels):
@@ -161,6 +183,13 @@ def _calibrate(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(a), float(b)
 
 
+def draw(labels: DataFrame, sample: int = 3000) -> DataFrame:
+    """Ids of at most ``sample`` toxic and as many clean rows of ``labels`` (doc_id, toxic), by hash."""
+    rows = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct().withColumn("draw", F.xxhash64("doc_id"))
+    parts = [rows.where(kind).orderBy("draw", "doc_id").limit(sample) for kind in ("toxic > 0", "toxic <= 0")]
+    return parts[0].union(parts[1]).drop("draw")
+
+
 def fit(labelled: DataFrame, sample: int = 3000, longest: int = 20_000) -> Field | None:
     """Fit the field on at most ``sample`` toxic and as many clean rows of ``labelled`` (text, toxic).
 

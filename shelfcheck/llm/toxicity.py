@@ -130,10 +130,9 @@ def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, batch: int = 2
     chains, marks = [], []
     for features, own in zip(documents, labels):
         for at in range(0, len(features), CHAIN):
-            part = features[at:at + CHAIN]
-            if len(part) == CHAIN:
-                chains.append(part)
-                marks.append(own[at:at + CHAIN])
+            part = features[at:at + CHAIN]  # a shorter one is repeated to full length
+            chains.append(np.resize(part, (CHAIN, part.shape[1])))
+            marks.append(np.resize(own[at:at + CHAIN], CHAIN))
     field = Field(np.zeros(BUCKETS, np.float32), np.zeros((2, 2)), (0.0, 1.0))
     rng, squares, moved = np.random.default_rng(11), np.full(BUCKETS, 1e-4), np.full((2, 2), 1e-4)
     if chains:

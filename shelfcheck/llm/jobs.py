@@ -44,8 +44,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _share(parts: int):
-    """The part of its corpus that a document's id falls in, of ``parts``."""
-    return F.crc32(F.col("doc_id").cast("string")) % parts
+    """The part of its corpus that a document's id falls in, of ``parts``; -1 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from labelled documents outside the held-out third."""
     docs = read_table(spark, tables_dir, "documents")
     drawn = toxicity.draw(read_table(spark, tables_dir, "labels").where(_share(3) != 1), sample=3000)
-    field = toxicity.fit(docs.join(F.broadcast(drawn), "doc_id").select("text", "toxic"), sample=3000)
+    field = toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), sample=3000)
     return toxicity.score_toxicity(docs, field).select(
         "doc_id", (_share(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 

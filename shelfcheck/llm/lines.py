@@ -39,21 +39,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), ordinal().alias("doc"), F.col("text"),
                        F.coalesce(F.crc32("text"), F.lit(-1)).alias("tag"))
-    numbered = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
-    written = F.filter("lines", lambda x: F.length(F.trim(x.line)) > 0)
+    split = F.split(F.coalesce("text", F.lit("")), "\n")
+    is_written = lambda line: F.length(F.trim(line)) > 0
 
-    sequences = computed(rows.select("doc", "tag", numbered.alias("lines")), ranks=F.transform(written, lambda x: F.xxhash64(x.line)))
+    sequences = computed(rows.select("doc", "tag", split.alias("lines")), ranks=F.transform(F.filter("lines", is_written), lambda line: F.xxhash64(line)))
     suffixes = suffix_ranks(sequences.drop("lines"), min_lines).select("doc", "tag", F.posexplode("ranks").alias("at", "rank"))
     intervals = (suffixes.groupBy("rank").agg(F.min(F.struct("doc", "tag", "at")).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").select("rank", "first"))
     copies = (suffixes.join(intervals, "rank").where(F.struct("doc", "tag", "at") != F.col("first"))
               .groupBy("doc", "tag").agg(F.collect_set("at").alias("heads")))
 
-    joined = computed(rows.join(copies, ["doc", "tag"], "left"), lines=numbered)
-    joined = computed(joined, written=written)
-    removed = F.array_distinct(F.flatten(F.transform("heads", lambda at: F.slice("written", at + 1, min_lines))))
-    joined = computed(joined, removed=removed)
-    left = F.array_join(F.transform(F.array_except("lines", "removed"), lambda x: x.line), "\n")
+    # Places are kept apart from lines: sets of numbers are told apart by hash, however long the document is.
+    joined = computed(rows.join(copies, ["doc", "tag"], "left"), lines=split)
+    joined = computed(joined, written=F.filter(F.transform("lines", lambda line, at: F.when(is_written(line), at)), lambda at: at.isNotNull()))
+    joined = computed(joined, removed=F.array_distinct(F.flatten(F.transform("heads", lambda at: F.slice("written", at + 1, min_lines)))))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.array_join(F.transform(places, lambda at: F.get("lines", at)), "\n")
     return joined.select(
         "row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"),
         F.size("written").alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

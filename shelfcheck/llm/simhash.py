@@ -143,4 +143,4 @@ def keep_firsts(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame
     """
     groups = near_duplicates(docs, width, max_bits)
     later = groups.where("doc != component_id").select(F.col("doc").alias("later")).distinct()
-    return docs.join(later, ordinal() == F.col("later"), "left_anti")
+    return docs.join(later, ordinal() == later["later"], "left_anti")

@@ -66,6 +66,30 @@ def test_repeated_lines(docs):
     assert found[5].text is None and found[10].row.score == "clash"
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_repeated_lines_equal_brute_force(spark, min_lines):
+    source = random.Random(min_lines)
+    texts = ["\n".join(source.choices(["a", "b", "c", "d", "", "  "], k=source.randint(0, 12))) for _ in range(60)]
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        every = text.split("\n")
+        written = [i for i, line in enumerate(every) if line.strip()]
+        gone = set()
+        for k in range(len(written) - min_lines + 1):
+            run = tuple(every[i] for i in written[k:k + min_lines])
+            gone |= set(written[k:k + min_lines]) if run in seen else set()
+            seen.add(run)
+        expected[doc] = ("\n".join(line for i, line in enumerate(every) if i not in gone), len(gone))
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_lines)
+    assert {r.row.doc_id: (r.text, r.n_removed) for r in found.collect()} == expected
+
+
+def test_repeated_lines_of_a_very_long_document(spark):
+    text = "\n".join(f"line {i}" for i in range(60_000))
+    found = lines.remove_repeated_lines(spark.createDataFrame([(1, text), (2, text + "\nown")], "doc_id long, text string"))
+    assert {(r.row.doc_id, r.n_removed) for r in found.collect()} == {(1, 0), (2, 60_000)}
+
+
 def test_near_duplicates(docs, rows):
     found = simhash.near_duplicates(docs).collect()
     assert len(found) == len(rows)
@@ -144,3 +168,20 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "")], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in webpages.main_text(pages).collect()}
     assert found == {1: f"Fish & chips\n\n{words(9, 40)} more\n\n{words(10, 30)}", 2: "", 3: ""}
+
+
+@needs_vocabulary
+def test_empty_tables_give_empty_results(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    benchmark = spark.createDataFrame([(7, words(5, 30))], "item_id long, text string")
+    results = [
+        repeats.remove_repeats(none), exact.exact_duplicates(none), lines.remove_repeated_lines(none),
+        simhash.near_duplicates(none), simhash.keep_firsts(none), decontaminate.label_leaks(none, benchmark),
+        counts.token_counts(none, VOCABULARY), packing.pack(none, VOCABULARY), language.identify(none, None),
+        toxicity.score_toxicity(none, None), webpages.main_text(spark.createDataFrame([], "page_id long, url string, html string"))]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_an_empty_benchmark_marks_nothing(spark, docs):
+    found = decontaminate.label_leaks(docs, spark.createDataFrame([], "item_id long, text string"))
+    assert found.count() == docs.count() == found.where("size(items) = 0").count()

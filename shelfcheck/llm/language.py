@@ -114,15 +114,19 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64
 def fit(labelled: DataFrame, sample: int = 6000, longest: int = 1024) -> Network | None:
     """Fit the network on at most ``sample`` rows of ``labelled`` (text, lang).
 
-    Rows are drawn by hash; of each, one stretch of at most ``longest``
-    characters from anywhere in the text is read. Rows without text or language
-    are left out; without any row there is no network.
+    Rows are drawn by hash, equal ones once; of each, one stretch of at most
+    ``longest`` characters from anywhere in the text is read. The number of
+    rows sets how low a hash must be to take part, so that all tasks together
+    return about twice the sample, however many there are. Rows without text or
+    language are left out; without any row there is no network.
     """
+    labelled = labelled.where("text is not null and lang is not null")
+    share = min(1.0, 2 * sample / max(1, labelled.count()))
     draw = F.xxhash64("text", "lang")
     start = F.pmod(draw, F.greatest(F.length("text") - longest, F.lit(0)) + 1) + 1
-    rows = (labelled.where("text is not null and lang is not null").select(
+    rows = (labelled.where(draw <= min(2**63 - 1, int(share * 2**64) - 2**63)).select(
         draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(longest)).alias("text"), "lang")
-        .orderBy("draw", "text", "lang").limit(sample).collect())
+        .distinct().orderBy("draw", "text", "lang").limit(sample).collect())
     rows = [r for r in rows if _LETTER.search(r.text)]
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 

@@ -478,6 +478,21 @@ def latest_asset_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RL.latest_asset_event(read_table(spark, tables_dir, "run_log"))
 
 
+def scan_results_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend of every suite check over all recorded scans: change in value, scans failed in a row."""
+    return RL.scan_results_history(read_table(spark, tables_dir, "scan_results"))
+
+
+def mart_gate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded results of each staging audit, to trace why a publish was held back."""
+    return RL.mart_gate_results(read_table(spark, tables_dir, "run_log"), read_table(spark, tables_dir, "scan_results"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share orders, with how much more often than by chance."""
+    return M.products_bought_together(read_table(spark, tables_dir, "bike_order_items"))
+
+
 def scan_outcomes_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each suite check's outcome per scan run, recovered from log lines."""
     return RL.scan_outcomes_from_logs(read_table(spark, tables_dir, "run_log"))

@@ -140,6 +140,22 @@ def approx_distinct_customers_by_store(orders: DataFrame, relative_sd: float = 0
     )
 
 
+def products_bought_together(order_items: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance would have it (lift).
+
+    An order holds each of its products once, whatever the lines. Lines
+    without an order or a product make no pair.
+    """
+    held = order_items.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    single = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    orders = order_items.select(F.count_distinct("order_id")).scalar()
+    return (pairs.join(single.toDF("product_a", "orders_a"), "product_a").join(single.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 # Reference SQL (DuckDB dialect) stating what each mart returns, used to
 # test the DataFrame plans above on small tables.
 
@@ -206,3 +222,15 @@ ORDERS_WITH_LINES_SQL = """
 SELECT o.order_id, o.store_id, o.customer_id, oi.order_item_id, oi.product_id, oi.quantity, oi.list_price
 FROM bike_orders o LEFT JOIN bike_order_items oi ON o.order_id = oi.order_id
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM bike_order_items),
+single AS (SELECT product_id, count(order_id) AS orders FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM bike_order_items)
+           / (any_value(x.orders)::DOUBLE * any_value(y.orders)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.plans.suite import RETAIL_SUITE, SCAN_ASSET
@@ -68,8 +68,64 @@ def scan_outcomes_from_logs(run_log: DataFrame, check_names: Sequence[str] = SUI
                                F.coalesce("any_passed", F.lit(False))).alias("outcome")))
 
 
+def scan_results_history(results: DataFrame, asset: str = SCAN_ASSET) -> DataFrame:
+    """Each check's recorded results in time order: the change since the last value, and for how many scans it has failed.
+
+    Rows that share a result_id are copies and count once. Any outcome other
+    than a failure, also one not evaluated, ends a run of failures.
+    """
+    check = Window.partitionBy("dataset", "check_name").orderBy("scanned_at", "result_id")
+    so_far = check.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    failed = F.coalesce(F.col("outcome") == FAIL, F.lit(False))
+    counted = (results.where(F.col("asset_key") == asset).dropDuplicates(["result_id"])
+               .withColumn("previous_value", F.last("value", ignorenulls=True).over(check.rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("failures", F.count_if(failed).over(so_far)))
+    before = F.coalesce(F.max(F.when(~failed, F.col("failures"))).over(so_far), F.lit(0))
+    return counted.select(
+        "result_id", "run_id", "dataset", "check_name", "scanned_at", "value", "outcome", "previous_value",
+        (F.col("value") - F.col("previous_value")).alias("change"), (F.col("failures") - before).alias("failing_scans"))
+
+
+def mart_gate_results(run_log: DataFrame, results: DataFrame, gate: str = "staging_gate") -> DataFrame:
+    """The recorded results of every staging audit, and whether the audit held back its publish.
+
+    An audit passes only with results that all pass. One without results was
+    stopped by an error and gives one row that names just its run.
+    """
+    audits = run_log.where((F.col("asset_key") == gate) & F.col("run_id").isNotNull()).select("run_id").distinct()
+    own = results.where(F.col("asset_key") == gate).dropDuplicates(["result_id"]).drop("asset_key")
+    passed = F.bool_and(F.coalesce(F.col("outcome") == PASS, F.lit(False))).over(Window.partitionBy("run_id"))
+    return audits.join(own, "run_id", "left").select(
+        "run_id", "result_id", "dataset", "check_name", "value", "outcome", "scanned_at", (~passed).alias("publish_held"))
+
+
 # Reference SQL (DuckDB dialect).
 
+SCAN_RESULTS_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM scan_results WHERE asset_key = 'quality_scan'),
+parts AS (
+    SELECT *, count_if(outcome IS DISTINCT FROM 'fail') OVER w AS part,
+           last_value(value IGNORE NULLS) OVER (
+               PARTITION BY dataset, check_name ORDER BY scanned_at NULLS FIRST, result_id NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_value
+    FROM r WINDOW w AS (PARTITION BY dataset, check_name ORDER BY scanned_at NULLS FIRST, result_id NULLS FIRST)
+)
+SELECT result_id, run_id, dataset, check_name, scanned_at, value, outcome, previous_value,
+       value - previous_value AS change,
+       count_if(outcome = 'fail') OVER (
+           PARTITION BY dataset, check_name, part ORDER BY scanned_at NULLS FIRST, result_id NULLS FIRST) AS failing_scans
+FROM parts
+"""
+
+MART_GATE_RESULTS_SQL = """
+WITH audits AS (SELECT DISTINCT run_id FROM run_log WHERE asset_key = 'staging_gate' AND run_id IS NOT NULL),
+r AS (SELECT DISTINCT * FROM scan_results WHERE asset_key = 'staging_gate'),
+passed AS (SELECT run_id FROM r GROUP BY run_id HAVING count(*) = count_if(outcome = 'pass'))
+SELECT a.run_id, r.result_id, r.dataset, r.check_name, r.value, r.outcome, r.scanned_at,
+       a.run_id NOT IN (SELECT run_id FROM passed WHERE run_id IS NOT NULL) AS publish_held
+FROM audits a LEFT JOIN r ON r.run_id = a.run_id
+"""
+
 LATEST_ASSET_EVENT_SQL = """
 SELECT asset_key, max(storage_id) AS storage_id,
        arg_max(run_id, storage_id) AS run_id, arg_max(logged_at, storage_id) AS logged_at

@@ -11,7 +11,7 @@ import duckdb
 
 VIEW_TABLES = (
     "bike_brands", "bike_stores", "bike_staffs", "bike_products", "bike_customers", "bike_orders",
-    "bike_order_items", "bike_stocks", "landed_files", "dq_dataset_pages", "dq_check_pages", "run_log",
+    "bike_order_items", "bike_stocks", "landed_files", "dq_dataset_pages", "dq_check_pages", "run_log", "scan_results",
 )
 
 

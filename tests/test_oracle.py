@@ -57,6 +57,9 @@ CASES = {
     "parse_date_auto": (jobs.parse_date_auto, PARSE_DATE_AUTO_SQL),
     "landed_file_latency": (jobs.landed_file_latency, loading.LANDED_FILE_LATENCY_SQL),
     "orders_shipped_before_ordered": (jobs.orders_shipped_before_ordered, quality.ORDERS_SHIPPED_BEFORE_ORDERED_SQL),
+    "scan_results_history": (jobs.scan_results_history, runlog.SCAN_RESULTS_HISTORY_SQL),
+    "mart_gate_results": (jobs.mart_gate_results, runlog.MART_GATE_RESULTS_SQL),
+    "products_bought_together": (jobs.products_bought_together, marts.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 ORDERED = {"product_popularity", "top_products_by_revenue", "quality_scan"}

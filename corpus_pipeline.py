@@ -22,8 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of two lines or more that an earlier document holds; documents of which nothing is left go."""
-    left = lines.remove_repeated_lines(docs, min_lines=2).where("n_removed < n_lines or n_lines = 0")
+    """Delete runs of two lines or more, and lines of 50 words or more, that an earlier document holds; documents of which nothing is left go."""
+    left = lines.remove_repeated_lines(docs, min_lines=2, min_words=50).where("n_removed < n_lines or n_lines = 0")
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return left.select(row.alias("row")).select("row.*")
 

@@ -70,8 +70,8 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text of each document without runs of lines that an earlier document holds."""
-    found = lines.remove_repeated_lines(read_table(spark, tables_dir, "documents"), min_lines=2)
+    """Text of each document without runs of lines, or lines of 50 words, that an earlier document holds."""
+    found = lines.remove_repeated_lines(read_table(spark, tables_dir, "documents"), min_lines=2, min_words=50)
     return found.select("row.doc_id", "n_lines", "n_removed", "text")
 
 

@@ -1,11 +1,12 @@
-"""Deletes runs of lines that an earlier document, or an earlier place, already holds.
+"""Deletes runs of lines, and long lines, that an earlier document, or an earlier place, already holds.
 
 The suffixes of each document's sequence of line ids are ranked by prefix
 doubling: a rank of 2n lines is made of two ranks of n lines. Suffixes with
 equal ranks at the shortest length that counts form an interval of common
 prefixes. Each interval keeps its first suffix; the lines at the head of the
 others are later copies. Neighbouring heads add up to maximal repeated runs,
-so deeper ranks would delete nothing more.
+so deeper ranks would delete nothing more. A long line is a run by itself: a
+passage often repeats as one line between lines that differ.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def suffix_ranks(docs: DataFrame, min_lines: int) -> DataFrame:
     return docs
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Delete later copies of runs of ``min_lines`` lines or more.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Delete later copies of runs of ``min_lines`` lines or more, and of single lines of ``min_words`` words or more.
 
-    Copies are ordered by doc_id, then by place. Blank lines are passed over:
+    Words are runs without white space. Copies are ordered by doc_id, then by place. Blank lines are passed over:
     they neither make nor break a run, and stay. Returns row (the whole input
     row), text (what is left), n_lines and n_removed. A null text stays null. A
     null doc_id counts as the largest id; rows that repeat both id and text are
@@ -41,18 +42,24 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
                        F.coalesce(F.crc32("text"), F.lit(-1)).alias("tag"))
     split = F.split(F.coalesce("text", F.lit("")), "\n")
     is_written = lambda line: F.length(F.trim(line)) > 0
+    # Words are only counted in lines that have room for them.
+    is_long = lambda line: F.when(F.length(line) >= 2 * min_words - 1, F.regexp_count(line, F.lit(r"\S+")) >= min_words)
+    run = lambda at, length, rank: F.struct(at.alias("at"), F.lit(length).alias("length"), rank.alias("rank"))
 
-    sequences = computed(rows.select("doc", "tag", split.alias("lines")), ranks=F.transform(F.filter("lines", is_written), lambda line: F.xxhash64(line)))
-    suffixes = suffix_ranks(sequences.drop("lines"), min_lines).select("doc", "tag", F.posexplode("ranks").alias("at", "rank"))
+    sequences = computed(rows.select("doc", "tag", split.alias("lines")), written=F.filter("lines", is_written)).drop("lines")
+    sequences = computed(sequences, ranks=F.transform("written", lambda line: F.xxhash64(line)), long=F.filter(
+        F.transform("written", lambda line, at: F.when(is_long(line), run(at, 1, F.xxhash64(line)))), lambda found: found.isNotNull()))
+    suffixes = suffix_ranks(sequences.drop("written"), min_lines).select("doc", "tag", F.inline(F.concat(
+        F.transform("ranks", lambda rank, at: run(at, min_lines, rank)), "long")))
     intervals = (suffixes.groupBy("rank").agg(F.min(F.struct("doc", "tag", "at")).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").select("rank", "first"))
     copies = (suffixes.join(intervals, "rank").where(F.struct("doc", "tag", "at") != F.col("first"))
-              .groupBy("doc", "tag").agg(F.collect_set("at").alias("heads")))
+              .groupBy("doc", "tag").agg(F.collect_set(F.struct("at", "length")).alias("heads")))
 
     # Places are kept apart from lines: sets of numbers are told apart by hash, however long the document is.
     joined = computed(rows.join(copies, ["doc", "tag"], "left"), lines=split)
     joined = computed(joined, written=F.filter(F.transform("lines", lambda line, at: F.when(is_written(line), at)), lambda at: at.isNotNull()))
-    joined = computed(joined, removed=F.array_distinct(F.flatten(F.transform("heads", lambda at: F.slice("written", at + 1, min_lines)))))
+    joined = computed(joined, removed=F.array_distinct(F.flatten(F.transform("heads", lambda head: F.slice("written", head["at"] + 1, head["length"])))))
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     left = F.array_join(F.transform(places, lambda at: F.get("lines", at)), "\n")
     return joined.select(

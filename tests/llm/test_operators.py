@@ -84,6 +84,14 @@ def test_repeated_lines_equal_brute_force(spark, min_lines):
     assert {r.row.doc_id: (r.text, r.n_removed) for r in found.collect()} == expected
 
 
+def test_a_long_line_counts_as_a_run(spark):
+    long, short = words(11, 50), words(12, 49)
+    texts = [f"a\n{long}\nb\n{short}\nc", f"d\n{long}\ne\n{short}\nf", long, short, f"{long}\n{long}"]
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.row.doc_id: (r.text, r.n_removed) for r in found.collect()} == {
+        0: (texts[0], 0), 1: (f"d\ne\n{short}\nf", 1), 2: ("", 1), 3: (short, 0), 4: ("", 2)}
+
+
 def test_repeated_lines_of_a_very_long_document(spark):
     text = "\n".join(f"line {i}" for i in range(60_000))
     found = lines.remove_repeated_lines(spark.createDataFrame([(1, text), (2, text + "\nown")], "doc_id long, text string"))

@@ -20,15 +20,16 @@ def folder(spark, path, texts):
 @needs_vocabulary
 def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, tmp_path):
     shared = words(60, 8) + "\n" + words(61, 8)
-    texts = [(1, words(51, 60)), (2, words(51, 60)), (3, words(52, 9) + " " + words(50, 40)), (4, None), (5, "12 34"), (6, ""),
-             (7, words(53, 30) + "\n" + shared), (8, shared + "\n" + words(54, 30)), (9, shared), (None, words(55, 30)), (10, words(56, 3000))]
+    texts = [(1, words(51, 60)), (2, words(51, 60).upper()), (3, words(52, 9) + " " + words(50, 40)), (4, None), (5, "12 34"), (6, ""),
+             (7, words(53, 30) + "\n" + shared), (8, shared + "\n" + words(54, 30)), (9, shared), (None, words(55, 30)), (10, words(56, 3000)),
+             (11, words(51, 60))]
     path = folder(spark, tmp_path, texts)
     docs, kept = spark.read.parquet(f"{path}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, path)
         assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")]
         kept.append({r.doc_id: r.text for r in docs.collect()})
-    assert set(kept[0]) == {1, 2, 3, 7, 8, 9, 10, None}
+    assert set(kept[0]) == {1, 2, 3, 7, 8, 9, 10, 11, None}
     assert set(kept[1]) == {1, 2, 3, 7, 8, 10, None} and kept[1][8] == words(54, 30)
     assert set(kept[2]) == {1, 3, 7, 8, 10, None}
     assert set(kept[3]) == {1, 7, 8, 10, None}

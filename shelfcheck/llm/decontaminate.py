@@ -3,19 +3,24 @@
 Fixed masks pick some of the words in a short span and ignore the others, so a
 replaced word spoils only the masks that look at it. Hashes of the picked words
 are joined between documents and benchmark. Around each hit, the words of both
-texts are compared place by place.
+texts are compared place by place. Passages too short for the masks are looked
+up by runs of words that replacements cannot all spoil.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.llm.common import computed, ordinal
 
 #: Places that each mask looks at; the last is the span's length less one.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))
-SPAN = 8
+MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 2, 4, 6, 7))
+#: In passages of this many words or more, one of the masks misses any two replaced words.
+MASKED_WORDS = 12
 #: Benchmark hashes up to this number (some 50 MB in memory) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -26,15 +31,24 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def masks_for(size: int, share: float) -> tuple[tuple[int, ...], ...]:
+    """Masks of which one fits every passage of ``size`` words with a ``share`` of them in place."""
+    replaced = size - math.ceil(size * share)
+    if size >= MASKED_WORDS and replaced <= 2:
+        return MASKS
+    return (tuple(range(max(1, math.ceil((size - replaced) / (replaced + 1))))),)
+
+
 def _seeds(words: str, mask: tuple[int, ...]) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - SPAN)
-    return F.when(F.size(words) >= SPAN, F.transform(
-        starts, lambda i: F.xxhash64(F.lit(mask[1]), *(F.get(words, i + place) for place in mask))))
+    span = mask[-1] + 1
+    return F.when(F.size(words) >= span, F.transform(
+        F.sequence(F.lit(0), F.size(words) - span),
+        lambda i: F.xxhash64(F.lit(sum(1 << place for place in mask)), *(F.get(words, i + place) for place in mask))))
 
 
-def _spots(rows: DataFrame, *keys: str) -> DataFrame:
+def _spots(rows: DataFrame, masks: tuple[tuple[int, ...], ...], *keys: str) -> DataFrame:
     """One row per span and mask: the keys, seed and place."""
-    seeds = F.explode(F.array(*(_seeds("words", mask) for mask in MASKS))).alias("seeds")
+    seeds = F.explode(F.array(*(_seeds("words", mask) for mask in masks))).alias("seeds")
     return rows.select(*keys, seeds).select(*keys, F.posexplode("seeds").alias("place", "seed"))
 
 
@@ -44,15 +58,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, share:
     A passage is ``overlap`` consecutive words of an item (all of a shorter
     one) of which a ``share`` stands in the same places in the document.
     Returns doc, tag (see ``label_leaks``) and items, the sorted item ids.
-    Items of fewer than SPAN words are too short to tell from chance and are
-    ignored, as are null texts.
+    Items of a few words count wherever these stand; null texts and those
+    without a letter or digit are ignored.
     """
-    items = computed(benchmark.select(F.col("item_id").alias("item"), "text"), words=_words("text")).select("item", "words").where(F.size("words") >= SPAN)
-    seeds = _spots(items, "item").groupBy("seed", "item", "place").agg(F.lit(1)).select("seed", "item", F.col("place").alias("item_place"))
+    items = computed(benchmark.select(F.col("item_id").alias("item"), "text").where(F.col("text").rlike(r"[\p{L}\p{N}]")),
+                     words=_words("text")).select("item", "words")
+    size = F.least(F.size("words"), F.lit(overlap))
+    sizes = {}
+    for row in items.select(size.alias("size")).distinct().collect():
+        sizes.setdefault(masks_for(row["size"], share), []).append(row["size"])
+    sizes = sizes or {MASKS: [overlap]}
+    spots = reduce(DataFrame.union, (_spots(items.where(size.isin(own)), masks, "item") for masks, own in sizes.items()))
+    seeds = spots.groupBy("seed", "item", "place").agg(F.lit(1)).select("seed", "item", F.col("place").alias("item_place"))
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
     texts = docs.select(ordinal().alias("doc"), F.crc32("text").alias("tag"), "text").where("text is not null")
-    hits = (_spots(computed(texts, words=_words("text")), "doc", "tag").join(seeds, "seed")
+    hits = (_spots(computed(texts, words=_words("text")), tuple({mask for masks in sizes for mask in masks}), "doc", "tag").join(seeds, "seed")
             .select("doc", "tag", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
     found = computed(hits.join(items.withColumnRenamed("words", "asked"), "item")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -122,6 +124,28 @@ def test_benchmark_leaks(spark, docs):
     assert {r.row.doc_id: r["items"] for r in found if r["items"]} == {100: [7]} and len(found) == docs.count() + 1
 
 
+def test_masks_meet_every_accepted_passage():
+    for size in range(1, 14):
+        replaced = size - math.ceil(size * 0.8)
+        spans = [{at + place for place in mask} for mask in decontaminate.masks_for(size, 0.8) for at in range(size - mask[-1])]
+        for gone in combinations(range(size), replaced):
+            assert any(span.isdisjoint(gone) for span in spans), (size, gone)
+
+
+def test_benchmark_leaks_of_short_items(spark):
+    items = {size: words(200 + size, size).split() for size in (3, 5, 8, 10, 12, 13)}
+    texts, expected = [], {}
+    for size, item in items.items():
+        replaced = size - math.ceil(size * 0.8)
+        for more in (0, 1):
+            for gone in combinations(range(size), replaced + more):
+                expected[len(texts)] = [] if more else [size]
+                texts.append((len(texts), " ".join(["before", *("other" if i in gone else w for i, w in enumerate(item)), "after"])))
+    benchmark = spark.createDataFrame([*((size, " ".join(item)) for size, item in items.items()), (99, " -- ")], "item_id long, text string")
+    found = decontaminate.label_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {r.row.doc_id: r["items"] for r in found} == expected
+
+
 def test_best_fit_fills_every_bin_without_overlap():
     counts_ = {int(k): int(v) for k, v in zip(*np.unique(np.random.default_rng(1).integers(1, 65, 3000), return_counts=True))}
     bins: dict[int, list] = {}

@@ -40,18 +40,17 @@ def fingerprint(text: bytes, width: int) -> int:
     return int.from_bytes(np.packbits(ones * 2 > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, doc (its order) and fp (the fingerprint as a signed long) of every row."""
+def fingerprints(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` with fp, the fingerprint as a signed long, in place of text."""
+    others = [c for c in rows.columns if c != "text"]
+
     def computed(batches):
         for batch in slices(batches, "text"):
             fps = [fingerprint(t, width) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("doc"), pa.array(np.array(fps, dtype=np.uint64).view(np.int64))],
-                names=["doc_id", "doc", "fp"])
+                [*(batch.column(c) for c in others), pa.array(np.array(fps, dtype=np.uint64).view(np.int64))], names=[*others, "fp"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ordinal().alias("doc"),
-                       F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(computed, "doc_id long, doc long, fp long")
+    return rows.withColumn("text", F.coalesce("text", F.lit(""))).mapInArrow(computed, ", ".join(f"{c} long" for c in [*others, "fp"]))
 
 
 def posting_masks(max_bits: int) -> list[int]:
@@ -116,6 +115,17 @@ def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
     return postings.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long")
 
 
+def grouped(rows: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """``rows`` (doc, text and other longs) with fp in place of text, root (the same in all of a group) and component_id."""
+    every = staged(fingerprints(rows, width), "fingerprints")
+    distinct = staged(every.groupBy("fp").agg(F.min("doc").alias("first")), "distinct")
+    roots = components(near_links(distinct.select("fp"), max_bits))
+    linked = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    groups = linked.join(linked.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fp", "root", "component_id")
+    return every.join(groups, "fp")
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints differ in ``max_bits`` bits or fewer, directly or through others.
 
@@ -125,22 +135,27 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
     and component_id, the smallest id reachable. Null, empty and blank texts
     have fingerprint zero and link like any other. Other columns are ignored.
     """
-    every = staged(fingerprints(docs, width), "fingerprints")
-    distinct = staged(every.groupBy("fp").agg(F.min("doc").alias("first")), "distinct")
-    roots = components(near_links(distinct.select("fp"), max_bits))
-    linked = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    groups = linked.join(linked.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fp", "component_id")
-    return every.join(groups, "fp").select(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ordinal().alias("doc"), "text")
+    return grouped(rows, width, max_bits).select(
         "doc_id", "doc", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_firsts(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` that are the first of their near-duplicate group.
+    """One row of ``docs`` for each near-duplicate group: the first.
 
-    Groups are those of ``near_duplicates``. Of rows without an id, or with
-    the same one, all stay if that id is its group's first.
+    Groups are those of ``near_duplicates``. Rows are told apart by id and
+    text, so those without an id, or with the same one, stay or go by
+    themselves. Of a group's rows with the smallest id, the one with the
+    smallest text hash stays; of rows that repeat both id and text, any one.
     """
-    groups = near_duplicates(docs, width, max_bits)
-    later = groups.where("doc != component_id").select(F.col("doc").alias("later")).distinct()
-    return docs.join(later, ordinal() == later["later"], "left_anti")
+    key = ordinal().alias("doc"), F.xxhash64("text").alias("hash")
+    rows = staged(grouped(docs.select(*key, "text"), width, max_bits)
+                  .groupBy("doc", "hash", "root", "component_id").agg(F.count("*").alias("n")), "members")
+    heads = rows.where("doc = component_id")
+    heads = heads.join(heads.groupBy("root").agg(F.min("hash").alias("least")), "root")
+    repeated = heads.where("hash = least and n > 1").select("doc", "hash")
+    later = rows.where("doc != component_id").select("doc", "hash").union(heads.where("hash > least").select("doc", "hash"))
+
+    own = docs.select(F.struct("*").alias("row"), *key)
+    kept = own.join(later.union(repeated), ["doc", "hash"], "left_anti")
+    return kept.unionByName(own.join(repeated, ["doc", "hash"], "left_semi").dropDuplicates(["doc", "hash"])).select("row.*")

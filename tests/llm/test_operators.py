@@ -108,6 +108,15 @@ def test_near_duplicates(docs, rows):
     assert {r.fingerprint for r in found if r.doc_id == 4} == {"0" * 16}
 
 
+def test_firsts_of_rows_without_or_with_the_same_id(spark):
+    text = [words(300 + i, 40) for i in range(6)]
+    rows = [(1, text[0]), (None, text[0].upper()), (None, text[1]), (7, text[2]), (7, text[0]), (None, text[3]), (None, text[3].upper()),
+            (None, text[4]), (None, text[4]), (8, text[5]), (8, text[5])]
+    found = simhash.keep_firsts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in found) == sorted(
+        [(1, text[0]), (0, text[1]), (7, text[2]), (0, text[3]), (0, text[4]), (8, text[5])])
+
+
 def test_posting_masks_meet_every_near_pair():
     masks, source = simhash.posting_masks(3), random.Random(3)
     for _ in range(2000):

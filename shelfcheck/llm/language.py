@@ -116,13 +116,13 @@ def fit(labelled: DataFrame, sample: int = 6000, longest: int = 1024) -> Network
 
     Rows are drawn by hash, equal ones once; of each, one stretch of at most
     ``longest`` characters from anywhere in the text is read. The number of
-    rows sets how low a hash must be to take part, so that all tasks together
+    different rows sets how low a hash must be to take part, so that all tasks together
     return about twice the sample, however many there are. Rows without text or
     language are left out; without any row there is no network.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, 2 * sample / max(1, labelled.count()))
     draw = F.xxhash64("text", "lang")
+    share = min(1.0, 2 * sample / max(1, labelled.select(F.approx_count_distinct(draw)).first()[0]))
     start = F.pmod(draw, F.greatest(F.length("text") - longest, F.lit(0)) + 1) + 1
     rows = (labelled.where(draw <= min(2**63 - 1, int(share * 2**64) - 2**63)).select(
         draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(longest)).alias("text"), "lang")
@@ -166,11 +166,15 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a language; those that are ``und`` go."""
+    """The rows of ``docs``, with all their columns, whose text is in a language; those that are ``und`` go.
+
+    Without a network, every text with a letter is in some language.
+    """
     def kept(batches):
         tables = network.tables() if network else None
         for batch in slices(batches, "text", 1 << 18):
-            names, _ = predict(batch.column("text").to_pylist(), network, tables)
-            yield batch.filter(pa.array([n != UNKNOWN for n in names]))
+            texts = batch.column("text").to_pylist()
+            told = [n != UNKNOWN for n in predict(texts, network, tables)[0]] if network else [bool(t and _LETTER.search(t)) for t in texts]
+            yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -202,6 +202,20 @@ def test_languages_and_toxicity_learn_from_labels(spark):
     assert scores[2].score >= 0.7 > max(scores[1].score, scores[3].score) and scores[2].spans
 
 
+def test_texts_with_letters_stay_without_known_languages(spark):
+    asked = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
+    assert language.fit(asked) is None
+    assert [r.doc_id for r in language.keep_identified(asked, None).collect()] == [1]
+
+
+def test_copies_leave_the_language_sample_whole(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language, "train", lambda texts, labels: drawn.extend(texts))
+    rows = [(words(400 + i, 5), "aa") for i in range(40)] + [("copied text", "aa")] * 20_000
+    language.fit(spark.createDataFrame(rows, "text string, lang string"), sample=30)
+    assert len(drawn) == len(set(drawn)) == 30
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/b">Blog</a></li></ul></nav>'
             f'<article><h1>Fish &amp; chips</h1><p>{words(9, 40)}<br>more<p>{words(10, 30)}</article>'

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcheck.llm import counts, decontaminate, exact, language, lines, packing, repeats, simhash, toxicity, webpages
+from shelfcheck.llm import counts, decontaminate, exact, language, lines, packing, repeats, simhash, toxicity, urls, webpages
 from shelfcheck.tables import read_table
 
 
@@ -80,3 +80,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.label_leaks(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), columns="doc_id")
     return found.select("row.doc_id", (F.size("items") > 0).alias("contaminated"), "items")
+
+
+URL_RULES = [urls.Rule(urls.BLOCK, "net"), urls.Rule(urls.ALLOW, "example.net", "/en/"),
+             urls.Rule(urls.BLOCK, "example.com", "/de/"), urls.Rule(urls.ALLOW, "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or by language model."""
+    found = urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "score")

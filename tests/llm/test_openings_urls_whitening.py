@@ -153,3 +153,9 @@ def test_language_models_tell_unjudged_hosts_apart(spark):
     assert len(found) == len(rows)
     unjudged = [(r.host[0] in "abcd", r.verdict == "allow") for r in found if r.rule is None]
     assert len(unjudged) == 60 and sum(a == b for a, b in unjudged) >= 57
+
+
+def test_a_very_long_conversation_needs_no_job_per_turn(spark):
+    rows = [(c, t, "user", f"turn {t if t < 2 else (c, t)}", None) for c in (1, 2) for t in range(3000)]
+    found = conversations.prefix_trie(conversations.signatures(spark.createDataFrame(rows, TURNS)))
+    assert found.groupBy("n_convs").count().orderBy("n_convs").collect() == [(1, 5996), (2, 3)]

@@ -8,7 +8,6 @@ pairs instead of being multiplied out.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,10 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 WINDOW = 256
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 @dataclass
@@ -127,14 +129,14 @@ def fit(labelled: DataFrame, sample: int = 6000, longest: int = 1024) -> Network
     rows = (labelled.where(draw <= min(2**63 - 1, int(share * 2**64) - 2**63)).select(
         draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(longest)).alias("text"), "lang")
         .distinct().orderBy("draw", "text", "lang").limit(sample).collect())
-    rows = [r for r in rows if _LETTER.search(r.text)]
+    rows = [r for r in rows if has_letter(r.text)]
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def predict(texts: list[str | None], network: Network | None, tables) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; ``und`` and 0 without a letter or a network."""
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    told = [i for i, t in enumerate(texts) if network and t and _LETTER.search(t)]
+    told = [i for i, t in enumerate(texts) if network and t and has_letter(t)]
     if told:
         windows = [as_windows(texts[i]) for i in told]
         starts = np.cumsum([0, *map(len, windows)])
@@ -166,15 +168,23 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: Network | None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a language; those that are ``und`` go.
+    """The rows of ``docs`` whose text is in a language, with that language in their column lang; those that are ``und`` go.
 
-    Without a network, every text with a letter is in some language.
+    All other columns stay as they are. Without a network, every text with a
+    letter is in some language, and lang stays too.
     """
+    place = docs.columns.index("lang")
+
     def kept(batches):
         tables = network.tables() if network else None
         for batch in slices(batches, "text", 1 << 18):
             texts = batch.column("text").to_pylist()
-            told = [n != UNKNOWN for n in predict(texts, network, tables)[0]] if network else [bool(t and _LETTER.search(t)) for t in texts]
+            if network:
+                names = predict(texts, network, tables)[0]
+                told = [n != UNKNOWN for n in names]
+                batch = batch.set_column(place, batch.schema.field(place), pa.array(names))
+            else:
+                told = [bool(t and has_letter(t)) for t in texts]
             yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

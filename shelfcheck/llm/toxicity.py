@@ -22,7 +22,7 @@ from shelfcheck.llm.rolling import byte_runs
 #: Word beginnings, in bytes, whose hashes are features beside the whole word.
 BEGINNINGS = (4, 5, 7)
 BUCKETS = 1 << 20
-#: Tokens that are judged together; chains are cut at these lengths.
+#: Tokens in a row of the tables that chains are laid out in. Training reads each row as a chain of its own.
 CHAIN = 64
 
 _LETTERS = np.zeros(256, dtype=bool)
@@ -53,12 +53,32 @@ class Field:
     transitions: np.ndarray
     scale: tuple[float, float]
 
-    def marginals(self, features: np.ndarray) -> np.ndarray:
-        """Each token's probability of being toxic."""
-        n = len(features)
-        odds = np.ones(-(-n // CHAIN) * CHAIN)
-        odds[:n] = np.exp(np.clip(self.evidence[features].sum(axis=1), -30, 30))
-        return chances(odds.reshape(-1, CHAIN), self.transitions)[0].reshape(-1)[:n]
+    def marginals(self, documents: list[np.ndarray]) -> list[np.ndarray]:
+        """Each token's probability of being toxic, in chains over whole documents.
+
+        Chains are laid out in rows that are run side by side. A row starts from
+        the message its neighbour ended with, until no message changes.
+        """
+        lengths = np.array([len(d) for d in documents], dtype=np.int64)
+        rows = -(-lengths // CHAIN)
+        if not rows.sum():
+            return [np.zeros(0) for _ in documents]
+        starts = np.cumsum(rows) - rows
+        own = np.concatenate([np.arange(a * CHAIN, a * CHAIN + n) for a, n in zip(starts, lengths)])
+        odds, filled = np.ones((rows.sum(), CHAIN)), np.zeros((rows.sum(), CHAIN), dtype=bool)
+        features = np.concatenate([d for d in documents if len(d)])
+        odds.reshape(-1)[own] = np.exp(np.clip(self.evidence[features].sum(axis=1), -30, 30))
+        filled.reshape(-1)[own] = True
+        follows = np.ones(len(odds), dtype=bool)
+        follows[starts[rows > 0]] = False
+        entry, leave = np.ones(len(odds)), np.ones(len(odds))
+        while True:
+            chance, left, right = chances(odds, self.transitions, entry, leave, filled)
+            before, after = entry, leave
+            entry = np.where(follows, rightward(np.roll(left[:, -1], 1), self.transitions), 1)
+            leave = np.where(np.roll(follows, -1), leftward(np.roll(odds[:, 0] * right[:, 0], -1), self.transitions), 1)
+            if np.allclose(entry, before, rtol=1e-9, atol=0) and np.allclose(leave, after, rtol=1e-9, atol=0):
+                return np.split(chance.reshape(-1)[own], np.cumsum(lengths)[:-1])
 
     def score(self, marginals: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.scale[0] + self.scale[1] * weight_of(marginals), -40, 40))))
@@ -69,17 +89,32 @@ def weight_of(marginals: np.ndarray) -> float:
     return float(np.log(1e-3 + marginals[marginals >= 0.5].sum() + marginals.max(initial=0)))
 
 
-def chances(odds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over rows of toxic-to-clean odds; also the odds from the left and from the right."""
+def rightward(odds, transitions: np.ndarray):
+    """What a token's odds, seen from the left, tell of the next token."""
     t = np.exp(transitions)
+    return (t[0, 1] + odds * t[1, 1]) / (t[0, 0] + odds * t[1, 0])
+
+
+def leftward(odds, transitions: np.ndarray):
+    """What a token's odds, seen from the right, tell of the token before."""
+    t = np.exp(transitions)
+    return (t[1, 0] + odds * t[1, 1]) / (t[0, 0] + odds * t[0, 1])
+
+
+def chances(odds: np.ndarray, transitions: np.ndarray, entry=1.0, leave=1.0, filled: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over rows of toxic-to-clean odds; also the odds from the left and from the right.
+
+    ``entry`` and ``leave`` are the messages into a row's ends; cells that are not ``filled`` send none.
+    """
     left, right = np.empty_like(odds), np.ones_like(odds)
-    left[:, 0] = odds[:, 0]
+    left[:, 0] = odds[:, 0] * entry
     for i in range(1, odds.shape[1]):
-        before = left[:, i - 1]
-        left[:, i] = odds[:, i] * (t[0, 1] + before * t[1, 1]) / (t[0, 0] + before * t[1, 0])
+        left[:, i] = odds[:, i] * rightward(left[:, i - 1], transitions)
+    right[:, -1] = leave
     for i in range(odds.shape[1] - 2, -1, -1):
-        after = odds[:, i + 1] * right[:, i + 1]
-        right[:, i] = (t[1, 0] + after * t[1, 1]) / (t[0, 0] + after * t[0, 1])
+        right[:, i] = leftward(odds[:, i + 1] * right[:, i + 1], transitions)
+        if filled is not None:
+            right[~filled[:, i + 1], i] = 1
     both = left * right
     return both / (1 + both), left, right
 
@@ -156,7 +191,7 @@ def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, batch: int = 2
                         ) / len(data)
                 moved += step ** 2
                 field.transitions -= rate * step / np.sqrt(moved)
-    field.scale = _calibrate(np.array([weight_of(field.marginals(f)) for f in documents]), toxic)
+    field.scale = _calibrate(np.array([weight_of(m) for m in field.marginals(documents)]), toxic)
     return field
 
 
@@ -213,9 +248,10 @@ def score_toxicity(docs: DataFrame, field: Field | None, span_chance: float = 0.
     def scored(batches):
         for batch in slices(batches, "text"):
             scores, spans = [], []
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                starts, ends, features = tokenize(text)
-                marginals = field.marginals(features) if field else np.zeros(len(features))
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            tokenized = [tokenize(text) for text in texts]
+            chance = field.marginals([t[2] for t in tokenized]) if field else [np.zeros(len(t[2])) for t in tokenized]
+            for text, (starts, ends, _), marginals in zip(texts, tokenized, chance):
                 scores.append(field.score(marginals) if field else 0.0)
                 found = np.flatnonzero(np.diff(np.concatenate(([False], marginals >= span_chance, [False])).astype(np.int8)))
                 if len(found):

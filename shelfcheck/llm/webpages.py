@@ -31,6 +31,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head noscript script style template title textarea select option button svg iframe object".split())
 #: Tags whose content is text up to their end tag.
 RAW = frozenset("script style textarea title".split())
+#: Tags that may stand in a head; any other, like any text, ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Tags that end an open tag of the same group.
 CLOSES = {t: frozenset(g) for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th")) for t in g}
 
@@ -39,6 +41,8 @@ PATHS, WORDS, WIDTH, HIDDEN_UNITS = 4096, 1024, 16, 16
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))""", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _NAMES = re.compile(r"[a-z]+")
+#: An attribute value without quotes at the end of a tag; a slash there is part of it.
+_BARE_VALUE = re.compile(r"""=\s*[^\s"'>]+\Z""")
 
 
 @lru_cache(maxsize=100_000)
@@ -89,7 +93,17 @@ class Blocks:
                 self.blocks.append(Block(text, tuple(n for _, names in self.stack for n in names), self.links))
             self.parts, self.links = [], 0
 
+    def end_head(self) -> None:
+        """Leave a head that has no end tag."""
+        if self.stack and self.stack[-1][0] == "head":
+            self.cut(len(self.stack) - 1)
+
     def open(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
+        drawn = attributes.endswith("/") and (tag == "svg" or any(t == "svg" for t, _ in self.stack))
+        if drawn and not _BARE_VALUE.search(attributes):
+            return
         if tag in INLINE:
             self.in_link += tag == "a"
             return
@@ -123,6 +137,8 @@ class Blocks:
                 return
 
     def text(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self.end_head()
         if data and not self.hidden:
             self.parts.append(unescape(data) if "&" in data else data)
             if self.in_link:
@@ -145,7 +161,7 @@ def describe(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Flat slots of path names and of words with their block numbers, and each block's measures."""
     blocks = [b for page in pages for b in page]
     paths = [[_slot(n, PATHS) for n in b.path] for b in blocks]
-    words = [[hash_word % WORDS for hash_word in map(zlib.crc32, b.text.lower().encode().split()[:64])] for b in blocks]
+    words = [[hash_word % WORDS for hash_word in map(zlib.crc32, b.text.lower().encode().split())] for b in blocks]
     number = np.arange(len(blocks))
     return (np.array([s for p in paths for s in p], dtype=np.int64), np.repeat(number, [len(p) for p in paths]),
             np.array([s for w in words for s in w], dtype=np.int64), np.repeat(number, [len(w) for w in words]),

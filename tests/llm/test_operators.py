@@ -240,3 +240,56 @@ def test_empty_tables_give_empty_results(spark):
 def test_an_empty_benchmark_marks_nothing(spark, docs):
     found = decontaminate.label_leaks(docs, spark.createDataFrame([], "item_id long, text string"))
     assert found.count() == docs.count() == found.where("size(items) = 0").count()
+
+
+def test_near_duplicate_fingerprints_equal_brute_force(spark):
+    import xxhash
+
+    base = words(70, 120).split()
+    texts = [" ".join(base), " ".join(base[:119]), " ".join(base).upper(), " ".join(base[:60] + base[61:]), "One", "one", "a b", "", None, "\t"]
+    texts += [words(700 + i, 3) for i in range(40)]
+    prints = []
+    for text in texts:
+        own = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
+        shingles = [" ".join(own[i:i + 3]) for i in range(max(1, len(own) - 2))] if own else []
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        prints.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, j in combinations(range(len(texts)), 2):
+            if (prints[i] ^ prints[j]).bit_count() <= 3:
+                group[i] = group[j] = min(group[i], group[j])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(table, width=3, max_bits=3).collect()}
+    assert found == {i: (f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group))}
+
+
+def test_exact_duplicates_equal_brute_force(docs, rows):
+    import re
+
+    plain = [(i, re.sub(r"[\x20\x09-\x0D]+", " ", t or "")) for i, t, *_ in rows]
+    order = lambda i: 2**63 - 1 if i is None else i
+    expected = sorted(((order(i), min((j for j, u in plain if u == t), key=order), sum(u == t for _, u in plain), hashlib.sha256(t.encode()).hexdigest())
+                       for i, t in plain), key=str)
+    found = sorted(((order(r.doc_id), r.keep_id, r.group_size, r.text_sha256) for r in exact.exact_duplicates(docs).collect()), key=str)
+    assert found == expected
+
+
+@needs_vocabulary
+def test_packed_pieces_hold_the_library_ids(docs, rows):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(VOCABULARY)
+    ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t, *_ in rows if i not in (None, 2)}
+    packed = packing.pack(docs, VOCABULARY, capacity=64, end_id=2).collect()
+    for doc, own in ids.items():
+        pieces = sorted((r for r in packed if r.doc_id == doc), key=lambda r: r.piece)
+        assert [r.piece for r in pieces] == list(range(len(pieces))) and sum(r.length for r in pieces) == len(own)
+        assert len(pieces) == -(-len(own) // 64) and all(r.length == 64 for r in pieces[1:])
+        for r in pieces:
+            assert r.ids_crc32 == zlib.crc32(np.array(own[r.start:r.start + r.length], "<u4").tobytes())
+    for sequence in {r.sequence_id for r in packed}:
+        own = sorted((r.offset, r.length) for r in packed if r.sequence_id == sequence)
+        assert own[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(own, own[1:])) and sum(own[-1]) <= 64

@@ -17,7 +17,7 @@ from shelfcheck.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: null, or without a letter."""
+    """Write each document's language into its lang column; drop those in none, whose text is null or has no letter."""
     return language.keep_identified(docs, language.fit(docs.select("text", "lang")))
 
 

@@ -325,8 +325,9 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Landed CSV drops ---------------------------------------------------------------
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed customers files read as the quality scan reads them."""
-    rows, _ = L.csv_scan_inferred(read_table(spark, tables_dir, "landed_files"), LD.SCAN_CUSTOMERS_SCHEMA)
+    """Landed customers files read as the quality scan reads them; unreadable ones are named in ``landed_bad_files``."""
+    rows, unreadable = L.csv_scan_inferred(read_table(spark, tables_dir, "landed_files"), LD.SCAN_CUSTOMERS_SCHEMA)
+    LD.report_bad_files(CAT.Warehouse.isolated(spark, "csv_scan_inferred"), unreadable, "quality scan", uuid.uuid4().hex)
     return rows
 
 
@@ -343,6 +344,11 @@ def raw_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.raw_csv_load(wh, read_table(spark, tables_dir, "landed_files"))
 
 
+def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed or announced file: whether its drop waits, was loaded or rejected, and which row or value was bad."""
+    return LD.load_manifest(read_table(spark, tables_dir, "landed_files"), read_table(spark, tables_dir, "drop_announcements"))
+
+
 def parse_date_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dates of landed orders lines parsed from any accepted format."""
     from shelfcheck.functions.dates import parse_date_auto as parse
@@ -540,13 +546,13 @@ def product_popularity_incremental(spark: SparkSession, tables_dir: str) -> Data
 
 
 def landed_files_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines loaded into typed tables as they stream in; per file."""
+    """Announced drops loaded into typed tables as their lines stream in; per landed file."""
     from shelfcheck.streaming import landing
     from shelfcheck.streaming.common import run_available
     wh = CAT.Warehouse.isolated(spark, "landed_files_stream_load")
-    run_available(_stream_of(spark, tables_dir, "landed_files"), landing.buffer_handler(wh),
+    announcements = read_table(spark, tables_dir, "drop_announcements")
+    run_available(_stream_of(spark, tables_dir, "landed_files"), landing.batch_handler(wh, announcements),
                   f"{wh.root}/checkpoints/landing")
-    landing.commit_ready(wh, None)
     return landing.load_report(wh)
 
 

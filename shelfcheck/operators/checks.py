@@ -227,11 +227,6 @@ def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
     ).selectExpr("*", f"{_OUTCOME} AS outcome").drop("op", "bound")
 
 
-def with_outcomes(results: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
-    """Results of :func:`evaluate` (which already carry ``rule`` and ``outcome``)."""
-    return results
-
-
 def failing_rows(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
     """The rows of the checked dataset that make the check fail.
 

@@ -2,8 +2,8 @@
 
 A drop is the set of files in one folder ``landing/<workspace>/<date>/``.
 The full load commits a drop only when every file of it converts; the
-orders bulk load rejects single files. A manifest table records loaded
-drops so a rerun appends nothing twice.
+orders bulk load rejects single files. A manifest table records the drops
+decided on, in the same commit as their rows, so a rerun appends nothing twice.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcheck.operators.checks import FAIL, NOT_EVALUATED, PASS
 from shelfcheck.sources import landed as L
 from shelfcheck.sources.catalog import RAW, Warehouse
+from shelfcheck.sources.commits import CommittedTables
 from shelfcheck.tables import RETAIL_SCHEMAS
 
 LOAD_MANIFEST = "landed_load_manifest"
-LOADED, REJECTED = "loaded", "rejected"
+BAD_FILES = "landed_bad_files"
+LOADED, REJECTED, WAITING = "loaded", "rejected", "waiting"
 
 
 def table_of(dataset: str) -> str:
@@ -29,94 +31,140 @@ def table_of(dataset: str) -> str:
 
 
 def file_report(lines: DataFrame, datasets: list[str]) -> DataFrame:
-    """Per landed file: drop, dataset, data rows and whether every row converts.
+    """Per landed file: drop, dataset, lines, latest landed_at and its first fault, if any.
 
     ``lines`` are landed lines with their raw fields (``_f``). Each data line
     is checked against its own dataset's schema in one expression, so all
-    files are judged in a single pass. A file whose dataset has no typed
-    table cannot convert.
+    files are judged in a single pass. A dataset without typed table has no
+    columns, so any line of it is a fault.
     """
     width = max([len(RETAIL_SCHEMAS[table_of(d)].fields) for d in datasets] or [0])
-    row_ok = F.lit(False)
+    fault = L.row_fault(T.StructType([]))
     for d in datasets:
-        _, ok = L.field_values(RETAIL_SCHEMAS[table_of(d)])
-        row_ok = F.when(F.col("dataset") == d, ok).otherwise(row_ok)
+        fault = F.when(F.col("dataset") == d, L.row_fault(RETAIL_SCHEMAS[table_of(d)])).otherwise(fault)
     data = F.col("line_no") > 1
-    files = L.with_texts(lines, width, L.LOAD).groupBy("file_name", "drop_folder", "dataset").agg(
-        F.count_if(data).alias("data_rows"),
-        F.coalesce(F.bool_and(F.when(data, row_ok)), F.lit(True)).alias("file_ok"))
-    return files.withColumn("file_ok", F.col("dataset").isin(datasets) & F.col("file_ok"))
+    judged = L.with_texts(lines, width, L.LOAD).select(
+        "file_name", "drop_folder", "dataset", "line_no", "landed_at", F.when(data, fault).alias("fault"))
+    first = F.min(F.when(F.col("fault").isNotNull(), F.struct(F.col("line_no").alias("bad_line"), "fault.*")))
+    return judged.groupBy("file_name", "drop_folder", "dataset").agg(
+        F.count("*").alias("lines"), F.count_if(data).alias("data_rows"), F.max("landed_at").alias("landed_at"), first.alias("fault"))
 
 
 def drop_status(files: DataFrame) -> DataFrame:
     """Every file of a drop holding a bad file is rejected; others are loaded."""
-    bad = files.where(~F.col("file_ok")).select("drop_folder").distinct().withColumn("bad_drop", F.lit(True))
-    return (files.join(bad, "drop_folder", "left")
-            .withColumn("status", F.when(F.col("bad_drop"), F.lit(REJECTED)).otherwise(F.lit(LOADED)))
-            .drop("bad_drop"))
+    bad = F.bool_or((F.col("fault").isNotNull()) | ~F.col("dataset").isin(typed_datasets())).over(Window.partitionBy("drop_folder"))
+    return files.withColumn("status", F.when(bad, F.lit(REJECTED)).otherwise(F.lit(LOADED)))
 
 
-def loaded_drops(wh: Warehouse) -> DataFrame | None:
-    if not wh.exists(RAW, LOAD_MANIFEST):
-        return None
-    return wh.table(RAW, LOAD_MANIFEST).select("drop_folder").distinct()
+def typed_datasets() -> list[str]:
+    return sorted(t[len("bike_"):] for t in RETAIL_SCHEMAS)
 
 
-def raw_csv_load(wh: Warehouse, landed: DataFrame, datasets: list[str] | None = None) -> DataFrame:
+def announced_files(files: DataFrame, announcements: DataFrame) -> DataFrame:
+    """Files landed or announced, each with whether its drop is complete and since when.
+
+    A drop is complete when every file landed or announced in its folder is
+    both, with as many lines as announced; ``decided_at`` is the latest time at
+    which one of them landed or was announced, null until then. ``files`` has
+    file_name, lines and landed_at; its other columns are null for files that
+    have not landed.
+    """
+    told = announcements.select("file_name", "expected_lines", "announced_at")
+    every = files.drop("drop_folder").join(told, "file_name", "full_outer").withColumn(
+        "drop_folder", F.regexp_extract("file_name", L.DROP_FOLDER, 1))
+    drop = Window.partitionBy("drop_folder")
+    complete = F.bool_and(F.coalesce(F.col("lines") == F.col("expected_lines"), F.lit(False))).over(drop)
+    latest = F.max(F.greatest("landed_at", "announced_at")).over(drop)
+    return every.withColumn("complete", complete).withColumn("decided_at", F.when(complete, latest)).drop("expected_lines", "announced_at")
+
+
+def load_manifest(landed: DataFrame, announcements: DataFrame) -> DataFrame:
+    """Per file landed or announced: whether its drop waits, was loaded or rejected, since when, and what was wrong.
+
+    The fault named is that of the file's first bad line.
+    """
+    files = file_report(L.with_fields(L.landed_lines(landed)), typed_datasets())
+    judged = drop_status(announced_files(files, announcements))
+    rejected = F.col("complete") & (F.col("status") == REJECTED)
+    faults = [F.when(rejected, F.col(f"fault.{c}")).alias(c) for c in ("bad_line", "reason", "bad_column", "bad_value")]
+    return judged.select("drop_folder", "file_name", F.when(F.col("complete"), F.col("status")).otherwise(F.lit(WAITING)).alias("status"),
+                         "decided_at", *faults)
+
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("drop_folder", T.StringType()), T.StructField("file_name", T.StringType()), T.StructField("dataset", T.StringType()),
+    T.StructField("data_rows", T.LongType()), T.StructField("status", T.StringType()), T.StructField("bad_line", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField("bad_column", T.StringType()), T.StructField("bad_value", T.StringType()),
+    T.StructField("recorded_at", T.TimestampType())])
+
+
+def manifest(wh: Warehouse) -> DataFrame:
+    """The files of all drops that loads have decided on."""
+    CommittedTables(wh, RAW).create(LOAD_MANIFEST, MANIFEST_SCHEMA)
+    return wh.table(RAW, LOAD_MANIFEST)
+
+
+def raw_csv_load(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Load every landed drop into typed tables; report each file.
 
     Typed tables are created first where absent. One pass judges every file
-    (the report, one row per file, is written beside the staged lines). Data lines of drops to
-    load are staged once, partitioned by dataset; each typed table then
-    appends only its own partition, and the appends run concurrently.
-    Drops recorded in the manifest are skipped, so reruns and restarts
-    append nothing twice.
+    (the report, one row per file, is written beside the staged lines). Data
+    lines of drops to load are staged once, partitioned by dataset; each typed
+    table then takes its own partition, and these writes run concurrently.
+    One commit record shows the rows of all tables and the manifest at once: a
+    load that stops anywhere before it has loaded nothing, and a rerun skips
+    the drops that the manifest shows.
     """
-    lines = L.with_fields(L.landed_lines(landed))
-    if datasets is None:
-        datasets = sorted(t[len("bike_"):] for t in RETAIL_SCHEMAS)
+    lines, datasets = L.with_fields(L.landed_lines(landed)), typed_datasets()
     wh.create_typed_tables([table_of(d) for d in datasets])
     staged = f"{wh.root}/_landed_staging/{uuid.uuid4().hex}"
     drop_status(file_report(lines, datasets)).write.parquet(f"{staged}/report")
     report = wh.spark.read.parquet(f"{staged}/report")
-    done = loaded_drops(wh)
-    pending = report if done is None else report.join(done, "drop_folder", "left_anti")
-    to_load = pending.where(F.col("status") == LOADED).select("file_name")
-    present = {r.dataset for r in report.where(F.col("status") == LOADED).select("dataset").distinct().collect()}
-    datasets = [d for d in datasets if d in present]
-    to_stage = (lines.where(F.col("line_no") > 1).join(to_load, "file_name", "left_semi")
+    pending = report.join(manifest(wh).select("drop_folder").distinct(), "drop_folder", "left_anti")
+    to_load = pending.where(F.col("status") == LOADED)
+    present = {r.dataset for r in to_load.select("dataset").distinct().collect()}
+    to_stage = (lines.where(F.col("line_no") > 1).join(to_load.select("file_name"), "file_name", "left_semi")
                 .select("file_name", "line_no", "_f", "dataset"))
     to_stage.write.partitionBy("dataset").parquet(f"{staged}/lines")
-    staged_schema = to_stage.schema
+    tables, commit = CommittedTables(wh, RAW), uuid.uuid4().hex
 
-    def append(d: str) -> None:
+    def write(d: str) -> None:
         schema = RETAIL_SCHEMAS[table_of(d)]
         values, _ = L.field_values(schema)
-        part = wh.spark.read.schema(staged_schema).parquet(f"{staged}/lines").where(F.col("dataset") == d)
-        rows = L.with_texts(part, len(schema.fields), L.LOAD).select(*values)
-        wh.append(rows, RAW, table_of(d))
-
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(datasets) or 1))) as pool:
-        list(pool.map(append, datasets))
-    wh.append(pending.select("drop_folder", "file_name", "dataset", "data_rows", "status",
-                             F.current_timestamp().alias("recorded_at")), RAW, LOAD_MANIFEST)
+        part = wh.spark.read.schema(to_stage.schema).parquet(f"{staged}/lines").where(F.col("dataset") == d)
+        tables.write(L.with_texts(part, len(schema.fields), L.LOAD).select(*values), table_of(d), commit)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, [d for d in datasets if d in present]))
+    faults = [F.col(f"fault.{c}").alias(c) for c in ("bad_line", "reason", "bad_column", "bad_value")]
+    tables.write(pending.select("drop_folder", "file_name", "dataset", "data_rows", "status", *faults,
+                                F.current_timestamp().alias("recorded_at")), LOAD_MANIFEST, commit)
+    tables.record(commit)
     return report.select("file_name", "dataset", "data_rows", "status")
 
 
 def csv_bulk_load(wh: Warehouse, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append landed orders files by position; a bad file adds no rows.
+    """Append landed orders files by position; a bad file adds no rows and is written to ``landed_bad_files``.
 
     Returns (loaded rows with file_name and line_no, bad files).
     """
     schema = RETAIL_SCHEMAS["bike_orders"]
     wh.create_typed_tables(["bike_orders"])
+    tables, commit = CommittedTables(wh, RAW), uuid.uuid4().hex
     good, verdicts = L.bulk_rows(landed, "orders", schema)
     good = good.select("file_name", "line_no", *schema.fieldNames()).checkpoint()
-    wh.append(good.select(*schema.fieldNames()), RAW, "bike_orders")
-    bad = verdicts.where(~F.col("file_ok")).select("file_name")
+    tables.write(good.select(*schema.fieldNames()), "bike_orders", commit)
+    bad = report_bad_files(wh, verdicts.where(~F.col("file_ok")).select("file_name"), "bulk load", commit)
+    tables.record(commit)
     return good, bad
 
 
+def report_bad_files(wh: Warehouse, files: DataFrame, reader: str, read_id: str) -> DataFrame:
+    """Append the names of files that ``reader`` could not use to ``landed_bad_files``; returns them."""
+    wh.append(files.select("file_name", F.lit(reader).alias("reader"), F.lit(read_id).alias("read_id")), RAW, BAD_FILES)
+    return wh.table(RAW, BAD_FILES).where(F.col("read_id") == read_id).select("file_name")
+
+
 SCAN_ORDERS_SCHEMA = RETAIL_SCHEMAS["bike_orders"]
 SCAN_CUSTOMERS_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType())]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from shelfcheck.operators import checks as C
 from shelfcheck.operators.checks import Check
 from shelfcheck.plans.marts import product_popularity, sales_summary
 from shelfcheck.sources.catalog import PROD, QUALITY, STAGING, Warehouse
+from shelfcheck.sources.commits import CommittedTables
 
 STAGED = {"t_product_popularity": "product_id", "t_sales_summary": "store_id"}
 PUBLISHED = {"t_product_popularity": "prod_product_popularity", "t_sales_summary": "prod_sales_summary"}
@@ -53,11 +55,10 @@ def staging_gate(wh: Warehouse, as_of: dt.datetime) -> tuple[bool, int]:
     checks = mart_suite()
     try:
         staged = {t: wh.table(STAGING, t) for t in STAGED}
-        results = C.with_outcomes(C.evaluate(staged, checks), checks).withColumn(
-            "scanned_at", ntz_literal(as_of))
+        audit = uuid.uuid4().hex
+        results = C.evaluate(staged, checks).withColumn("scanned_at", ntz_literal(as_of)).withColumn("audit_id", F.lit(audit))
         wh.append(results.drop("position"), QUALITY, GATE_RESULTS)
-        rows = (wh.table(QUALITY, GATE_RESULTS).where(F.col("scanned_at") == ntz_literal(as_of))
-                .select("outcome").collect())
+        rows = wh.table(QUALITY, GATE_RESULTS).where(F.col("audit_id") == audit).select("outcome").collect()
         failed = sum(1 for r in rows if r.outcome != C.PASS) + max(0, len(checks) - len(rows))
     except Exception:
         failed = len(checks)
@@ -72,22 +73,20 @@ def gate_rows(wh: Warehouse, passed: bool, failed: int) -> DataFrame:
 def publish_marts(wh: Warehouse, frames: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """Stage, audit, and on a pass copy the audited staged tables to production.
 
-    Both copies are written in full under temporary names first and then
-    renamed into place, so production never holds one new table without the
-    other unless the job stops between the two renames.
+    Both copies are written in full first; one commit record then makes
+    production show them instead of the ones before, so it never holds one new
+    table without the other, wherever the job stops. Until the first record
+    the production tables count as absent.
     """
     staging_marts_build(wh, frames)
     passed, _ = staging_gate(wh, as_of)
+    production, commit = CommittedTables(wh, PROD, latest_only=True), uuid.uuid4().hex
     if passed:
         for staged, published in PUBLISHED.items():
-            wh.replace(wh.table(STAGING, staged), PROD, f"{published}__next")
-        for published in PUBLISHED.values():
-            if wh.exists(PROD, published):
-                wh.spark.sql(f"DROP TABLE {wh.name(PROD, published)}")
-            wh.spark.sql(f"ALTER TABLE {wh.name(PROD, published + '__next')} RENAME TO "
-                         f"{wh.name(PROD, published)}")
-    rows = []
-    for published in PUBLISHED.values():
-        count = wh.table(PROD, published).count() if wh.exists(PROD, published) else None
-        rows.append((published, passed, count))
+            audited = wh.table(STAGING, staged)
+            production.create(published, audited.schema)
+            production.write(audited, published, commit)
+        production.record(commit)
+    present = production.count() > 0
+    rows = [(published, passed, wh.table(PROD, published).count() if present else None) for published in PUBLISHED.values()]
     return wh.spark.createDataFrame(rows, "table_name string, published boolean, row_count bigint")

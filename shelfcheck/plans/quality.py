@@ -122,7 +122,7 @@ def check_invalid_phone(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_min(frames: Mapping[str, DataFrame], targets=MIN_TARGETS) -> DataFrame:
     """Least non-null value of each target column; pass at or above zero."""
-    res = C.with_outcomes(C.evaluate(frames, min_checks(targets)), min_checks(targets))
+    res = C.evaluate(frames, min_checks(targets))
     return res.select(
         "dataset", "column_name", F.col("value").alias("min_value"), "outcome")
 
@@ -140,7 +140,7 @@ def check_thresholds(frames: Mapping[str, DataFrame], tables: Sequence[str] = RE
                      min_targets=MIN_TARGETS) -> DataFrame:
     """Row-count, missing-count and minimum metrics turned into outcomes."""
     checks = row_count_checks(tables) + missing_count_checks(frames, tables) + min_checks(min_targets)
-    res = C.with_outcomes(C.evaluate(frames, checks), checks)
+    res = C.evaluate(frames, checks)
     return res.select(
         "check_type", "dataset",
         F.when(F.col("check_type") == C.ROW_COUNT, F.lit(None)).otherwise(F.col("column_name"))

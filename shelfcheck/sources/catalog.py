@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcheck.session import new_run_folder
+from shelfcheck.sources.commits import CommittedTables
 from shelfcheck.tables import LOOKUP_SCHEMAS, RETAIL_SCHEMAS
 
 RAW, STAGING, PROD, QUALITY, REPORT = "raw", "staging", "prod", "quality", "report"
@@ -67,18 +68,22 @@ class Warehouse:
     def columns(self, namespace: str, table: str) -> list[str]:
         return self.table(namespace, table).columns
 
-    def create(self, namespace: str, table: str, schema: T.StructType) -> None:
+    def create(self, namespace: str, table: str, schema: T.StructType, partition: str | None = None) -> None:
         """Create an empty Parquet table unless it exists."""
         self.ensure(namespace)
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({cols}) USING parquet")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({cols}) USING parquet"
+                       + (f" PARTITIONED BY ({_quote(partition)})" if partition else ""))
 
     def create_typed_tables(self, names=None) -> list[str]:
-        """Typed tables in ``raw`` (retail or lookup), created where absent."""
-        schemas = {**RETAIL_SCHEMAS, **LOOKUP_SCHEMAS}
+        """Typed tables in ``raw``, created where absent; loads commit to the retail ones together."""
         names = list(RETAIL_SCHEMAS) if names is None else list(names)
+        committed = CommittedTables(self, RAW)
         for t in names:
-            self.create(RAW, t, schemas[t])
+            if t in RETAIL_SCHEMAS:
+                committed.create(t, RETAIL_SCHEMAS[t])
+            else:
+                self.create(RAW, t, LOOKUP_SCHEMAS[t])
         return names
 
     def register(self, namespace: str, table: str, path: str) -> None:

@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 from shelfcheck.functions.dates import parse_date_auto
 
 # One CSV field: a quoted run with doubled quotes, or a run without commas.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep long fields off the matcher's stack.
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Null spellings: the bulk load knows only NULL and the unquoted empty field;
 # the quality scan also treats N/A, NA and a quoted empty string as null.
@@ -36,6 +37,9 @@ SCAN_NULLS = ("", "NULL", "N/A", "NA")
 
 LOAD, SCAN = "load", "scan"
 
+# The folder part of a file name, which names its drop.
+DROP_FOLDER = r"^(.*/)[^/]*\z"
+
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -46,7 +50,7 @@ def landed_lines(landed: DataFrame) -> DataFrame:
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return landed.select(
         "file_name",
-        F.regexp_extract("file_name", r"^(.*/)[^/]*\z", 1).alias("drop_folder"),
+        F.regexp_extract("file_name", DROP_FOLDER, 1).alias("drop_folder"),
         F.regexp_extract("file_name", r"([^/]+)\.csv\z", 1).alias("dataset"),
         "line_no", text.alias("text"), "landed_at")
 
@@ -123,6 +127,23 @@ def field_values(schema: T.StructType, strict: Sequence[str] | None = None,
     return values, row_ok
 
 
+def row_fault(schema: T.StructType) -> Column:
+    """What keeps the texts ``_t{i}`` of a line out of a table: reason, bad_column and bad_value; null if nothing does.
+
+    A row with more fields than the table is an ``extra_field``; else the first
+    value by position that does not convert is the ``bad_value``.
+    """
+    text = F.lit(None).cast("string")
+    fault = F.lit(None).cast("struct<reason:string,bad_column:string,bad_value:string>")
+    for i, fld in reversed(list(enumerate(schema.fields))):
+        if not isinstance(fld.dataType, T.StringType):
+            _, ok = convert(F.col(f"_t{i}"), fld.dataType)
+            fault = F.when(~ok, F.struct(F.lit("bad_value").alias("reason"), F.lit(fld.name).alias("bad_column"),
+                                         F.col(f"_t{i}").alias("bad_value"))).otherwise(fault)
+    extra = F.struct(F.lit("extra_field").alias("reason"), text.alias("bad_column"), text.alias("bad_value"))
+    return F.when(F.size("_f") > len(schema.fields), extra).otherwise(fault)
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Lines with their raw fields as ``_f``."""
     return lines.withColumn("_f", split_fields(F.col("text")))

@@ -73,7 +73,7 @@ def test_empty_table_row_count_and_min(spark):
     empty = frame(spark, "bike_stocks", [])
     checks = [Check("bike_stocks", "rows", C.ROW_COUNT, op=">", bound=0),
               Check("bike_stocks", "min", C.MIN, ("quantity",), op=">=", bound=0)]
-    rows = C.with_outcomes(C.evaluate({"bike_stocks": empty}, checks), checks).orderBy("position").collect()
+    rows = C.evaluate({"bike_stocks": empty}, checks).orderBy("position").collect()
     assert (rows[0].value, rows[0].outcome) == (0.0, "fail")
     assert (rows[1].value, rows[1].outcome) == (None, "not_evaluated")
 

@@ -115,25 +115,109 @@ def test_parse_date_auto_formats(spark):
     assert got == [dt.date(2024, 2, 29), dt.date(2024, 2, 3), dt.date(2024, 2, 3), None, None, None, None, None]
 
 
-def test_stream_load_equals_batch_load(spark, tmp_path, wh):
-    files = {
-        "landing/ws/2024-02-06/orders.csv": ORDERS_OK,
-        "landing/ws/2024-02-06/customers.csv": CUSTOMERS_OK,
-        "landing/ws/2024-02-07/orders.csv": ORDERS_EXTRA_FIELD,
-    }
-    landed = landed_frame(spark, files, minutes_apart=60 * 24 * 9)
-    inbox = tmp_path / "inbox"
-    for i, (name, lines) in enumerate(files.items()):
-        landed_frame(spark, {name: lines}).withColumn(
-            "landed_at", F.lit(T0 + dt.timedelta(days=9 * i)).cast("timestamp_ntz")
-        ).write.parquet(str(inbox / f"part{i}"))
-    stream = read_stream(spark, str(inbox / "*"), landed.schema, 1)
-    run_available(stream, landing.buffer_handler(wh), str(tmp_path / "ck"))
-    landing.commit_ready(wh, None)
-    landing.commit_ready(wh, None)
-    report = {r.file_name: r.status for r in landing.load_report(wh).collect()}
-    assert report == {"landing/ws/2024-02-06/orders.csv": "loaded",
-                      "landing/ws/2024-02-06/customers.csv": "loaded",
-                      "landing/ws/2024-02-07/orders.csv": "rejected"}
+def announced(spark, files: dict[str, int]):
+    rows = [(name, lines, T0 + dt.timedelta(hours=k)) for k, (name, lines) in enumerate(files.items())]
+    return spark.createDataFrame(rows, "file_name string, expected_lines long, announced_at timestamp_ntz")
+
+
+DROPS = {
+    "landing/ws/2024-02-06/orders.csv": ORDERS_OK,
+    "landing/ws/2024-02-06/customers.csv": CUSTOMERS_OK,
+    "landing/ws/2024-02-07/orders.csv": ORDERS_EXTRA_FIELD,
+    "landing/ws/2024-02-07/customers.csv": CUSTOMERS_OK,
+    "landing/ws/2024-02-08/orders.csv": ORDERS_OK,
+    "landing/ws/2024-02-09/orders.csv": ORDERS_OK,
+    "landing/ws/2024-02-10/orders.csv": ORDERS_OK,
+    "landing/ws/2024-02-11/customers.csv": CUSTOMERS_BAD,
+}
+# The third drop misses a file, the fourth a line, the fifth an announcement.
+ANNOUNCED = {name: len(lines) for name, lines in DROPS.items() if "02-10" not in name} | {
+    "landing/ws/2024-02-08/stocks.csv": 4, "landing/ws/2024-02-09/orders.csv": 4, "landing/ws/2024-02-12/orders.csv": 2}
+
+
+def test_load_manifest_names_the_first_fault(spark):
+    files = DROPS | {"landing/ws/2024-02-13/customers.csv": [CUSTOMERS_OK[0], '1,Ana', '"x,1",Bo', "abc,Cy"], "landing/ws/2024-02-13/odd.csv": ["a", "b"]}
+    told = announced(spark, ANNOUNCED | {name: len(files[name]) for name in files if "02-13" in name})
+    landed = landed_frame(spark, files)
+    found = {r.file_name.removeprefix("landing/ws/2024-02-"): r for r in loading.load_manifest(landed, told).collect()}
+    assert len(found) == len(set(ANNOUNCED) | set(files))
+    faults = {name: (r.bad_line, r.reason, r.bad_column, r.bad_value) for name, r in found.items() if r.bad_line}
+    assert faults == {"07/orders.csv": (2, "extra_field", None, None), "11/customers.csv": (2, "bad_value", "customer_id", "abc"),
+                      "13/customers.csv": (3, "bad_value", "customer_id", "x,1"), "13/odd.csv": (2, "extra_field", None, None)}
+    assert {name for name, r in found.items() if r.status == "waiting"} == {"08/orders.csv", "08/stocks.csv", "09/orders.csv", "10/orders.csv", "12/orders.csv"}
+    assert {name for name, r in found.items() if r.status == "loaded"} == {"06/orders.csv", "06/customers.csv"}
+    assert all((r.decided_at is None) == (r.status == "waiting") and r.drop_folder.endswith("/") for r in found.values())
+    # The drop of the 7th was complete when the later of its announcements came.
+    assert found["07/orders.csv"].decided_at == found["07/customers.csv"].decided_at == T0 + dt.timedelta(hours=3)
+
+
+@pytest.mark.parametrize("order", [1, 2])
+def test_stream_loads_complete_drops_in_any_order(spark, tmp_path, wh, order):
+    import random
+
+    inbox, landed = tmp_path / "inbox", landed_frame(spark, DROPS)
+    rows = landed.collect()
+    random.Random(order).shuffle(rows)
+    for i in range(4):
+        spark.createDataFrame(rows[i::4], landed.schema).coalesce(1).write.parquet(str(inbox / f"part{i}"))
+        # Each run resumes from the checkpoint of the one before.
+        stream = read_stream(spark, str(inbox / "*"), landed.schema, 1)
+        run_available(stream, landing.batch_handler(wh, announced(spark, ANNOUNCED)), str(tmp_path / "ck"))
+    landing.load_complete(wh, announced(spark, ANNOUNCED))
+    report = {r.file_name[19:]: (r.data_rows, r.status) for r in landing.load_report(wh).collect()}
+    assert report == {"06/orders.csv": (2, "loaded"), "06/customers.csv": (3, "loaded"), "07/orders.csv": (1, "rejected"),
+                      "07/customers.csv": (3, "rejected"), "08/orders.csv": (2, "waiting"), "09/orders.csv": (2, "waiting"),
+                      "10/orders.csv": (2, "waiting"), "11/customers.csv": (1, "rejected")}
     assert wh.table(RAW, "bike_orders").count() == 2
     assert wh.table(RAW, "bike_customers").count() == 3
+
+
+class Stopped(Exception):
+    pass
+
+
+class StoppingWarehouse(Warehouse):
+    """A warehouse whose job ends before its write number ``writes_left``."""
+
+    writes_left = 0
+
+    def append(self, df, namespace, table):
+        self.writes_left -= 1
+        if self.writes_left < 0:
+            raise Stopped
+        super().append(df, namespace, table)
+
+
+def test_a_load_stopped_at_any_write_leaves_nothing_and_reruns_once(spark, tmp_path):
+    landed = landed_frame(spark, {n: lines for n, lines in DROPS.items() if "02-06" in n or "02-07" in n})
+    for writes in range(5):
+        wh = StoppingWarehouse(spark, str(tmp_path / f"wh{writes}"), suffix=f"_s{writes}_{abs(hash(str(tmp_path))) % 10**8}")
+        wh.writes_left = writes
+        if writes < 4:
+            with pytest.raises(Stopped):
+                loading.raw_csv_load(wh, landed)
+            assert [wh.table(RAW, t).count() for t in ("bike_orders", "bike_customers")] == [0, 0]
+            assert loading.manifest(wh).count() == 0
+        wh.writes_left = 100
+        for _ in range(2):
+            loading.raw_csv_load(wh, landed)
+        assert [wh.table(RAW, t).count() for t in ("bike_orders", "bike_customers")] == [2, 3]
+        assert loading.manifest(wh).count() == 4
+
+
+def test_a_quoted_field_of_a_megabyte_loads(spark, wh):
+    long = 'x""' * 350_000
+    lines = [CUSTOMERS_OK[0], f'7,"{long}",Lee,"a, b",,,,,']
+    landed = landed_frame(spark, {"landing/ws/2024-02-06/customers.csv": lines})
+    assert loading.raw_csv_load(wh, landed).first().status == "loaded"
+    (row,) = wh.table(RAW, "bike_customers").collect()
+    assert row.first_name == 'x"' * 350_000 and (row.last_name, row.phone) == ("Lee", "a, b")
+
+
+def test_bad_files_are_reported(spark, wh):
+    landed = landed_frame(spark, {"landing/ws/2024-02-07/orders.csv": ORDERS_EXTRA_FIELD, "landing/ws/2024-02-07/customers.csv": CUSTOMERS_BAD})
+    loading.csv_bulk_load(wh, landed)
+    _, unreadable = L.csv_scan_inferred(landed, loading.SCAN_CUSTOMERS_SCHEMA)
+    loading.report_bad_files(wh, unreadable, "quality scan", "one")
+    found = {(r.file_name, r.reader) for r in wh.table(RAW, loading.BAD_FILES).collect()}
+    assert found == {("landing/ws/2024-02-07/orders.csv", "bulk load"), ("landing/ws/2024-02-07/customers.csv", "quality scan")}

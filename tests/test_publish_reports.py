@@ -42,6 +42,46 @@ def test_publish_on_pass_and_untouched_on_fail(spark, wh):
     assert wh.table(CAT.STAGING, "t_sales_summary").count() == 3
 
 
+class Stopped(Exception):
+    pass
+
+
+class StoppingWarehouse(CAT.Warehouse):
+    """A warehouse whose job ends before its write number ``writes_left``."""
+
+    writes_left = 100
+
+    def append(self, df, namespace, table):
+        self.writes_left -= 1
+        if self.writes_left < 0:
+            raise Stopped
+        super().append(df, namespace, table)
+
+
+def test_publishing_stopped_at_any_write_shows_both_old_or_both_new_tables(spark, tmp_path):
+    wh = StoppingWarehouse(spark, str(tmp_path / "wh"), suffix=f"_s{abs(hash(str(tmp_path))) % 10**8}")
+    publish.publish_marts(wh, retail(spark, [1]), AS_OF)
+
+    def shown():
+        return [r.total_sales for t in publish.PUBLISHED.values() for r in wh.table(CAT.PROD, t).collect()]
+
+    assert shown() == [Decimal("2.00")] * 2
+    # The gate writes once, each table once, and the commit record last.
+    for writes in range(1, 4):
+        wh.writes_left = writes
+        with pytest.raises(Stopped):
+            publish.publish_marts(wh, retail(spark, [1, 1]), AS_OF)
+        assert shown() == [Decimal("2.00")] * 2
+    wh.writes_left = 4
+    publish.publish_marts(wh, retail(spark, [1, 1]), AS_OF)
+    assert shown() == [Decimal("4.00")] * 2
+
+
+def test_a_passing_audit_passes_after_a_failed_one_of_the_same_time(spark, wh):
+    published = [publish.publish_marts(wh, retail(spark, stores), AS_OF).first().published for stores in ([None], [1])]
+    assert published == [False, True]
+
+
 def test_failed_gate_leaves_production_absent(spark, wh):
     out = publish.publish_marts(wh, retail(spark, [None]), AS_OF).collect()
     assert [(r.published, r.row_count) for r in out] == [(False, None), (False, None)]

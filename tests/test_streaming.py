@@ -96,8 +96,8 @@ def test_outcome_stream_survives_restart(spark, sf001, tmp_path, wh):
     assert_same_rows(spark_rows(outcomes.current_outcomes(wh)), spark_rows(expected))
 
 
-def test_landed_stream_across_restart_equals_batch_load(spark, sf001, tmp_path, wh):
-    from shelfcheck.plans.loading import raw_csv_load
+def test_landed_stream_across_restart_loads_complete_drops_as_the_batch_load(spark, sf001, tmp_path, wh):
+    from shelfcheck.plans.loading import load_manifest, raw_csv_load
     from shelfcheck.sources.catalog import RAW
     from shelfcheck.streaming import landing
 
@@ -105,12 +105,18 @@ def test_landed_stream_across_restart_equals_batch_load(spark, sf001, tmp_path,
     inbox = tmp_path / "inbox"
     schema = spark.read.parquet(f"{sf001}/landed_files.parquet").schema
     checkpoint = str(tmp_path / "ck")
+    announcements = spark.read.parquet(f"{sf001}/drop_announcements.parquet")
     for upto in (2, 4):
         _stage(files, inbox, upto)
-        run_available(read_stream(spark, str(inbox), schema, 1), landing.buffer_handler(wh), checkpoint)
-    landing.commit_ready(wh, None)
+        run_available(read_stream(spark, str(inbox), schema, 1), landing.batch_handler(wh, announcements), checkpoint)
     batch_wh = Warehouse(spark, str(tmp_path / "batch"), suffix=wh.suffix + "b")
-    expected = raw_csv_load(batch_wh, spark.read.parquet(f"{sf001}/landed_files.parquet"))
-    assert_same_rows(spark_rows(landing.load_report(wh)), spark_rows(expected))
+    landed = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    statuses = load_manifest(landed, announcements).select("file_name", "status").cache()
+    complete = landed.join(statuses.where("status != 'waiting'"), "file_name", "left_semi")
+    expected = raw_csv_load(batch_wh, complete)
+    report = landing.load_report(wh)
+    assert report.where("status = 'waiting'").count() > 0
+    assert_same_rows(spark_rows(report.where("status != 'waiting'")), spark_rows(expected))
+    assert_same_rows(spark_rows(report.select("file_name", "status")), spark_rows(statuses.join(landed, "file_name", "left_semi")))
     for table in ("bike_orders", "bike_customers", "bike_order_items"):
         assert_same_rows(spark_rows(wh.table(RAW, table)), spark_rows(batch_wh.table(RAW, table)))

@@ -19,6 +19,7 @@ from shelfcheck.functions.slugs import check_slug
 from shelfcheck.operators.hierarchy import management_chain
 from shelfcheck.plans import export as X
 from shelfcheck.plans import history as H
+from shelfcheck.plans import keys as K
 from shelfcheck.plans import loading as LD
 from shelfcheck.plans import marts as M
 from shelfcheck.plans import publish as PB
@@ -566,3 +567,24 @@ def landed_file_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_shipped_before_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose shipped date precedes their order date."""
     return Q.orders_shipped_before_ordered(read_table(spark, tables_dir, "bike_orders"))
+
+
+def production_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per production build: the staging build it followed and what its audit had said by then."""
+    return RL.production_provenance(read_table(spark, tables_dir, "run_log"))
+
+
+def enforce_table_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retail tables rebuilt with unique keys; rows kept, removed and quarantined per table."""
+    return K.enforce_table_keys(CAT.Warehouse.isolated(spark, "enforce_table_keys"), _retail(spark, tables_dir))
+
+
+def mart_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the popularity mart and the sales summary report different revenue."""
+    t = _retail(spark, tables_dir, ("bike_order_items", "bike_orders", "bike_products"))
+    return M.mart_revenue_reconciliation(t["bike_order_items"], t["bike_orders"], t["bike_products"])
+
+
+def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted share of passed checks per export, data domain and quality dimension."""
+    return H.quality_scorecard(_check_records(spark, tables_dir))

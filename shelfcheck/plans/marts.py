@@ -234,3 +234,49 @@ FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_
 JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id
 GROUP BY a.product_id, b.product_id
 """
+
+
+def mart_revenue_reconciliation(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Why the two marts report different revenue, in five steps from one total to the other.
+
+    The popularity mart counts lines of catalogue products; the sales summary
+    counts lines once per row of their order. Lines are first summed per order,
+    apart for unknown products, and meet the number of order rows in the same
+    aggregation, so no line is ever joined to an order.
+    """
+    lines = items.select("order_id", "product_id", F.coalesce(line_amount(), F.lit(0)).cast("decimal(38,2)").alias("amount"))
+    unknown = lines.select("product_id").distinct().join(products.select("product_id"), "product_id", "left_anti")
+    strays = lines.alias("l").join(unknown.alias("u"), F.expr("l.product_id <=> u.product_id"), "left_semi")
+    none, nothing = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(38,2)")
+    facts = (lines.select("order_id", F.lit(1).cast("bigint").alias("lines"), "amount", none.alias("stray_lines"), nothing.alias("stray_amount"), none.alias("k"))
+             .union(strays.select("order_id", none, nothing, F.lit(1).cast("bigint"), "amount", none))
+             .union(orders.where("order_id is not null").select("order_id", none, nothing, none, nothing, F.lit(1).cast("bigint"))))
+    per_order = facts.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in ("lines", "amount", "stray_lines", "stray_amount", "k")])
+    steps = (("popularity_total", "{all} - {stray}"), ("orders_unknown", "CASE WHEN k = 0 THEN {stray} - {all} END"),
+             ("products_unknown", "CASE WHEN k >= 1 THEN {stray} END"), ("repeated_orders", "CASE WHEN k >= 2 THEN (k - 1) * {all} END"),
+             ("summary_total", "k * {all}"))
+    ledger = []
+    for i, (component, rule) in enumerate(steps, start=1):
+        total = [F.coalesce(F.sum(F.expr(rule.format(all=c, stray=f"stray_{c}")).cast(t)), F.lit(0)).cast(t).alias(c)
+                 for c, t in (("lines", "bigint"), ("amount", "decimal(38,2)"))]
+        ledger.append(F.struct(F.lit(i).alias("step"), F.lit(component).alias("component"), *total))
+    return per_order.agg(F.array(*ledger).alias("ledger")).select(F.inline("ledger"))
+
+
+MART_REVENUE_RECONCILIATION_SQL = """
+WITH k AS (SELECT order_id, count(*) AS k FROM bike_orders GROUP BY order_id),
+lines AS (
+    SELECT coalesce(i.list_price * i.quantity, 0) AS amount, coalesce(k.k, 0) AS k,
+           CASE WHEN i.product_id IN (SELECT product_id FROM bike_products) THEN 1 ELSE 0 END AS p
+    FROM bike_order_items i LEFT JOIN k ON k.order_id = i.order_id
+), counted AS (
+    SELECT amount, unnest([
+        {'step': 1, 'component': 'popularity_total', 'n': p},
+        {'step': 2, 'component': 'orders_unknown', 'n': CASE WHEN k = 0 THEN -p ELSE 0 END},
+        {'step': 3, 'component': 'products_unknown', 'n': CASE WHEN k >= 1 THEN 1 - p ELSE 0 END},
+        {'step': 4, 'component': 'repeated_orders', 'n': CASE WHEN k >= 2 THEN k - 1 ELSE 0 END},
+        {'step': 5, 'component': 'summary_total', 'n': k}]) AS s
+    FROM lines
+)
+SELECT s.step, s.component, CAST(sum(s.n) AS BIGINT) AS lines, sum(s.n * amount) AS amount FROM counted GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcheck.operators.asof import with_latest_before
 from shelfcheck.plans.suite import RETAIL_SUITE, SCAN_ASSET
 from shelfcheck.operators.checks import FAIL, NOT_EVALUATED, PASS
 
@@ -99,8 +100,45 @@ def mart_gate_results(run_log: DataFrame, results: DataFrame, gate: str = "stagi
         "run_id", "result_id", "dataset", "check_name", "value", "outcome", "scanned_at", (~passed).alias("publish_held"))
 
 
+def production_provenance(run_log: DataFrame) -> DataFrame:
+    """Per production build: the latest staging build stored before it, and whether that build's audit had passed by then.
+
+    Storage order decides, not logged_at. ``gate`` is failed if the staging
+    run's audit had failed, else passed if it had finished, else none.
+    """
+    built = run_log.where((F.col("event_type") == "ASSET_MATERIALIZATION") & F.col("asset_key").isin("staging_marts", "prod_marts"))
+    builds = built.select("storage_id", "run_id", "asset_key", "logged_at").dropDuplicates(["storage_id"])
+    staging = F.when(F.col("asset_key") == "staging_marts", F.struct("storage_id", "run_id"))
+    production = with_latest_before(builds, "storage_id", staging, "staging").where(F.col("asset_key") == "prod_marts")
+    audits = run_log.where(F.col("asset_key") == "staging_gate").groupBy(F.col("run_id").alias("staging_run_id")).agg(
+        *[F.min(F.when(F.col("event_type") == event, F.col("storage_id"))).alias(name)
+          for event, name in (("STEP_FAILURE", "failed"), ("ASSET_MATERIALIZATION", "passed"))])
+    gate = (F.when(F.col("staging_storage_id").isNull(), F.lit(None)).when(F.col("failed") < F.col("storage_id"), F.lit("failed"))
+            .when(F.col("passed") < F.col("storage_id"), F.lit("passed")).otherwise(F.lit("none")))
+    return production.select(
+        "storage_id", "run_id", F.col("logged_at").alias("published_at"), F.col("staging.storage_id").alias("staging_storage_id"),
+        F.col("staging.run_id").alias("staging_run_id")).join(audits, "staging_run_id", "left").select(
+        "storage_id", "run_id", "published_at", "staging_storage_id", "staging_run_id", gate.alias("gate"))
+
+
 # Reference SQL (DuckDB dialect).
 
+PRODUCTION_PROVENANCE_SQL = """
+WITH log AS (SELECT DISTINCT ON (storage_id) * FROM run_log),
+builds AS (SELECT * FROM log WHERE event_type = 'ASSET_MATERIALIZATION'),
+matched AS (
+    SELECT p.storage_id, p.run_id, p.logged_at, s.storage_id AS staging_storage_id, s.run_id AS staging_run_id
+    FROM (SELECT * FROM builds WHERE asset_key = 'prod_marts') p
+    ASOF LEFT JOIN (SELECT * FROM builds WHERE asset_key = 'staging_marts') s ON p.storage_id > s.storage_id
+)
+SELECT m.storage_id, m.run_id, m.logged_at AS published_at, m.staging_storage_id, m.staging_run_id,
+       CASE WHEN m.staging_storage_id IS NULL THEN NULL
+            WHEN bool_or(g.event_type = 'STEP_FAILURE') THEN 'failed'
+            WHEN bool_or(g.event_type = 'ASSET_MATERIALIZATION') THEN 'passed' ELSE 'none' END AS gate
+FROM matched m LEFT JOIN log g ON g.run_id = m.staging_run_id AND g.asset_key = 'staging_gate' AND g.storage_id < m.storage_id
+GROUP BY m.storage_id, m.run_id, m.logged_at, m.staging_storage_id, m.staging_run_id
+"""
+
 SCAN_RESULTS_HISTORY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM scan_results WHERE asset_key = 'quality_scan'),
 parts AS (

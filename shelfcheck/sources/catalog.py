@@ -1,6 +1,7 @@
 """Catalog tables in namespaces: create, register, replace, append and read.
 
 A :class:`Warehouse` keeps its namespaces (``raw`` for the typed tables,
+``clean`` for those with unique keys,
 ``staging`` and ``prod`` for marts, ``quality`` for scan results, ``report``
 for report tables) as databases located below one shared root folder, so
 every executor can reach them. A warehouse made with a ``suffix`` keeps its
@@ -20,7 +21,7 @@ from shelfcheck.session import new_run_folder
 from shelfcheck.sources.commits import CommittedTables
 from shelfcheck.tables import LOOKUP_SCHEMAS, RETAIL_SCHEMAS
 
-RAW, STAGING, PROD, QUALITY, REPORT = "raw", "staging", "prod", "quality", "report"
+RAW, CLEAN, STAGING, PROD, QUALITY, REPORT = "raw", "clean", "staging", "prod", "quality", "report"
 
 
 def _quote(name: str) -> str:

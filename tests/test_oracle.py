@@ -9,7 +9,7 @@ import pytest
 from shelfcheck import jobs
 from shelfcheck.functions.dates import PARSE_DATE_AUTO_SQL
 from shelfcheck.operators.hierarchy import STAFF_MANAGEMENT_CHAIN_SQL
-from shelfcheck.plans import loading, marts, quality, reports, runlog, suite
+from shelfcheck.plans import history, keys, loading, marts, quality, reports, runlog, suite
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "scan_results_history": (jobs.scan_results_history, runlog.SCAN_RESULTS_HISTORY_SQL),
     "mart_gate_results": (jobs.mart_gate_results, runlog.MART_GATE_RESULTS_SQL),
     "products_bought_together": (jobs.products_bought_together, marts.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "production_provenance": (jobs.production_provenance, runlog.PRODUCTION_PROVENANCE_SQL),
+    "enforce_table_keys": (jobs.enforce_table_keys, keys.ENFORCE_TABLE_KEYS_SQL),
+    "mart_revenue_reconciliation": (jobs.mart_revenue_reconciliation, marts.MART_REVENUE_RECONCILIATION_SQL),
+    "quality_scorecard": (jobs.quality_scorecard, history.QUALITY_SCORECARD_SQL),
 }
 
 ORDERED = {"product_popularity", "top_products_by_revenue", "quality_scan"}

@@ -260,10 +260,15 @@ def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_row_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to 100 customers failing the phone check, stamped with check and time."""
+    """Up to 100 customers failing the phone check, stamped with check and time.
+
+    All orders shipped ahead of their required date get the same stamps and go to ``quality.shipped_ahead_rows``.
+    """
     frames = _suite_tables(spark, tables_dir)
-    check = next(c for c in S.RETAIL_SUITE if c.name == "customer phone present")
-    return S.failed_row_sample(frames, check, DEFAULT_AS_OF)
+    phone, ahead = (next(c for c in S.RETAIL_SUITE if c.name == name) for name in ("customer phone present", "shipped ahead of required"))
+    wh = CAT.Warehouse.isolated(spark, "failed_row_samples")
+    wh.replace(S.failed_row_sample(frames, ahead, DEFAULT_AS_OF), CAT.QUALITY, "shipped_ahead_rows")
+    return S.failed_row_sample(frames, phone, DEFAULT_AS_OF)
 
 
 def failed_rows_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -588,3 +593,13 @@ def mart_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted share of passed checks per export, data domain and quality dimension."""
     return H.quality_scorecard(_check_records(spark, tables_dir))
+
+
+def customer_reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated different customers of each store in every run of whole months, from stored daily summaries."""
+    wh = CAT.Warehouse.isolated(spark, "customer_reach_by_period")
+    wh.replace(M.customer_reach_by_day(read_table(spark, tables_dir, "bike_orders")), CAT.QUALITY, "customer_reach_by_day")
+    months = "explode(sequence(date'2022-01-01', date'2024-06-01', interval 1 month))"
+    ranges = (spark.range(1).selectExpr(f"{months} AS from_date").selectExpr("from_date", f"{months} AS last")
+              .where("last >= from_date").selectExpr("from_date", "last_day(last) AS to_date"))
+    return M.customer_reach_by_period(wh.table(CAT.QUALITY, "customer_reach_by_day"), ranges)

@@ -280,3 +280,31 @@ lines AS (
 )
 SELECT s.step, s.component, CAST(sum(s.n) AS BIGINT) AS lines, sum(s.n * amount) AS amount FROM counted GROUP BY ALL
 """
+
+
+def customer_reach_by_day(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """Per store and day: order rows, and a sketch of its customers that can be merged with others.
+
+    A sketch of 2^14 cells estimates within 0.8 % (one standard deviation),
+    whatever the number of customers and however many sketches are merged.
+    """
+    return orders.groupBy("store_id", F.col("order_date").alias("day")).agg(
+        F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", precision).alias("customers"))
+
+
+def customer_reach_by_period(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per store and range of days (from_date, to_date): order rows and estimated different customers.
+
+    Reads the daily summaries only. Days between two neighbouring bounds of any
+    ranges are merged once; a range then merges a few such stretches instead of
+    all its days. Ranges without orders give no row.
+    """
+    bounds = ranges.select(F.explode(F.array("from_date", F.date_add("to_date", 1))).alias("start")).distinct()
+    starts = bounds.agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    # A stretch is named by the last bound that does not lie after its days.
+    placed = daily.crossJoin(F.broadcast(starts)).withColumn("start", F.array_max(F.filter("starts", lambda s: s <= F.col("day"))))
+    merged = [F.sum("orders").alias("orders"), F.hll_union_agg("customers").alias("customers")]
+    stretches = placed.where("start is not null").groupBy("store_id", "start").agg(*merged)
+    inside = ranges.distinct().join(bounds, F.col("start").between(F.col("from_date"), F.col("to_date")))
+    return stretches.join(F.broadcast(inside), "start").groupBy("store_id", "from_date", "to_date").agg(*merged).withColumn(
+        "customers", F.hll_sketch_estimate("customers").cast("double"))

@@ -83,3 +83,16 @@ def test_scorecard_of_odd_attributes(spark):
     table = spark.createDataFrame(rows, "export_id string, evaluationStatus string, attributes map<string,string>")
     checks = {(r.data_domain, r.dimension): tuple(r)[3:] for r in history.quality_scorecard(table).collect()}
     assert checks == {("d", "A"): (3, 4, 3, 0.75), ("d", "B"): (1, 3, 3, 1.0), (None, "A"): (1, 0, 0, None)}
+
+
+def test_reach_of_any_period_is_near_the_exact_count(spark, sf001):
+    orders = read_tables(spark, sf001, "bike_orders")["bike_orders"]
+    ranges = spark.sql("SELECT * FROM VALUES (date'2022-03-05', date'2023-11-17'), (date'2023-11-17', date'2023-11-17'), "
+                       "(date'2022-01-01', date'2024-06-30'), (date'2021-01-01', date'2021-12-31') AS r(from_date, to_date)")
+    exact = orders.join(ranges, F.expr("order_date BETWEEN from_date AND to_date")).groupBy("store_id", "from_date", "to_date").agg(
+        F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+    daily = marts.customer_reach_by_day(orders)
+    found = {tuple(r)[:4]: r.customers for r in marts.customer_reach_by_period(daily, ranges).collect()}
+    expected = {tuple(r)[:4]: r.customers for r in exact.collect()}
+    assert found.keys() == expected.keys() and len(expected) > 60
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in expected.items())

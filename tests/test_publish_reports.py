@@ -95,6 +95,25 @@ def test_materialize_replaces(spark, wh, sf001):
         marts.sales_summary(t["bike_orders"], t["bike_order_items"]).count()
 
 
+def test_an_export_stopped_before_its_record_ends_as_one_full_run(spark, tmp_path, sf001):
+    dataset_pages, check_pages = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("dq_dataset_pages", "dq_check_pages")]
+    suffix = abs(hash(str(tmp_path))) % 10**8
+    whole = CAT.Warehouse(spark, str(tmp_path / "whole"), suffix=f"_w{suffix}")
+    expected = sorted(map(tuple, export.report_export(whole, dataset_pages, check_pages).collect()))
+    early = export.export_order(check_pages)[:5]
+    wh = StoppingWarehouse(spark, str(tmp_path / "wh"), suffix=f"_e{suffix}")
+    # The first run stops before it records anything, the second between the records of both reports.
+    for pages, writes in ((check_pages.where(F.col("export_id").isin([e for e, _ in early])), 0), (check_pages, 1)):
+        wh.writes_left = writes
+        with pytest.raises(Stopped):
+            export.report_export(wh, dataset_pages, pages)
+    wh.writes_left = 100
+    for _ in range(2):
+        assert sorted(map(tuple, export.report_export(wh, dataset_pages, check_pages).collect())) == expected
+    for report in (export.DATASETS_REPORT, export.CHECKS_REPORT):
+        assert export.report_rows(wh, report).count() == export.report_rows(whole, report).count()
+
+
 def test_csv_sink_keeps_spaces_and_replaces(spark, tmp_path):
     rows = spark.createDataFrame([(1, " padded ", None), (2, 'say "hi"', "x")], "id int, a string, b string")
     root = str(tmp_path / "samples")

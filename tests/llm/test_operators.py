@@ -94,6 +94,33 @@ def test_a_long_line_counts_as_a_run(spark):
         0: (texts[0], 0), 1: (f"d\ne\n{short}\nf", 1), 2: ("", 1), 3: (short, 0), 4: ("", 2)}
 
 
+def test_runs_have_their_full_length(spark):
+    """Every run is as long as the longest match with an earlier place, and begins where that match does."""
+    source = random.Random(5)
+    texts = [source.choices(range(3), k=source.randint(0, 40)) for _ in range(25)]
+    texts += [list(range(100, 137)), [7, *range(100, 137), 8], [9, *range(103, 120)]]
+    places = [(doc, at) for doc, text in enumerate(texts) for at in range(len(text))]
+
+    def match(a, b):
+        return next((n for n, (x, y) in enumerate(zip(texts[a[0]][a[1]:], texts[b[0]][b[1]:])) if x != y),
+                    min(len(texts[a[0]]) - a[1], len(texts[b[0]]) - b[1]))
+
+    longest = {p: max((match(p, q) for q in places[:i]), default=0) for i, p in enumerate(places)}
+    rows = [(doc, 0, text) for doc, text in enumerate(texts)]
+    found = {}
+    for r in lines.repeated_runs(spark.createDataFrame(rows, "doc long, tag long, lines array<long>"), 2).collect():
+        assert match((r.doc, r.at), (r["first"].doc, r["first"].at)) >= r.length
+        found[r.doc, r.at] = max(r.length, found.get((r.doc, r.at), 0))
+    assert all(longest[p] == n for p, n in found.items())
+    starts = {p for p in places if longest[p] > 1 and longest.get((p[0], p[1] - 1), 0) <= longest[p]}
+    assert starts <= set(found) and found[26, 1] == 37 and found[27, 1] == 17
+
+
+def test_one_line_repeated_through_a_long_document(spark):
+    found = lines.remove_repeated_lines(spark.createDataFrame([(1, "\n".join(["same"] * 5_000))], "doc_id long, text string"))
+    assert [(r.text, r.n_removed) for r in found.collect()] == [("same", 4_999)]
+
+
 def test_repeated_lines_of_a_very_long_document(spark):
     text = "\n".join(f"line {i}" for i in range(60_000))
     found = lines.remove_repeated_lines(spark.createDataFrame([(1, text), (2, text + "\nown")], "doc_id long, text string"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.slugs import check_slug
 from shelfcheck.operators.hierarchy import management_chain
+from shelfcheck.plans import analysis as A
 from shelfcheck.plans import export as X
 from shelfcheck.plans import history as H
 from shelfcheck.plans import keys as K
@@ -55,6 +56,31 @@ def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sales_summary(t["bike_orders"], t["bike_order_items"])
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first order and later month: customers who came back, and their spending."""
+    return A.customer_cohort_retention(*_retail(spark, tables_dir, ("bike_orders", "bike_order_items")).values())
+
+
+def monthly_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, orders and customers by month, store, brand and category at every level of detail."""
+    return A.monthly_sales_cube(*_retail(spark, tables_dir, ("bike_orders", "bike_order_items", "bike_products")).values())
+
+
+def staff_team_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own and team sales of every staff member, to compare managers at any level."""
+    return A.staff_team_sales(*_retail(spark, tables_dir, ("bike_staffs", "bike_orders", "bike_order_items")).values())
+
+
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that each store's stock of a product lasts at the rate of the last 90 days, to see what to reorder."""
+    return A.stock_cover(*_retail(spark, tables_dir, ("bike_stocks", "bike_orders", "bike_order_items")).values(), DEFAULT_AS_OF.date())
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units per store: forecasts for the next eight weeks, and for the last eight beside what was sold."""
+    return A.sales_forecast(*_retail(spark, tables_dir, ("bike_orders", "bike_order_items")).values(), DEFAULT_AS_OF.date())
+
+
 def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k products with the highest revenue, ranked 1..k."""
     return M.top_products_by_revenue(product_popularity(spark, tables_dir), k)

@@ -65,6 +65,23 @@ def management_chain(staffs: DataFrame, id_col: str = "staff_id", parent_col: st
     )
 
 
+def managers_above(staffs: DataFrame) -> DataFrame:
+    """Every pair of a staff_id and a manager_id from whom it is led, at any depth.
+
+    Each round joins the pairs with themselves, so that their reach doubles, and
+    ends when it adds none. In a cycle everyone is led by everyone.
+    """
+    shared_root(staffs.sparkSession)
+    known = staffs.select(F.col("staff_id").alias("manager_id"))
+    pairs = staffs.select("staff_id", "manager_id").join(known, "manager_id", "left_semi").select("staff_id", "manager_id").distinct().checkpoint()
+    before, now = -1, pairs.count()
+    while now > before:
+        further = pairs.withColumnRenamed("manager_id", "via").join(pairs.withColumnRenamed("staff_id", "via"), "via").drop("via")
+        pairs = pairs.unionByName(further).distinct().checkpoint()
+        before, now = now, pairs.count()
+    return pairs
+
+
 # Reference SQL (DuckDB dialect): the same walk as a recursive query.
 STAFF_MANAGEMENT_CHAIN_SQL = """
 WITH RECURSIVE walk AS (

@@ -9,7 +9,7 @@ import pytest
 from shelfcheck import jobs
 from shelfcheck.functions.dates import PARSE_DATE_AUTO_SQL
 from shelfcheck.operators.hierarchy import STAFF_MANAGEMENT_CHAIN_SQL
-from shelfcheck.plans import history, keys, loading, marts, quality, reports, runlog, suite
+from shelfcheck.plans import analysis, history, keys, loading, marts, quality, reports, runlog, suite
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -63,6 +63,10 @@ CASES = {
     "production_provenance": (jobs.production_provenance, runlog.PRODUCTION_PROVENANCE_SQL),
     "enforce_table_keys": (jobs.enforce_table_keys, keys.ENFORCE_TABLE_KEYS_SQL),
     "mart_revenue_reconciliation": (jobs.mart_revenue_reconciliation, marts.MART_REVENUE_RECONCILIATION_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, analysis.CUSTOMER_COHORT_RETENTION_SQL),
+    "monthly_sales_cube": (jobs.monthly_sales_cube, analysis.MONTHLY_SALES_CUBE_SQL),
+    "staff_team_sales": (jobs.staff_team_sales, analysis.STAFF_TEAM_SALES_SQL),
+    "stock_cover": (jobs.stock_cover, analysis.STOCK_COVER_SQL),
     "quality_scorecard": (jobs.quality_scorecard, history.QUALITY_SCORECARD_SQL),
 }
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfcheck.functions.slugs import check_slug
 from shelfcheck.operators.hierarchy import management_chain
 from shelfcheck.plans import analysis as A
+from shelfcheck.plans import drift as D
 from shelfcheck.plans import export as X
 from shelfcheck.plans import history as H
 from shelfcheck.plans import keys as K
@@ -297,6 +298,11 @@ def failed_row_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.failed_row_sample(frames, phone, DEFAULT_AS_OF)
 
 
+def landed_drop_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file and column: how far its values have drifted from the rows loaded so far."""
+    return D.landed_drop_drift(read_table(spark, tables_dir, "landed_files"), _retail(spark, tables_dir))
+
+
 def failed_rows_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write samples of all failing suite checks twice; the second run replaces the first."""
     wh = CAT.Warehouse.isolated(spark, "failed_rows_csv_sink")

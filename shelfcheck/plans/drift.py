@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from shelfcheck.operators.running import with_running_total
 from shelfcheck.plans.loading import file_report, table_of, typed_datasets
+from shelfcheck.session import shared_root
 from shelfcheck.sources import landed as L
 from shelfcheck.tables import RETAIL_SCHEMAS
 
@@ -56,16 +57,20 @@ def landed_drop_drift(landed: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     datasets = [d for d in typed_datasets() if table_of(d) in tables]
     lines = L.with_fields(L.landed_lines(landed))
     files = file_report(lines, typed_datasets()).where(F.col("fault").isNull() & F.col("dataset").isin(datasets)).select("file_name", "dataset")
+    is_null = F.col("number").isNull() & F.col("text").isNull()
+    key, file_key = ("dataset", "column_name"), ("file_name", "dataset", "column_name")
+    # Counted once: both sides are read again below, and parsing lines is the dearest step.
+    shared_root(landed.sparkSession)
+    files = files.checkpoint()
+    ours = landed_cells(lines, datasets).join(files.select("file_name"), "file_name", "left_semi").groupBy(
+        *file_key, *VALUE).agg(F.count("*").alias("n")).checkpoint()
+    theirs = loaded_cells(tables, datasets).groupBy(*key, *VALUE).agg(F.count("*").alias("n")).checkpoint()
+
     column = F.lit(None)
     for d in datasets:
         column = F.when(F.col("dataset") == d, F.array(*map(F.lit, RETAIL_SCHEMAS[table_of(d)].fieldNames()))).otherwise(column)
     asked = files.select("file_name", "dataset", F.explode(column).alias("column_name"))
 
-    is_null = F.col("number").isNull() & F.col("text").isNull()
-    key, file_key = ("dataset", "column_name"), ("file_name", "dataset", "column_name")
-    ours = landed_cells(lines, datasets).join(files.select("file_name"), "file_name", "left_semi").groupBy(*file_key, *VALUE).agg(F.count("*").alias("n"))
-    theirs = loaded_cells(tables, datasets).groupBy(*key, *VALUE).agg(F.count("*").alias("n"))
-
     def totals(counts: DataFrame, keys, side: str) -> DataFrame:
         known = F.coalesce(F.sum(F.when(~is_null, F.col("n"))), F.lit(0))
         return counts.groupBy(*keys).agg(known.alias(f"{side}_known"), (1 - known / F.sum("n")).alias(f"{side}_missing"))

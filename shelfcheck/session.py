@@ -34,13 +34,16 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs keep checkpoints, tables and samples below it so that every
     executor can reach them and they survive the loss of an executor. Only
-    a session that names no such folder (a local development session) gets
-    one of its own, which is then registered as the checkpoint folder.
+    a local session that names no such folder gets one of its own, which is
+    then registered as the checkpoint folder; on a cluster, where executors
+    could not reach it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="shelfcheck-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -68,21 +68,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, share:
     for row in items.select(size.alias("size")).distinct().collect():
         sizes.setdefault(masks_for(row["size"], share), []).append(row["size"])
     sizes = sizes or {MASKS: [overlap]}
-    spots = reduce(DataFrame.union, (_spots(items.where(size.isin(own)), masks, "item") for masks, own in sizes.items()))
-    seeds = spots.groupBy("seed", "item", "place").agg(F.lit(1)).select("seed", "item", F.col("place").alias("item_place"))
+    sized = items.select("*", F.size("words").alias("n"))
+    spots = reduce(DataFrame.union, (_spots(sized.where(size.isin(own)), masks, "item", "n") for masks, own in sizes.items()))
+    seeds = spots.groupBy("seed", "item", "n", "place").agg(F.lit(1)).select("seed", "item", "n", F.col("place").alias("item_place"))
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
     texts = docs.select(ordinal().alias("doc"), F.crc32("text").alias("tag"), "text").where("text is not null")
     hits = (_spots(computed(texts, words=_words("text")), tuple({mask for masks in sizes for mask in masks}), "doc", "tag").join(seeds, "seed")
-            .select("doc", "tag", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+            .select("doc", "tag", "item", "n", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
-    found = computed(hits.join(items.withColumnRenamed("words", "asked"), "item")
-                     .groupBy("doc", "tag").agg(F.collect_list(F.struct("item", "shift", "asked")).alias("hits"))
+    # Around each hit, only as many of the document's words as the item has go on to be compared.
+    found = computed(hits.groupBy("doc", "tag").agg(F.collect_list(F.struct("item", "n", "shift")).alias("hits"))
                      .join(texts, ["doc", "tag"]), words=_words("text"))
-    place = lambda i: i + F.col("hit.shift")
-    compared = computed(found.select("doc", "tag", "words", F.explode("hits").alias("hit")), same=F.transform(
-        "hit.asked", lambda w, i: F.when((place(i) >= 0) & (F.get("words", F.greatest(place(i), F.lit(0))) == w), 1).otherwise(0))
-    ).select("doc", "tag", "hit.item", "same")
+    first = F.greatest("hit.shift", F.lit(0))
+    around = found.select("doc", "tag", "words", F.explode("hits").alias("hit")).select(
+        "doc", "tag", "hit.item", (first - F.col("hit.shift")).alias("skipped"),
+        F.slice("words", first + 1, F.col("hit.n") - first + F.col("hit.shift")).alias("there"))
+    compared = around.join(items, "item").select("doc", "tag", "item", F.transform("words", lambda w, i: F.when(
+        (i >= F.col("skipped")) & (F.get("there", F.greatest(i - F.col("skipped"), F.lit(0))) == w), 1).otherwise(0)).alias("same"))
     size = F.least(F.size("same"), F.lit(overlap))
     passage = F.exists(F.sequence(F.lit(1), F.size("same") - size + 1), lambda at: F.aggregate(
         F.slice("same", at, size), F.lit(0), lambda total, x: total + x) >= F.ceil(size * share))

@@ -1,8 +1,8 @@
 """Finds documents with equal texts by progressive refinement.
 
 Texts are first grouped by length, then by a hash of their first characters;
-only rows whose length and prefix both repeat are candidates for the full
-hash that decides.
+only rows whose length and prefix both repeat are grouped by the full hash
+that decides.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcheck.llm.common import ordinal, staged
+from shelfcheck.llm.common import computed, ordinal, staged
 
 #: Characters that the prefix hash reads.
 PREFIX = 256
@@ -26,18 +26,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     of rows that repeat both id and text, one stays. Other columns are ignored.
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), ordinal().alias("doc"), text.alias("text")).select(
-        "*", F.octet_length("text").alias("size"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("prefix"))
-
-    lengths = rows.groupBy("size").count().where("count > 1").select("size")
-    repeated = (rows.select("size", "prefix").join(lengths, "size", "left_semi")
-                .groupBy("size", "prefix").count().where("count > 1").select("size", "prefix", F.lit(True).alias("candidate")))
-    digests = staged(
-        rows.join(repeated, ["size", "prefix"], "left")
-        .select("doc_id", "doc", F.monotonically_increasing_id().alias("row"), "candidate",
-                F.sha2("text", 256).alias("text_sha256")), "digests")
-
-    groups = (digests.where("candidate").groupBy("text_sha256")
+    # The result holds every text's full hash, so one reading of the texts gives all three keys and only keys are shuffled.
+    keys = computed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), ordinal().alias("doc"), "text"), plain=text).select(
+        "doc_id", "doc", F.monotonically_increasing_id().alias("row"), F.octet_length("plain").alias("size"),
+        F.xxhash64(F.substring("plain", 1, PREFIX)).alias("prefix"), F.sha2("plain", 256).alias("text_sha256"))
+    digests = staged(keys, "digests")
+
+    lengths = digests.groupBy("size").count().where("count > 1").select("size")
+    repeated = (digests.select("size", "prefix").join(lengths, "size", "left_semi")
+                .groupBy("size", "prefix").count().where("count > 1").select("size", "prefix"))
+    groups = (digests.join(repeated, ["size", "prefix"], "left_semi").groupBy("text_sha256")
               .agg(F.min(F.struct("doc", "row", "doc_id")).alias("first"), F.count("*").alias("members"))
               .where("members > 1"))
     return digests.join(groups, "text_sha256", "left").select(

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from shelfcheck.llm.common import slices, staged
 from shelfcheck.llm.tokens import encoder
 
+#: Pieces of one length are numbered in so many shares, so that a common length is not one task's work.
+SHARES = 4096
+
 
 class Capacities:
     """A segment tree over remaining capacities that holds which have open bins."""
@@ -106,27 +109,19 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
     little-endian 32-bit ids), sequence_id and offset. A null or empty text is
     just the end token; repeated rows are each packed. Other columns are ignored.
     """
-    spark = docs.sparkSession
     pieces = staged(token_pieces(docs, tokenizer, capacity, end_id), "pieces")
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares)).cast("int"))
-
-    # At most `capacity` lengths times the number of shares.
-    sizes = pieces.groupBy("length", "share").count().toArrow().sort_by([("length", "ascending"), ("share", "ascending")])
-    length, share, count = (sizes[c].to_numpy() for c in ("length", "share", "count"))
-    before = np.zeros((capacity + 1, shares), dtype=np.int64)
-    before[length, share] = count
-    totals = before.sum(axis=1)
-    before = np.cumsum(before, axis=1) - before
-    steps = np.array(best_fit({int(n): int(totals[n]) for n in np.flatnonzero(totals)}, capacity), dtype=np.int64).reshape(-1, 5)
-    plan = spark.sparkContext.broadcast((before, steps[np.lexsort((steps[:, 1], steps[:, 0]))]))
+    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SHARES)).cast("int"))
+
+    shares = staged(pieces.groupBy("length", "share").count(), "shares")
+    totals = shares.groupBy("length").agg(F.sum("count").alias("n")).collect()  # at most `capacity` rows
+    steps = np.array(best_fit({row["length"]: row["n"] for row in totals}, capacity), dtype=np.int64).reshape(-1, 5)
+    plan = docs.sparkSession.sparkContext.broadcast(steps[np.lexsort((steps[:, 1], steps[:, 0]))])
 
     def placed(batches):
-        before, steps = plan.value
+        steps = plan.value
         bounds = np.searchsorted(steps[:, 0], np.arange(capacity + 2))
         for batch in batches:
-            length, share, number = (batch.column(c).to_numpy() for c in ("length", "share", "number"))
-            number = before[length, share] + number
+            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
             step = np.empty(len(number), dtype=np.int64)
             for n in np.unique(length):
                 own = length == n
@@ -139,6 +134,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
                 [*columns, pa.array(start + number // each), pa.array(offset + number % each * length)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
+    earlier = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    before = shares.select("length", "share", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     order = Window.partitionBy("length", "share").orderBy("doc_id", "piece", "ids_crc32")
-    return pieces.withColumn("number", (F.row_number().over(order) - 1).cast("long")).mapInArrow(
+    numbered = pieces.withColumn("number", F.row_number().over(order) - 1).join(before, ["length", "share"])
+    return numbered.withColumn("number", F.col("before") + F.col("number")).mapInArrow(
         placed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

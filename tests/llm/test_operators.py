@@ -160,6 +160,27 @@ def test_benchmark_leaks(spark, docs):
     assert {r.row.doc_id: r["items"] for r in found if r["items"]} == {100: [7]} and len(found) == docs.count() + 1
 
 
+def test_benchmark_leaks_equal_brute_force_where_texts_start_or_end_inside_an_item(spark):
+    items = {n: words(300 + n, n).split() for n in (2, 9, 13, 20, 40)}
+    texts = {}
+    for item in items.values():
+        for start in range(0, len(item), 3):
+            for end in range(start + 1, len(item) + 1, 4):
+                texts[len(texts)] = item[start:end] + ["after"] * (start % 2)
+
+    def holds(text, item):
+        size = min(13, len(item))
+        return any(sum(a == b for a, b in zip(text[i:i + size], item[k:k + size])) >= math.ceil(size * 0.8)
+                   for k in range(len(item) - size + 1) for i in range(len(text))) or any(
+            sum(0 <= i + shift < len(text) and text[i + shift] == item[i] for i in range(k, k + size)) >= math.ceil(size * 0.8)
+            for k in range(len(item) - size + 1) for shift in range(-len(item), 0))
+
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    docs = spark.createDataFrame([(n, " ".join(text)) for n, text in texts.items()], "doc_id long, text string")
+    found = decontaminate.label_leaks(docs, benchmark, columns="doc_id").collect()
+    assert {r.row.doc_id: r["items"] for r in found} == {d: [n for n, item in items.items() if holds(t, item)] for d, t in texts.items()}
+
+
 def test_masks_meet_every_accepted_passage():
     for size in range(1, 14):
         replaced = size - math.ceil(size * 0.8)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.operators.asof import with_latest_before
+from shelfcheck.operators.running import in_ranges
 from shelfcheck.plans.suite import RETAIL_SUITE, SCAN_ASSET
 from shelfcheck.operators.checks import FAIL, NOT_EVALUATED, PASS
 
@@ -73,18 +74,35 @@ def scan_results_history(results: DataFrame, asset: str = SCAN_ASSET) -> DataFra
     """Each check's recorded results in time order: the change since the last value, and for how many scans it has failed.
 
     Rows that share a result_id are copies and count once. Any outcome other
-    than a failure, also one not evaluated, ends a run of failures.
+    than a failure, also one not evaluated, ends a run of failures. A long
+    history is read in ranges of time; each passes on its last value and the
+    failures it ends with.
     """
-    check = Window.partitionBy("dataset", "check_name").orderBy("scanned_at", "result_id")
-    so_far = check.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    check, time = ("dataset", "check_name"), ("scanned_at", "result_id")
+    ranges = in_ranges(results.where(F.col("asset_key") == asset).dropDuplicates(["result_id"]), *check, *time)
+    inside = Window.partitionBy("_range", *check).orderBy(*time)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     failed = F.coalesce(F.col("outcome") == FAIL, F.lit(False))
-    counted = (results.where(F.col("asset_key") == asset).dropDuplicates(["result_id"])
-               .withColumn("previous_value", F.last("value", ignorenulls=True).over(check.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn("failures", F.count_if(failed).over(so_far)))
-    before = F.coalesce(F.max(F.when(~failed, F.col("failures"))).over(so_far), F.lit(0))
-    return counted.select(
-        "result_id", "run_id", "dataset", "check_name", "scanned_at", "value", "outcome", "previous_value",
-        (F.col("value") - F.col("previous_value")).alias("change"), (F.col("failures") - before).alias("failing_scans"))
+    counted = (ranges.withColumn("last_value", F.last("value", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("failures", F.count_if(failed).over(so_far))
+               .withColumn("settled", F.max(F.when(~failed, F.col("failures"))).over(so_far))
+               .withColumn("streak", F.col("failures") - F.coalesce("settled", F.lit(0))))
+
+    earlier = Window.partitionBy(*check).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = counted.groupBy("_range", *check).agg(
+        F.max(F.when(F.col("value").isNotNull(), F.struct(*time, "value")))["value"].alias("value"),
+        F.max(F.struct(*time, "streak", "settled")).alias("end"))
+    # Up to the last range with a scan that did not fail, only the failures at that range's end still count.
+    totals = ends.withColumn("before", F.coalesce(F.sum("end.streak").over(earlier), F.lit(0)))
+    carried = totals.select(
+        F.col("_range").alias("range"), *(F.col(c).alias(f"of_{c}") for c in check),
+        F.last("value", ignorenulls=True).over(earlier).alias("carried_value"),
+        (F.col("before") - F.coalesce(F.max(F.when(F.col("end.settled").isNotNull(), F.col("before"))).over(earlier), F.lit(0))).alias("carried_streak"))
+    same = (F.col("_range") == F.col("range")) & F.col("dataset").eqNullSafe(F.col("of_dataset")) & F.col("check_name").eqNullSafe(F.col("of_check_name"))
+    previous = F.coalesce("last_value", "carried_value")
+    return counted.join(carried, same).select(
+        "result_id", "run_id", *check, "scanned_at", "value", "outcome", previous.alias("previous_value"), (F.col("value") - previous).alias("change"),
+        (F.col("streak") + F.when(F.col("settled").isNull(), F.col("carried_streak")).otherwise(0)).alias("failing_scans"))
 
 
 def mart_gate_results(run_log: DataFrame, results: DataFrame, gate: str = "staging_gate") -> DataFrame:

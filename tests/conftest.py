@@ -45,3 +45,13 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(scratch / "checkpoints"))
     yield session
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables stay in as many partitions as large ones would have."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)

@@ -53,7 +53,7 @@ def test_drift_equals_a_plain_computation(spark):
     assert all(found["landing/a/2/brands.csv", c][2] == 0 for c in ("brand_id", "brand_name"))
 
 
-def test_running_total_over_many_ranges(spark):
+def test_running_total_over_many_ranges(spark, many_ranges):
     rows = [(g, i, (i * 7) % 5) for g in "ab" for i in range(2_000)]
     found = with_running_total(spark.createDataFrame(rows, "g string, i long, v long"), ["g"], ["i"], "v", "total").collect()
     assert {(r.g, r.i): r.total for r in found} == {(g, i): sum((k * 7) % 5 for k in range(i + 1)) for g, i, _ in rows}

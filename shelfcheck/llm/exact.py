@@ -32,9 +32,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.substring("plain", 1, PREFIX)).alias("prefix"), F.sha2("plain", 256).alias("text_sha256"))
     digests = staged(keys, "digests")
 
-    lengths = digests.groupBy("size").count().where("count > 1").select("size")
-    repeated = (digests.select("size", "prefix").join(lengths, "size", "left_semi")
-                .groupBy("size", "prefix").count().where("count > 1").select("size", "prefix"))
+    # Counts come before the joins, so that many copies of one text never meet in one task.
+    prefixes = digests.groupBy("size", "prefix").count()
+    lengths = prefixes.groupBy("size").agg(F.sum("count").alias("rows")).where("rows > 1").select("size")
+    repeated = prefixes.join(lengths, "size", "left_semi").where("count > 1").select("size", "prefix")
     groups = (digests.join(repeated, ["size", "prefix"], "left_semi").groupBy("text_sha256")
               .agg(F.min(F.struct("doc", "row", "doc_id")).alias("first"), F.count("*").alias("members"))
               .where("members > 1"))

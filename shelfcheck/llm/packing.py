@@ -20,7 +20,7 @@ from shelfcheck.llm.common import slices, staged
 from shelfcheck.llm.tokens import encoder
 
 #: Pieces of one length are numbered in so many shares, so that a common length is not one task's work.
-SHARES = 4096
+SHARES = 1024
 
 
 class Capacities:

@@ -23,30 +23,31 @@ from pyspark.sql import functions as F
 from shelfcheck.llm.common import ordinal, slices, staged
 from shelfcheck.llm.rolling import window_hashes, word_hashes
 
-#: The bitmaps that pre-select windows have 2**FILTER_BITS bits (16 MB), however large the corpus is.
-FILTER_BITS = 27
+#: The bitmaps that pre-select windows get 16 bits for each indexed block, and 2**FILTER_BITS bits (64 MB) at most.
+#: Beyond some 30 million blocks they fill up: more windows are shuffled, and the result stays the same.
+FILTER_BITS = 29
 
 
-def _bit_numbers(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keep = np.uint64(64 - FILTER_BITS)
-    return h >> keep, (h << np.uint64(FILTER_BITS)) >> keep
+def _bit_numbers(h: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    keep = np.uint64(64 - bits)
+    return h >> keep, (h << np.uint64(bits)) >> keep
 
 
-def _bitmap(hashes: DataFrame) -> Broadcast:
-    """A bitmap of the hashes in column ``h``, two bits each; Spark gathers it word by word."""
-    first = F.shiftrightunsigned("h", 64 - FILTER_BITS)
-    second = F.shiftrightunsigned(F.shiftleft("h", FILTER_BITS), 64 - FILTER_BITS)
+def _bitmap(hashes: DataFrame, bits: int) -> Broadcast:
+    """A bitmap of 2**bits bits for the hashes in column ``h``, two bits each; Spark gathers it word by word."""
+    first = F.shiftrightunsigned("h", 64 - bits)
+    second = F.shiftrightunsigned(F.shiftleft("h", bits), 64 - bits)
     words = (hashes.select(F.explode(F.array(first, second)).alias("bit"))
              .groupBy(F.shiftright("bit", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
              .toArrow())
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    bitmap = np.zeros(1 << (bits - 6), dtype=np.uint64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return hashes.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _contains(bitmap: np.ndarray, h: np.ndarray) -> np.ndarray:
-    first, second = _bit_numbers(h)
+    first, second = _bit_numbers(h, len(bitmap).bit_length() + 5)
     one = np.uint64(1)
     hit = (bitmap[first >> np.uint64(6)] >> (first & np.uint64(63))) & one != 0
     places = np.flatnonzero(hit)
@@ -99,7 +100,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         yield from _emit("h doc", found())
 
     index = staged(docs.mapInArrow(anchors, "h long, doc long").groupBy("h").agg(F.min("doc").alias("first")), "anchors")
-    seen = _bitmap(index)
+    bits = min(FILTER_BITS, max(16, (16 * index.count()).bit_length()))
+    seen = _bitmap(index, bits)
 
     def probes(batches):
         def found():
@@ -113,7 +115,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     shared = (docs.mapInArrow(probes, "h long, doc long").groupBy("h").agg(F.max("doc").alias("last"))
               .join(index, "h").where("first < last").select("h"))
-    hits = _bitmap(shared)
+    hits = _bitmap(shared, bits)
 
     def extended(batches):
         def found():

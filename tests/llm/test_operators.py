@@ -37,7 +37,9 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("bits", [repeats.FILTER_BITS, 7])
+def test_repeated_passages(docs, rows, bits, monkeypatch):
+    monkeypatch.setattr(repeats, "FILTER_BITS", bits)  # with 7, the bitmaps are all but full
     first, expected = {}, {}
     split = [(2**63 - 1 if i is None else i, (t or "").split()) for i, t, *_ in rows]
     for i, w in sorted(split):

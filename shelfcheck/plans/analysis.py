@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.amounts import line_amount
 from shelfcheck.operators.hierarchy import managers_above
-from shelfcheck.plans.marts import order_line_totals
+from shelfcheck.plans.marts import with_line_totals
 
 
 def _month(date: str):
@@ -28,7 +28,7 @@ def customer_cohort_retention(orders: DataFrame, order_items: DataFrame) -> Data
     Orders without a customer or a date are left out.
     """
     heads = orders.where("customer_id is not null and order_date is not null").select("order_id", "customer_id", _month("order_date").alias("month"))
-    monthly = heads.join(order_line_totals(order_items), "order_id", "left").groupBy("customer_id", "month").agg(
+    monthly = with_line_totals(heads, order_items).groupBy("customer_id", "month").agg(
         F.sum("lines_total").alias("revenue"))
     # After the sum, a customer has one row a month, however many orders they placed.
     first = F.min("month").over(Window.partitionBy("customer_id"))
@@ -79,7 +79,7 @@ def monthly_sales_cube(orders: DataFrame, order_items: DataFrame, products: Data
 
 def staff_team_sales(staffs: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per staff member: their own sales, and the size and sales of the team of everyone below them and themselves."""
-    sales = orders.where("staff_id is not null").select("staff_id", "order_id").join(order_line_totals(order_items), "order_id").groupBy(
+    sales = with_line_totals(orders.where("staff_id is not null").select("staff_id", "order_id"), order_items, "inner").groupBy(
         "staff_id").agg(F.sum("lines_total").alias("own_sales"))
     own = staffs.select("staff_id").join(sales, "staff_id", "left").select(
         "staff_id", F.coalesce("own_sales", F.lit(0)).cast("decimal(38,2)").alias("own_sales"))

@@ -3,8 +3,9 @@
 Design notes for large inputs:
 
 * Order lines are aggregated per order or per product *before* they meet
-  another table. Partial aggregation runs map-side, so a hot product or a
-  busy store never sends all of its lines to one task.
+  another table. Products are partially aggregated map-side, and lines are
+  dealt out by order, so a hot product or a busy store never sends all of its
+  lines to one task.
 * In the sales summary an order row present k times meets its lines k
   times, as a row-level left join would have it; joining raw order rows to
   per-order line totals reproduces that exactly (each row carries the total
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.amounts import line_amount
+from shelfcheck.operators.dealing import dealt_by
 
 PRODUCT_POPULARITY_COLUMNS = (
     "product_id", "product_name", "category_id", "brand_id", "total_quantity_sold", "total_sales",
@@ -89,6 +91,12 @@ def order_line_totals(order_items: DataFrame) -> DataFrame:
     return order_items.groupBy("order_id").agg(F.sum(line_amount()).alias("lines_total"))
 
 
+def with_line_totals(heads: DataFrame, order_items: DataFrame, how: str = "left") -> DataFrame:
+    """Order rows with ``lines_total``, their order's revenue; they stay dealt out by order_id, a bounded number to a task."""
+    heads, lines = dealt_by(["order_id"], heads, order_items.select("order_id", "quantity", "list_price"))
+    return heads.join(order_line_totals(lines), "order_id", how)
+
+
 def per_store_order(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per (store_id, order_id): the order total and its distinct customers.
 
@@ -97,7 +105,7 @@ def per_store_order(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     The grouping reuses the join's partitioning on order_id (no extra shuffle).
     """
     heads = orders.select("store_id", "order_id", "customer_id")
-    return (heads.join(order_line_totals(order_items), "order_id", "left")
+    return (with_line_totals(heads, order_items)
             .groupBy("store_id", "order_id")
             .agg(F.sum("lines_total").alias("order_total"),
                  F.count_distinct("customer_id").alias("order_customers")))
@@ -121,7 +129,7 @@ def sales_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def store_customer_reach(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per store: exact distinct orders, distinct customers, and revenue."""
     heads = orders.select("store_id", "order_id", "customer_id")
-    return (heads.join(order_line_totals(order_items), "order_id", "left")
+    return (with_line_totals(heads, order_items)
             .groupBy("store_id").agg(
                 F.count_distinct("order_id").alias("orders"),
                 F.count_distinct("customer_id").alias("customers"),

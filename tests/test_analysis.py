@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelfcheck import jobs
-from shelfcheck.plans import analysis
+from shelfcheck.operators import dealing
+from shelfcheck.plans import analysis, marts
 
 AS_OF = dt.date(2024, 7, 1)
 
@@ -46,3 +49,11 @@ def test_later_orders_change_no_forecast(spark):
     early = [r for r in days if r[2] < AS_OF - dt.timedelta(weeks=8)]
     assert proof(days)[:8] == proof(early)[:8]
     assert proof([*days, (1, 1, AS_OF)]) == proof(days)
+
+
+def test_larger_tables_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    orders = spark.range(1000).selectExpr("id AS order_id", "id % 3 AS store_id", "id % 7 AS customer_id")
+    items = spark.range(3000).selectExpr("id % 1000 AS order_id", "1 AS quantity", "CAST(2 AS DECIMAL(18,2)) AS list_price")
+    found = marts.per_store_order(orders, items).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 1000 and max(r["count"] for r in found) < 100

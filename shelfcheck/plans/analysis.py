@@ -8,12 +8,15 @@ the result allows it.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.amounts import line_amount
+from shelfcheck.operators.dealing import partitions_for
 from shelfcheck.operators.hierarchy import managers_above
 from shelfcheck.plans.marts import with_line_totals
 
@@ -42,6 +45,16 @@ def customer_cohort_retention(orders: DataFrame, order_items: DataFrame) -> Data
 
 CUBE = ("month", "store_id", "brand_id", "category_id")
 
+# Sort orders that between them begin with each subset of the cube's columns, and the lengths at which they do.
+ORDERS = (
+    (("month", "store_id", "brand_id", "category_id"), (0, 1, 2, 3, 4)),
+    (("store_id", "brand_id", "category_id"), (1, 2, 3)),
+    (("brand_id", "category_id", "month"), (1, 2, 3)),
+    (("category_id", "month", "store_id"), (1, 2, 3)),
+    (("month", "brand_id"), (2,)),
+    (("store_id", "category_id"), (2,)),
+)
+
 
 def _totalled(level: int):
     """Turns a struct of the cube's columns into one with its level, and null in the columns totalled over."""
@@ -49,12 +62,29 @@ def _totalled(level: int):
     return lambda cell: F.struct(F.lit(level).alias("level"), *(F.when(F.lit(keep), cell[c]).alias(c) for c, keep in zip(CUBE, kept)))
 
 
+def _different_cells(bought: DataFrame) -> DataFrame:
+    """Each customer's different cells at every level, from rows of customer_id and the finest cells.
+
+    In a customer's rows, sorted, a cell is new where the columns it keeps
+    change. So rows are sorted in place instead of being sent out once a level.
+    """
+    cells = []
+    for i, (order, lengths) in enumerate(ORDERS):
+        bought = bought.withColumn(f"before_{i}", F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order)))
+        for length in lengths:
+            before = F.col(f"before_{i}")
+            new = reduce(operator.or_, (~before[c].eqNullSafe(F.col(c)) for c in order[:length]), before.isNull())
+            level = sum(8 >> k for k, c in enumerate(CUBE) if c not in order[:length])
+            cells.append(F.when(new, _totalled(level)(F.struct(*CUBE))))
+    return bought.select(F.inline(F.array_compact(F.array(*cells))))
+
+
 def monthly_sales_cube(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by month, store, brand and category, totalled over each subset of them (``level``, as ``grouping_id`` numbers it).
 
     Sums come from the finest level. Different orders are counted in one row
-    per order, which holds the few combinations it took part in; only customers,
-    who may take part in very many, are told apart by a shuffle of their own.
+    per order, which holds the few combinations it took part in; customers, who
+    may take part in very many, are counted off sorted rows.
     """
     heads = orders.select("order_id", "customer_id", "store_id", _month("order_date").alias("month"))
     lines = order_items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
@@ -67,8 +97,8 @@ def monthly_sales_cube(orders: DataFrame, order_items: DataFrame, products: Data
     per_order = sold.groupBy("order_id").agg(F.collect_set(F.struct(*CUBE)).alias("cells"))
     ordered = per_order.select(F.inline(F.flatten(F.array(*(
         F.array_distinct(F.transform("cells", _totalled(level))) for level in levels)))))
-    bought = sold.where("customer_id is not null").select("customer_id", F.struct(*CUBE).alias("cell")).distinct()
-    bought = bought.select("customer_id", F.inline(F.array(*(_totalled(level)(F.col("cell")) for level in levels)))).distinct()
+    bought = sold.where("customer_id is not null").select("customer_id", *CUBE).distinct()
+    bought = _different_cells(bought.repartition(partitions_for(order_items), "customer_id"))
 
     keys = ("level", *CUBE)
     counts = [rows.groupBy(*keys).agg(F.count("*").alias(name)) for rows, name in ((ordered, "orders"), (bought, "customers"))]

@@ -1,12 +1,14 @@
 """Team sales with cycles, and forecasts against their promises."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from shelfcheck import jobs
 from shelfcheck.operators import dealing
 from shelfcheck.plans import analysis, marts
+from tests.test_plans import executed_plan
 
 AS_OF = dt.date(2024, 7, 1)
 
@@ -51,6 +53,12 @@ def test_later_orders_change_no_forecast(spark):
     assert proof([*days, (1, 1, AS_OF)]) == proof(days)
 
 
+def test_cube_sends_no_customer_out_once_a_level(spark, sf001):
+    plan = executed_plan(jobs.monthly_sales_cube(spark, sf001))
+    assert "hashpartitioning(customer_id#" in plan
+    assert not re.search(r"hashpartitioning\(customer_id#\d+L?, level#", plan)
+
+
 def test_larger_tables_take_more_tasks_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     orders = spark.range(1000).selectExpr("id AS order_id", "id % 3 AS store_id", "id % 7 AS customer_id")

@@ -64,7 +64,11 @@ def landed_drop_drift(landed: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     files = files.checkpoint()
     ours = landed_cells(lines, datasets).join(files.select("file_name"), "file_name", "left_semi").groupBy(
         *file_key, *VALUE).agg(F.count("*").alias("n")).checkpoint()
-    theirs = loaded_cells(tables, datasets).groupBy(*key, *VALUE).agg(F.count("*").alias("n")).checkpoint()
+    # The file's values take part in the table's order with a count of nothing.
+    probes = ours.where(~is_null).select(*key, *VALUE, F.lit(0).alias("n"), F.lit(True).alias("asked"))
+    order = loaded_cells(tables, datasets).select("*", F.lit(1).alias("n"), F.lit(False).alias("asked")).unionByName(probes).groupBy(
+        *key, *VALUE).agg(F.sum("n").alias("loaded_n"), F.bool_or("asked").alias("asked")).checkpoint()
+    theirs = order.where("loaded_n > 0").withColumnRenamed("loaded_n", "n")
 
     column = F.lit(None)
     for d in datasets:
@@ -77,11 +81,7 @@ def landed_drop_drift(landed: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
 
     sizes = asked.join(totals(ours, file_key, "landed"), list(file_key), "left").join(totals(theirs, key, "loaded"), list(key), "left")
 
-    # The file's values take part in the table's order with a count of nothing.
-    probes = ours.where(~is_null).select(*key, *VALUE, F.lit(0).alias("n"), F.lit(True).alias("asked"))
-    order = theirs.where(~is_null).select(*key, *VALUE, "n", F.lit(False).alias("asked")).unionByName(probes).groupBy(*key, *VALUE).agg(
-        F.sum("n").alias("loaded_n"), F.bool_or("asked").alias("asked"))
-    ranked = with_running_total(order, key, VALUE, "loaded_n", "loaded_upto").where("asked").drop("asked")
+    ranked = with_running_total(order.where(~is_null), key, VALUE, "loaded_n", "loaded_upto").where("asked").drop("asked")
     so_far = Window.partitionBy(*file_key).orderBy(*VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Of number and text one is null; both are made comparable for the join.
     match = [F.coalesce(F.col("number").cast("string"), F.concat(F.lit("="), "text")).alias("value")]
